@@ -18,7 +18,7 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Second seed of the row fingerprint, so its two 64-bit halves hash independently.
 _SECOND_SEED = 0x2545F4914F6CDD1D
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+_EPOCH_NTZ_TEXT = "1970-01-01 00:00:00"
 
 
 def q(name: str) -> Column:
@@ -53,7 +53,7 @@ def micros_between(start: Column, end: Column) -> Column:
 
 def epoch_micros_ntz(ts: Column) -> Column:
     """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", _EPOCH_NTZ, ts)
+    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ_TEXT).cast(T.TimestampNTZType()), ts)
 
 
 def hours_between(start: Column, end: Column) -> Column:

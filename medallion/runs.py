@@ -8,14 +8,18 @@ session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medallion.config import RunClock, Thresholds, utc
 from medallion.functions.columns import q
-from medallion.operators import clean, quality
+from medallion.operators import (approximate, changes, clean, drift, gold, governance, identity, insurance,
+                                 quality, rules)
+from medallion.operators import donors as donors_ops
 from medallion.plans import silver
-from medallion.session import read_table
+from medallion.session import read_table, scratch_path
 
 # The fixed processing instant of the published silver runs.
 SILVER_RUN_TS = utc(2024, 8, 1)
@@ -99,3 +103,289 @@ def dedup_exact(spark: SparkSession, root: str) -> DataFrame:
 def dedup_by_key(spark: SparkSession, root: str) -> DataFrame:
     """One raw row per (id, timestamp): the latest delivery."""
     return clean.dedup_by_key(_raw(spark, root))
+
+
+# --- rules and validation ----------------------------------------------------------------------
+
+def dq_rule_check(spark: SparkSession, root: str) -> DataFrame:
+    """Rows failing each business rule of the raw record feed."""
+    return rules.rule_check(_raw(spark, root), rules.record_rules())
+
+
+def dq_quarantine_split(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw row tagged with the rules it fails; clean and quarantine tables are written too."""
+    raw = _raw(spark, root)
+    base = scratch_path(spark, "quarantine_split")
+    rules.write_clean_quarantine(raw, rules.record_rules(), f"{base}/clean", f"{base}/quarantine")
+    return rules.tag_failures(raw, rules.record_rules())
+
+
+def coerce_types(spark: SparkSession, root: str) -> DataFrame:
+    """Raw records cast to their declared types, listing the values that failed."""
+    return rules.coerce_types(_raw(spark, root), rules.record_coercions(), keep=("id", "timestamp"))
+
+
+def dq_consistency(spark: SparkSession, root: str) -> DataFrame:
+    """How consistently each text column of the raw feed follows its commonest shape."""
+    return rules.consistency(_raw(spark, root))
+
+
+def dq_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Repeated (id, timestamp) keys of the raw feed with copy and payload counts."""
+    return rules.duplicate_groups(_raw(spark, root), ["id", "timestamp"])
+
+
+def dq_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    """Orphan references between the lake's feeds."""
+    claims = read_table(spark, root, "claims")
+    legacy = read_table(spark, root, "policies_legacy")
+    core = read_table(spark, root, "policies_core")
+    gifts = read_table(spark, root, "gifts")
+    donors = read_table(spark, root, "donor_records")
+    requests = read_table(spark, root, "erasure_requests")
+    raw = _raw(spark, root)
+    return rules.foreign_key_check([
+        rules.Reference("claims_policy", claims, F.trim(q("policy_ref")),
+                        [(legacy, q("policy_no")), (core, q("policy_id").cast("string"))]),
+        rules.Reference("gifts_donor", gifts, q("donor_record_id"), [(donors, q("record_id"))]),
+        rules.Reference("erasure_subject", requests, q("subject_user_id"), [(raw, q("user_id"))]),
+    ])
+
+
+def dq_schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Attribute fields added, removed or retyped per month against January 2024."""
+    raw = _raw(spark, root)
+    return drift.schema_drift(raw, "attrs", F.trunc(F.to_date(q("timestamp")), "month"), date(2024, 1, 1))
+
+
+# --- gold --------------------------------------------------------------------------------------
+
+def gold_aggregate(spark: SparkSession, root: str) -> DataFrame:
+    """Records by region, category and month with subtotals and a grand total."""
+    return gold.records_rollup(_raw(spark, root))
+
+
+def gold_star_schema(spark: SparkSession, root: str) -> DataFrame:
+    """Dimension members with their surrogate keys and fact counts; tables are written too."""
+    fact, tables = gold.star_schema(_raw(spark, root))
+    gold.write_star_schema(fact, tables, scratch_path(spark, "star_schema"))
+    return gold.dimension_members(tables)
+
+
+def gold_features(spark: SparkSession, root: str) -> DataFrame:
+    """Recency, frequency and monetary features per account as of 2024-06-01."""
+    return gold.entity_features(_raw(spark, root), datetime(2024, 6, 1))
+
+
+def user_activity_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Daily activity per account."""
+    return gold.activity_daily(_raw(spark, root))
+
+
+def top_users_by_amount(spark: SparkSession, root: str) -> DataFrame:
+    """The ten accounts with the largest total amount per region."""
+    return gold.top_users_by_amount(_raw(spark, root), 10)
+
+
+# --- change data -------------------------------------------------------------------------------
+
+def _snapshot(spark: SparkSession, root: str, day: date) -> DataFrame:
+    return read_table(spark, root, "record_snapshots").where(q("snapshot_date") == F.lit(day))
+
+
+def snapshot_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Keys inserted, deleted, updated or unchanged between the May and June silver snapshots."""
+    return changes.snapshot_diff(_snapshot(spark, root, date(2024, 5, 31)), _snapshot(spark, root, date(2024, 6, 30)),
+                                 "id", ["user_id", "status", "category", "amount", "description", "event_date",
+                                        "updated_at"])
+
+
+def cdc_net_changes(spark: SparkSession, root: str) -> DataFrame:
+    """The change feed compacted to the net change per key."""
+    return changes.net_changes(read_table(spark, root, "record_changes"))
+
+
+def record_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
+    """The June snapshot with the change feed applied; the merged state is written as a new table."""
+    target = _snapshot(spark, root, date(2024, 6, 30))
+    merged = changes.merge_upsert(target, changes.latest_changes(read_table(spark, root, "record_changes")))
+    path = scratch_path(spark, "merged_state")
+    merged.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def latest_record_state(spark: SparkSession, root: str) -> DataFrame:
+    """Current version of each record id with version and delivery counts."""
+    return changes.latest_record_state(_raw(spark, root))
+
+
+# --- governance --------------------------------------------------------------------------------
+
+RETENTION_AS_OF = date(2025, 1, 15)
+PSEUDONYM_SALT = "lake-salt-1"
+
+
+def retention_tiering(spark: SparkSession, root: str) -> DataFrame:
+    """Raw records tiered by age as of 2025-01-15, expired rows removed."""
+    kept, _ = governance.apply_retention(_raw(spark, root), "timestamp", RETENTION_AS_OF)
+    return kept.select("id", "timestamp", "source_file", "ingested_at", "age_days", "tier")
+
+
+def retention_expired_count(spark: SparkSession, root: str) -> DataFrame:
+    """How many raw records the retention policy removes."""
+    _, removed = governance.apply_retention(_raw(spark, root), "timestamp", RETENTION_AS_OF)
+    return removed
+
+
+def pii_detect(spark: SparkSession, root: str) -> DataFrame:
+    """Personal-data matches per text column of the raw records and claims."""
+    return governance.pii_scan({"raw_records": _raw(spark, root), "claims": read_table(spark, root, "claims")})
+
+
+def pii_mask(spark: SparkSession, root: str) -> DataFrame:
+    """Raw records with personal data redacted and account ids pseudonymized."""
+    return governance.mask_records(_raw(spark, root), PSEUDONYM_SALT)
+
+
+def subject_erasure(spark: SparkSession, root: str) -> DataFrame:
+    """Requested subjects erased from the lake's tables; erased copies are written as new tables."""
+    requests = read_table(spark, root, "erasure_requests")
+    ids, emails = governance.erasure_subjects(requests, ("all",))
+    donors = read_table(spark, root, "donor_records")
+    donor_key = donors_ops.email_key(q("email"))
+    removed_donors = (donors.select(q("record_id"), donor_key.alias("_email"))
+                      .join(emails, F.col("_email") == F.col("subject"), "left_semi"))
+    gift_subjects = removed_donors.select(F.col("record_id").alias("_rid"), F.col("_email").alias("_donor_email"))
+    gifts = read_table(spark, root, "gifts")
+    gifts_keyed = gifts.join(gift_subjects, gifts["donor_record_id"] == gift_subjects["_rid"], "left")
+    targets = [
+        governance.ErasureTarget("raw_records", _raw(spark, root), q("user_id"), ids),
+        governance.ErasureTarget("record_snapshots", read_table(spark, root, "record_snapshots"), q("user_id"), ids),
+        governance.ErasureTarget("record_changes", read_table(spark, root, "record_changes"), q("user_id"), ids),
+        governance.ErasureTarget("donor_records", donors, donor_key, emails),
+        governance.ErasureTarget("gifts", gifts_keyed.select(*gifts.columns, "_donor_email"),
+                                 F.col("_donor_email"), emails),
+    ]
+    base = scratch_path(spark, "erasure")
+    frames = []
+    for target in targets:
+        kept, counts = governance.erase(target)
+        kept.drop("_donor_email").write.mode("overwrite").parquet(f"{base}/{target.name}")
+        frames.append(counts)
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out
+
+
+def row_lineage(spark: SparkSession, root: str) -> DataFrame:
+    """Rows read, duplicated, quarantined and clean per bronze source file."""
+    return governance.file_lineage(_raw(spark, root), rules.record_rules())
+
+
+def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:
+    """How late records arrive per event day, in lag bands."""
+    return governance.late_arrival_bands(_raw(spark, root))
+
+
+# --- insurance ---------------------------------------------------------------------------------
+
+def _policies(spark: SparkSession, root: str) -> DataFrame:
+    return insurance.conform_policies(read_table(spark, root, "policies_legacy"),
+                                      read_table(spark, root, "policies_core"))
+
+
+def _claims(spark: SparkSession, root: str) -> DataFrame:
+    return insurance.current_claims(read_table(spark, root, "claims"))
+
+
+def policies_conform(spark: SparkSession, root: str) -> DataFrame:
+    """Both carriers' policies on one schema; the conformed table is written too."""
+    path = scratch_path(spark, "policies")
+    _policies(spark, root).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def claims_silver(spark: SparkSession, root: str) -> DataFrame:
+    """One current row per claim; the current-claims table is written too."""
+    path = scratch_path(spark, "claims")
+    _claims(spark, root).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def claims_policy_link(spark: SparkSession, root: str) -> DataFrame:
+    """Current claims with their policy and whether it was in force at the loss."""
+    return insurance.link_claims(_claims(spark, root), _policies(spark, root))
+
+
+def loss_ratio_by_product_region(spark: SparkSession, root: str) -> DataFrame:
+    """Premiums, claims, paid losses and loss ratio by source, product and region."""
+    return insurance.loss_ratio(_policies(spark, root), _claims(spark, root))
+
+
+def claim_reporting_lag(spark: SparkSession, root: str) -> DataFrame:
+    """Reporting lag of current claims by peril."""
+    return insurance.reporting_lag(_claims(spark, root))
+
+
+def claim_status_durations(spark: SparkSession, root: str) -> DataFrame:
+    """Hours each claim spends in each status."""
+    return insurance.status_durations(read_table(spark, root, "claims"))
+
+
+# --- donors ------------------------------------------------------------------------------------
+
+def donor_profiles_unify(spark: SparkSession, root: str) -> DataFrame:
+    """One donor profile per normalized e-mail."""
+    return donors_ops.unify_profiles(read_table(spark, root, "donor_records"))
+
+
+def donor_rfm(spark: SparkSession, root: str) -> DataFrame:
+    """Giving recency, frequency and value per unified donor as of 2024-07-01."""
+    return donors_ops.donor_rfm(read_table(spark, root, "gifts"), read_table(spark, root, "donor_records"),
+                                datetime(2024, 7, 1))
+
+
+def gifts_by_program_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """Donations by currency, programme, channel and month with subtotals."""
+    return donors_ops.gifts_rollup(read_table(spark, root, "gifts"))
+
+
+def donor_retention_cohorts(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly donor retention by first-gift cohort."""
+    return donors_ops.retention_cohorts(read_table(spark, root, "gifts"))
+
+
+def marketing_audience(spark: SparkSession, root: str) -> DataFrame:
+    """Unified donor profiles that may be contacted."""
+    profiles = donors_ops.unify_profiles(read_table(spark, root, "donor_records"))
+    return donors_ops.contactable(profiles, read_table(spark, root, "erasure_requests"))
+
+
+def donor_identity_graph(spark: SparkSession, root: str) -> DataFrame:
+    """Donor records grouped into people through shared e-mails and phones."""
+    return identity.identity_groups(read_table(spark, root, "donor_records"))
+
+
+# --- approximate -------------------------------------------------------------------------------
+
+def approx_distinct_users_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct accounts per day."""
+    return approximate.approx_distinct_daily(_raw(spark, root), "timestamp", "user_id")
+
+
+def approx_amount_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of amounts per category."""
+    out = approximate.approx_quantiles(_raw(spark, root), F.coalesce(q("category"), F.lit("other")), "amount",
+                                       {"p50": 0.5, "p90": 0.9, "p99": 0.99})
+    return out.withColumnRenamed("_g", "category")
+
+
+def approx_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts producing at least one percent of all records."""
+    return approximate.heavy_hitters(_raw(spark, root), "user_id", 0.01)
+
+
+def stratified_sample_records(spark: SparkSession, root: str) -> DataFrame:
+    """A reproducible one-percent sample of raw records within each category."""
+    return approximate.stratified_sample(_raw(spark, root), F.coalesce(q("category"), F.lit("other")), 0.01, 7)
