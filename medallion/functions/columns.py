@@ -122,3 +122,14 @@ def sum_ints(flags: Iterable[Column]) -> Column:
         term = flag.cast("int")
         total = term if total is None else total + term
     return total if total is not None else F.lit(0)
+
+
+def ntz_as_utc_instant(ts: Column) -> Column:
+    """The instant whose UTC wall-clock time equals the zone-less timestamp (any session zone)."""
+    return F.timestamp_micros(epoch_micros_ntz(ts))
+
+
+def utc_instant_as_ntz(ts: Column) -> Column:
+    """Inverse of :func:`ntz_as_utc_instant`: the UTC wall-clock time of an instant."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts),
+                           F.lit(_EPOCH_NTZ_TEXT).cast(T.TimestampNTZType()))

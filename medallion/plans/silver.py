@@ -174,7 +174,7 @@ def metadata_frame(spark: SparkSession, summary: dict) -> DataFrame:
 def silver_job(spark: SparkSession, job_name: str, bronze_path: str, silver_path: str,
                partition_columns: Sequence[str] = ("year", "month"), quality_threshold: float = 0.85,
                schema: T.StructType | None = None, clock: RunClock | None = None,
-               multiline: bool = True) -> dict | None:
+               multiline: bool = True, recursive: bool = False) -> dict | None:
     """The whole job: read bronze JSON, clean and score, gate, publish silver and run metadata.
 
     Returns the run summary, or ``None`` when bronze holds no records (then
@@ -187,7 +187,7 @@ def silver_job(spark: SparkSession, job_name: str, bronze_path: str, silver_path
     options = SilverOptions(clock=clock, partition=True,
                             thresholds=Thresholds(gate=quality_threshold))
     spark.sparkContext.setJobGroup(job_name, f"bronze to silver: {bronze_path}")
-    bronze = readers.read_json(spark, bronze_path, schema=schema, multiline=multiline)
+    bronze = readers.read_json(spark, bronze_path, schema=schema, multiline=multiline, recursive=recursive)
     staged_path = scratch_path(spark, "silver_job_staging")
     bronze.write.mode("overwrite").parquet(staged_path)
     try:

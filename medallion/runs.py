@@ -20,6 +20,7 @@ from medallion.operators import (approximate, changes, clean, drift, gold, gover
 from medallion.operators import donors as donors_ops
 from medallion.plans import silver
 from medallion.session import read_table, scratch_path
+from medallion.sources import writers
 
 # The fixed processing instant of the published silver runs.
 SILVER_RUN_TS = utc(2024, 8, 1)
@@ -389,3 +390,37 @@ def approx_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
 def stratified_sample_records(spark: SparkSession, root: str) -> DataFrame:
     """A reproducible one-percent sample of raw records within each category."""
     return approximate.stratified_sample(_raw(spark, root), F.coalesce(q("category"), F.lit("other")), 0.01, 7)
+
+
+# --- silver publishing -------------------------------------------------------------------------
+
+SILVER_COLUMNS = ["id", "timestamp", "user_id", "status", "category", "amount", "description", "date", "region",
+                  "attrs", "source_file", "ingested_at", "processed_timestamp", "processing_date", "data_source",
+                  "etl_version", "record_hash", "amount_category"]
+
+
+def silver_partition_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Silver by event date: a first load, then a refresh that replaces only the partitions it touches."""
+    raw = _raw(spark, root)
+    options = silver.SilverOptions(clock=RunClock(SILVER_RUN_TS), partition=False)
+    path = scratch_path(spark, "silver_by_event_date")
+
+    def load(lo: datetime | None, hi: datetime) -> DataFrame:
+        ts = q("timestamp")
+        cond = ts < F.lit(hi) if lo is None else (ts >= F.lit(lo)) & (ts < F.lit(hi))
+        rows = silver.clean_records(raw.where(cond), options)
+        return rows.withColumn("event_date", F.to_date(q("timestamp")))
+
+    writers.write_partitioned_parquet(load(None, datetime(2024, 4, 1)), path, ["event_date"])
+    writers.overwrite_partitions(load(datetime(2024, 3, 1), datetime(2024, 5, 1)), path, ["event_date"])
+    return spark.read.parquet(path).select(*SILVER_COLUMNS, "event_date")
+
+
+def silver_catalog_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Silver records published (twice, replacing) as the partitioned catalog table silver.records."""
+    rows, _ = silver.bronze_to_silver(_raw(spark, root), _silver_options())
+    location = scratch_path(spark, "silver_records_table")
+    for _ in range(2):
+        writers.publish_table(rows, "silver.records", ["year", "month"], location=location)
+    return spark.sql("SELECT * FROM silver.records").select(
+        *SILVER_COLUMNS, "year", "month", "day", "data_quality_score")

@@ -24,15 +24,18 @@ def with_corrupt_column(schema: T.StructType, name: str) -> T.StructType:
 
 
 def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None,
-              multiline: bool = True, corrupt_column: str | None = None) -> DataFrame:
+              multiline: bool = True, corrupt_column: str | None = None, recursive: bool = False) -> DataFrame:
     """Read bronze JSON.
 
     ``multiline=True`` reads each file as one document, either a JSON array
     of records or a single record; a file that does not parse becomes one
     row whose ``corrupt_column`` holds its text. ``multiline=False`` reads
-    JSON Lines, one record per line.
+    JSON Lines, one record per line. ``recursive`` reads files in every
+    sub-folder without treating folder names as partition columns.
     """
     reader = spark.read.option("multiLine", multiline).option("mode", "PERMISSIVE")
+    if recursive:
+        reader = reader.option("recursiveFileLookup", True)
     reader = reader.option("timestampNTZFormat", MICROS_NTZ_FORMAT)
     if schema is not None:
         if corrupt_column:
@@ -45,17 +48,17 @@ def read_json(spark: SparkSession, path: str, schema: T.StructType | None = None
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
              corrupt_column: str | None = None, null_value: str = "<NULL>",
-             multiline: bool = True) -> DataFrame:
+             multiline: bool = False, recursive: bool = False) -> DataFrame:
     """Read bronze CSV with a header line.
 
     With a schema, malformed lines (too few or too many fields, values that
     do not parse) are kept: their text goes to ``corrupt_column`` and the
     fields parse as far as they can. ``null_value`` marks NULL, so an empty
-    quoted field stays ''.
+    quoted field stays ''. ``multiline`` allows quoted values that span lines.
     """
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
               .option("nullValue", null_value).option("multiLine", multiline)
-              .option("escape", '"')
+              .option("recursiveFileLookup", recursive)
               .option("timestampNTZFormat", MICROS_NTZ_FORMAT))
     if schema is not None:
         if corrupt_column:
