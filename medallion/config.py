@@ -63,3 +63,11 @@ class RunClock:
 
 def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0, second: int = 0) -> datetime:
     return datetime(year, month, day, hour, minute, second, tzinfo=timezone.utc)
+
+
+# Columns of the raw record feed, in table order, with their Spark types.
+RAW_RECORD_COLUMNS = (
+    ("id", "bigint"), ("timestamp", "timestamp_ntz"), ("user_id", "bigint"), ("status", "string"),
+    ("category", "string"), ("amount", "double"), ("description", "string"), ("date", "string"),
+    ("region", "string"), ("attrs", "string"), ("source_file", "string"), ("ingested_at", "timestamp_ntz"),
+)

@@ -122,3 +122,19 @@ def dedup_by_key(df: DataFrame, keys: Sequence[str] = ("id", "timestamp"),
     if order is None:
         order = [q("ingested_at"), q("source_file")]
     return latest_per_key(df, keys, order)
+
+
+# --- reference SQL (DuckDB) over the raw record feed ---------------------------------------------
+
+# Distinct whole rows of raw_records.
+DEDUP_EXACT_SQL = "SELECT DISTINCT * FROM raw_records"
+
+# Latest delivery per (id, timestamp).
+DEDUP_BY_KEY_SQL = """
+SELECT * EXCLUDE (k) FROM (
+  SELECT *, row_number() OVER (PARTITION BY id, "timestamp" ORDER BY ingested_at DESC, source_file DESC,
+                                 user_id DESC, status DESC, category DESC, amount DESC, description DESC,
+                                 "date" DESC, region DESC, attrs DESC) AS k
+  FROM raw_records)
+WHERE k = 1
+"""

@@ -221,3 +221,55 @@ def simple_silver(bronze: DataFrame, clock: RunClock, keys: Sequence[str] = ("id
 
 def write_simple_silver(bronze: DataFrame, silver_path: str, clock: RunClock) -> None:
     writers.write_partitioned_parquet(simple_silver(bronze, clock), silver_path, ("year", "month", "day"))
+
+
+# --- reference SQL (DuckDB) over the raw record feed ---------------------------------------------
+
+# Rows in and out and the reports before and after cleaning of raw_records (run at 2024-08-01 UTC).
+# The cleaned row's distinctness is that of its cleaned values plus its fingerprint text.
+RUN_SUMMARY_SQL = """
+WITH raw AS (
+  SELECT count(*) AS n,
+         12 * count(*) - (count(id) + count("timestamp") + count(user_id) + count(status) + count(category)
+           + count(amount) + count(description) + count("date") + count(region) + count(attrs)
+           + count(source_file) + count(ingested_at)) AS nulls,
+         count(*) FILTER (WHERE status = '') + count(*) FILTER (WHERE category = '')
+           + count(*) FILTER (WHERE description = '') + count(*) FILTER (WHERE "date" = '')
+           + count(*) FILTER (WHERE region = '') + count(*) FILTER (WHERE attrs = '')
+           + count(*) FILTER (WHERE source_file = '') AS empties
+  FROM raw_records),
+rawd AS (SELECT count(*) AS d FROM (SELECT DISTINCT * FROM raw_records)),
+cleaned AS (
+  SELECT id, "timestamp", user_id, coalesce(status, 'unknown') AS status, coalesce(category, 'other') AS category,
+         CASE WHEN amount IS NULL OR isnan(amount) THEN 0.0 ELSE amount END AS amount,
+         coalesce(description, 'not_provided') AS description,
+         CASE WHEN regexp_full_match("date", '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime("date", '%Y-%m-%d')::DATE END AS "date",
+         region, attrs, source_file, ingested_at,
+         concat_ws('|', id, "timestamp", user_id, status, category, amount, description, "date", region, attrs,
+                   source_file, ingested_at) AS fingerprint_text
+  FROM raw_records),
+fin AS (
+  SELECT count(*) AS n,
+         21 * count(*) - (count(id) + count("timestamp") + count(user_id) + count(status) + count(category)
+           + count(amount) + count(description) + count("date") + count(region) + count(attrs)
+           + count(source_file) + count(ingested_at) + 9 * count(*)) AS nulls,
+         count(*) FILTER (WHERE status = '') + count(*) FILTER (WHERE category = '')
+           + count(*) FILTER (WHERE description = '') + count(*) FILTER (WHERE region = '')
+           + count(*) FILTER (WHERE attrs = '') + count(*) FILTER (WHERE source_file = '') AS empties
+  FROM cleaned),
+find AS (SELECT count(*) AS d FROM (SELECT DISTINCT * FROM cleaned))
+SELECT raw.n::BIGINT AS records_processed, fin.n::BIGINT AS records_output,
+       CASE WHEN raw.n = 0 THEN 0.0 ELSE 1 - raw.nulls / (12.0 * raw.n) END AS initial_completeness,
+       CASE WHEN raw.n = 0 THEN 1.0 ELSE rawd.d / raw.n END AS initial_uniqueness,
+       CASE WHEN raw.n = 0 THEN 1.0 ELSE 1 - (raw.nulls + raw.empties) / (12.0 * raw.n) END AS initial_validity,
+       0.3 * initial_completeness + 0.3 * initial_uniqueness + 0.4 * initial_validity AS initial_score,
+       initial_score >= 0.9 AS initial_meets_threshold,
+       CASE WHEN fin.n = 0 THEN 0.0 ELSE 1 - fin.nulls / (21.0 * fin.n) END AS final_completeness,
+       CASE WHEN fin.n = 0 THEN 1.0 ELSE find.d / fin.n END AS final_uniqueness,
+       CASE WHEN fin.n = 0 THEN 1.0 ELSE 1 - (fin.nulls + fin.empties) / (21.0 * fin.n) END AS final_validity,
+       0.3 * final_completeness + 0.3 * final_uniqueness + 0.4 * final_validity AS final_score,
+       final_score >= 0.9 AS final_meets_threshold,
+       TIMESTAMPTZ '2024-08-01 00:00:00+00' AS transformation_timestamp
+FROM raw, rawd, fin, find
+"""
