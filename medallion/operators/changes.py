@@ -124,3 +124,78 @@ def latest_record_state(raw: DataFrame) -> DataFrame:
     cols = [F.col(f"_cur.{c}").alias(c) for c in payload]
     cols[payload.index("status")] = F.when(status == "", F.lit(None)).otherwise(status).alias("status")
     return per_id.select("id", *cols, "versions", "deliveries", "first_seen", "last_seen")
+
+
+# --- reference SQL (DuckDB) over the snapshots and the change feed -------------------------------
+
+# Keys inserted, deleted, updated or unchanged between the May and June snapshots.
+SNAPSHOT_DIFF_SQL = """
+WITH o AS (SELECT * FROM record_snapshots WHERE snapshot_date = DATE '2024-05-31'),
+     n AS (SELECT * FROM record_snapshots WHERE snapshot_date = DATE '2024-06-30'),
+     j AS (SELECT coalesce(o.id, n.id) AS id, o.id IS NOT NULL AS in_old, n.id IS NOT NULL AS in_new,
+                  list_filter([
+                    CASE WHEN o.user_id IS DISTINCT FROM n.user_id THEN 'user_id' END,
+                    CASE WHEN o.status IS DISTINCT FROM n.status THEN 'status' END,
+                    CASE WHEN o.category IS DISTINCT FROM n.category THEN 'category' END,
+                    CASE WHEN o.amount IS DISTINCT FROM n.amount THEN 'amount' END,
+                    CASE WHEN o.description IS DISTINCT FROM n.description THEN 'description' END,
+                    CASE WHEN o.event_date IS DISTINCT FROM n.event_date THEN 'event_date' END,
+                    CASE WHEN o.updated_at IS DISTINCT FROM n.updated_at THEN 'updated_at' END],
+                    lambda x: x IS NOT NULL) AS diff
+           FROM o FULL OUTER JOIN n ON o.id = n.id)
+SELECT id,
+       CASE WHEN NOT in_old THEN 'inserted' WHEN NOT in_new THEN 'deleted'
+            WHEN len(diff) > 0 THEN 'updated' ELSE 'unchanged' END AS change,
+       CASE WHEN in_old AND in_new THEN diff ELSE []::VARCHAR[] END AS changed_columns
+FROM j
+"""
+
+_LATEST_CHANGE_SQL = """
+d AS (SELECT DISTINCT * REPLACE (upper(op) AS op) FROM record_changes),
+w AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY change_ts DESC, seq DESC, change_id DESC) AS k FROM d)"""
+
+# Net change per key of the change feed.
+NET_CHANGES_SQL = f"""
+WITH {_LATEST_CHANGE_SQL},
+a AS (SELECT id, count(*)::BIGINT AS change_count, count(*) FILTER (WHERE op = 'D')::BIGINT AS deletes,
+             min(change_ts) AS first_change_ts FROM d GROUP BY id)
+SELECT w.id, w.change_id, w.op, w.change_ts, w.seq, a.change_count, a.deletes, a.first_change_ts
+FROM w JOIN a USING (id) WHERE w.k = 1
+"""
+
+# The June snapshot with each key's latest change applied.
+MERGE_UPSERT_SQL = f"""
+WITH {_LATEST_CHANGE_SQL},
+c AS (SELECT * FROM w WHERE k = 1),
+t AS (SELECT * FROM record_snapshots WHERE snapshot_date = DATE '2024-06-30'),
+j AS (SELECT t.id AS tid, t.user_id AS tuser, t.status AS tstatus, t.category AS tcat, t.amount AS tamount,
+             t.description AS tdesc, t.event_date AS tdate, t.updated_at AS tupd, c.*,
+             c.change_ts IS NOT NULL AND (t.id IS NULL OR c.change_ts > t.updated_at) AS applies
+      FROM t FULL OUTER JOIN c ON t.id = c.id)
+SELECT CASE WHEN applies THEN id ELSE tid END AS id,
+       CASE WHEN applies THEN user_id ELSE tuser END AS user_id,
+       CASE WHEN applies THEN status ELSE tstatus END AS status,
+       CASE WHEN applies THEN category ELSE tcat END AS category,
+       CASE WHEN applies THEN amount ELSE tamount END AS amount,
+       CASE WHEN applies THEN description ELSE tdesc END AS description,
+       CASE WHEN applies THEN CASE WHEN regexp_full_match("date", '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+                                   THEN try_strptime("date", '%Y-%m-%d')::DATE END
+            ELSE tdate END AS event_date,
+       CASE WHEN applies THEN change_ts ELSE tupd END AS updated_at
+FROM j
+WHERE (applies AND op <> 'D') OR (NOT applies AND tid IS NOT NULL)
+"""
+
+# Current version of each record id.
+LATEST_RECORD_STATE_SQL = """
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY "timestamp" IS NOT NULL DESC, "timestamp" DESC,
+                                          ingested_at DESC, source_file DESC, user_id DESC, status DESC,
+                                          category DESC, amount DESC, description DESC, "date" DESC, region DESC,
+                                          attrs DESC) AS k
+           FROM raw_records),
+a AS (SELECT id, count(DISTINCT "timestamp")::BIGINT AS versions, count(*)::BIGINT AS deliveries,
+             min(ingested_at) AS first_seen, max(ingested_at) AS last_seen FROM raw_records GROUP BY id)
+SELECT r.id, r."timestamp", r.user_id, nullif(lower(trim(r.status)), '') AS status, r.category, r.amount,
+       r.description, r."date", r.region, r.attrs, a.versions, a.deliveries, a.first_seen, a.last_seen
+FROM r JOIN a USING (id) WHERE r.k = 1
+"""

@@ -161,3 +161,62 @@ def top_users_by_amount(raw: DataFrame, k: int = 10) -> DataFrame:
         F.coalesce(F.sum("m"), F.lit(0)).cast("decimal(38,2)").alias("total_amount"))
     return top_per_group(totals, "region", "total_amount", "user_id", k).select(
         "region", "rank", "user_id", "total_amount")
+
+
+# --- reference SQL (DuckDB) over the raw record feed ---------------------------------------------
+
+_AMOUNT_CENTS_SQL = "CASE WHEN isfinite(amount) THEN amount::DECIMAL(38, 2) END"
+
+# Records by region, category and month with rollup levels.
+RECORDS_ROLLUP_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM raw_records),
+r AS (SELECT region, coalesce(category, 'other') AS category, date_trunc('month', "timestamp")::DATE AS month,
+             coalesce({_AMOUNT_CENTS_SQL}, 0::DECIMAL(38, 2)) AS amount, user_id FROM t)
+SELECT (grouping(region) + grouping(category) + grouping(month))::INTEGER AS level, region, category, month,
+       count(*)::BIGINT AS record_count, sum(amount)::DECIMAL(38, 2) AS total_amount,
+       sum(amount)::DOUBLE / count(*) AS avg_amount, count(DISTINCT user_id)::BIGINT AS distinct_users
+FROM r GROUP BY ROLLUP (region, category, month)
+"""
+
+# Dimension members with their keys and fact counts.
+STAR_SCHEMA_SQL = """
+WITH t AS (SELECT DISTINCT * FROM raw_records),
+m AS (SELECT coalesce(lower(trim(category)), 'other') AS category,
+             CASE WHEN lower(trim(status)) IS NULL OR lower(trim(status)) = '' THEN 'unknown'
+                  ELSE lower(trim(status)) END AS status,
+             coalesce(region, 'unknown') AS region,
+             coalesce(strftime(CAST("timestamp" AS DATE), '%Y-%m-%d'), 'unknown') AS day FROM t)
+SELECT 'category' AS dimension, category AS member, substr(sha256('category|' || category), 1, 16) AS member_key,
+       count(*)::BIGINT AS fact_rows FROM m GROUP BY category
+UNION ALL SELECT 'status', status, substr(sha256('status|' || status), 1, 16), count(*) FROM m GROUP BY status
+UNION ALL SELECT 'region', region, substr(sha256('region|' || region), 1, 16), count(*) FROM m GROUP BY region
+UNION ALL SELECT 'day', day, substr(sha256('day|' || day), 1, 16), count(*) FROM m GROUP BY day
+"""
+
+# Recency, frequency and monetary features per account as of 2024-06-01.
+ENTITY_FEATURES_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM raw_records
+           WHERE user_id IS NOT NULL AND "timestamp" < TIMESTAMP '2024-06-01 00:00:00')
+SELECT user_id, date_diff('day', max("timestamp")::DATE, DATE '2024-06-01')::INTEGER AS recency_days,
+       count(DISTINCT id)::BIGINT AS frequency, coalesce(sum({_AMOUNT_CENTS_SQL}), 0)::DECIMAL(38, 2) AS monetary,
+       min("timestamp") AS first_seen, max("timestamp") AS last_seen
+FROM t GROUP BY user_id
+"""
+
+# Daily activity per account.
+ACTIVITY_DAILY_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM raw_records WHERE user_id IS NOT NULL AND "timestamp" IS NOT NULL)
+SELECT user_id, "timestamp"::DATE AS day, count(*)::BIGINT AS records, count(DISTINCT id)::BIGINT AS distinct_ids,
+       coalesce(sum({_AMOUNT_CENTS_SQL}), 0)::DECIMAL(38, 2) AS total_amount,
+       count(*) FILTER (WHERE lower(trim(status)) = 'failed') / count(*) AS failed_share
+FROM t GROUP BY ALL
+"""
+
+# Ten accounts with the largest total amount per region.
+TOP_USERS_SQL = f"""
+WITH t AS (SELECT DISTINCT * FROM raw_records WHERE user_id IS NOT NULL AND region IS NOT NULL),
+s AS (SELECT region, user_id, coalesce(sum({_AMOUNT_CENTS_SQL}), 0)::DECIMAL(38, 2) AS total_amount
+      FROM t GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY region ORDER BY total_amount DESC, user_id) AS rank FROM s)
+SELECT region, rank::INTEGER AS rank, user_id, total_amount FROM r WHERE rank <= 10
+"""
