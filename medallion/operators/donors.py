@@ -126,3 +126,74 @@ def contactable(profiles: DataFrame, requests: DataFrame, scopes: tuple[str, ...
     consented = profiles.where(F.col("consent_marketing") == F.lit(True))
     return (consented.join(excluded, "email_key", "left_anti")
             .select("email_key", "first_name", "last_name", "city", "last_updated"))
+
+
+# --- reference SQL (DuckDB) over the donor feeds -------------------------------------------------
+
+_PROFILES_SQL = """
+keyed AS (SELECT *, nullif(lower(regexp_replace(email, '^\\s+|\\s+$', '', 'g')), '') AS email_key,
+                 CASE source_system WHEN 'crm' THEN 1 WHEN 'webform' THEN 2 WHEN 'events' THEN 3
+                                    WHEN 'legacy_import' THEN 4 ELSE 5 END AS rnk
+          FROM donor_records),
+profiles AS (
+  SELECT email_key,
+         arg_min(first_name, (rnk, -epoch_us(updated_at), record_id)) FILTER (WHERE first_name IS NOT NULL)
+           AS first_name,
+         arg_min(last_name, (rnk, -epoch_us(updated_at), record_id)) FILTER (WHERE last_name IS NOT NULL)
+           AS last_name,
+         arg_min(phone, (rnk, -epoch_us(updated_at), record_id)) FILTER (WHERE phone IS NOT NULL) AS phone,
+         arg_min(city, (rnk, -epoch_us(updated_at), record_id)) FILTER (WHERE city IS NOT NULL) AS city,
+         arg_min(postcode, (rnk, -epoch_us(updated_at), record_id)) FILTER (WHERE postcode IS NOT NULL)
+           AS postcode,
+         arg_min(consent_marketing, (rnk, -epoch_us(updated_at), record_id))
+           FILTER (WHERE consent_marketing IS NOT NULL) AS consent_marketing,
+         count(*)::BIGINT AS record_count, count(DISTINCT source_system)::BIGINT AS source_count,
+         max(updated_at) AS last_updated
+  FROM keyed WHERE email_key IS NOT NULL GROUP BY email_key)"""
+
+# One donor profile per normalized e-mail.
+PROFILES_SQL = f"WITH {_PROFILES_SQL} SELECT * FROM profiles"
+
+# Contactable donor profiles.
+AUDIENCE_SQL = f"""
+WITH {_PROFILES_SQL},
+ex AS (SELECT lower(trim(subject_email)) AS k FROM erasure_requests
+       WHERE lower(trim(scope)) IN ('all', 'marketing') AND subject_email IS NOT NULL)
+SELECT email_key, first_name, last_name, city, last_updated FROM profiles
+WHERE consent_marketing AND email_key NOT IN (SELECT k FROM ex)
+"""
+
+# Giving features per unified donor as of 2024-07-01.
+DONOR_RFM_SQL = """
+WITH g AS (SELECT g.*, nullif(lower(regexp_replace(d.email, '^\\s+|\\s+$', '', 'g')), '') AS email_key
+           FROM gifts g JOIN donor_records d ON g.donor_record_id = d.record_id
+           WHERE g.gift_ts < TIMESTAMP '2024-07-01 00:00:00')
+SELECT email_key, count(*)::BIGINT AS gift_count,
+       coalesce(sum(amount) FILTER (WHERE upper(trim(currency)) = 'USD'), 0)::DECIMAL(22, 2) AS total_usd,
+       date_diff('day', max(gift_ts)::DATE, DATE '2024-07-01')::INTEGER AS recency_days,
+       min(gift_ts) AS first_gift, max(gift_ts) AS last_gift, count(*) FILTER (WHERE recurring)::BIGINT AS recurring_gifts
+FROM g WHERE email_key IS NOT NULL GROUP BY email_key
+"""
+
+# Donations by currency, then rolled up over programme, channel and month.
+GIFTS_ROLLUP_SQL = """
+WITH g AS (SELECT upper(trim(currency)) AS currency, coalesce(upper(program), 'UNASSIGNED') AS program, channel,
+                  date_trunc('month', gift_ts)::DATE AS gift_month, amount, donor_record_id, recurring FROM gifts)
+SELECT currency, (grouping(program) + grouping(channel) + grouping(gift_month))::INTEGER AS level,
+       program, channel, gift_month, count(*)::BIGINT AS gift_count, sum(amount)::DECIMAL(22, 2) AS total_amount,
+       count(DISTINCT donor_record_id)::BIGINT AS donors, count(*) FILTER (WHERE recurring) / count(*) AS recurring_share
+FROM g GROUP BY GROUPING SETS ((currency, program, channel, gift_month), (currency, program, channel),
+                               (currency, program), (currency))
+"""
+
+# Monthly donor retention by first-gift cohort.
+COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT donor_record_id AS donor, date_trunc('month', gift_ts)::DATE AS activity_month
+           FROM gifts WHERE donor_record_id IS NOT NULL AND amount > 0),
+c AS (SELECT donor, min(activity_month) AS cohort_month FROM a GROUP BY donor),
+s AS (SELECT cohort_month, count(*) AS cohort_size FROM c GROUP BY ALL)
+SELECT c.cohort_month, a.activity_month, date_diff('month', c.cohort_month, a.activity_month)::INTEGER AS months_since,
+       s.cohort_size::BIGINT AS cohort_size, count(*)::BIGINT AS active_donors,
+       count(*) / any_value(s.cohort_size) AS retention
+FROM a JOIN c USING (donor) JOIN s USING (cohort_month) GROUP BY 1, 2, 3, 4
+"""
