@@ -59,6 +59,7 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     reader = (spark.read.option("header", True).option("mode", "PERMISSIVE")
               .option("nullValue", null_value).option("multiLine", multiline)
               .option("recursiveFileLookup", recursive)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
               .option("timestampNTZFormat", MICROS_NTZ_FORMAT))
     if schema is not None:
         if corrupt_column:
