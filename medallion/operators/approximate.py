@@ -1,8 +1,9 @@
 """Approximate aggregates for dashboards over full histories, and reproducible samples.
 
-Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna summaries for
-quantiles) are merged map-side, so the shuffle carries fixed-size buffers
-per group and task regardless of how many rows or how skewed the groups are.
+Sketches (DataSketches HyperLogLog for distinct counts, Greenwald-Khanna
+summaries for quantiles) are merged map-side, so the shuffle carries one
+compact sketch per group and task regardless of how many rows or how skewed
+the groups are.
 """
 
 from __future__ import annotations
@@ -15,17 +16,18 @@ from pyspark.sql import functions as F
 from medallion.functions.columns import q
 
 
-def approx_distinct_daily(df: DataFrame, ts: str, entity: str, rsd: float = 0.005) -> DataFrame:
+def approx_distinct_daily(df: DataFrame, ts: str, entity: str, lg_k: int = 16) -> DataFrame:
     """Exact rows and estimated distinct ``entity`` per day of ``ts``.
 
-    ``rsd`` 0.005 keeps the estimate within 2% for about 19 days in 20 of
-    the large days, and small days are counted exactly by the sketch's
-    bias-corrected linear counting.
+    A DataSketches HLL sketch with 2^lg_k buckets has a relative standard
+    error of about 0.4% at the default, so large days land within 2% with a
+    wide margin; small days stay in the sketch's exact list mode. Sketches
+    ignore order and copies.
     """
     rows = df.where(q(ts).isNotNull() & q(entity).isNotNull())
     return rows.groupBy(F.to_date(q(ts)).alias("day")).agg(
         F.count(F.lit(1)).cast("bigint").alias("rows"),
-        F.approx_count_distinct(q(entity), rsd).cast("bigint").alias("approx_users"))
+        F.hll_sketch_estimate(F.hll_sketch_agg(q(entity), lg_k)).cast("bigint").alias("approx_users"))
 
 
 def approx_quantiles(df: DataFrame, group: Column, value: str, levels: Mapping[str, float],
