@@ -41,9 +41,13 @@ def strict_date(text: Column, pattern: str, shape: str) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object, false otherwise, NULL for NULL."""
-    parsed = F.try_parse_json(text)
-    return F.when(text.isNotNull(), F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False)))
+    """True when the text parses as a JSON object, false otherwise, NULL for NULL.
+
+    Valid JSON whose first non-blank character is '{' is an object, so the
+    check is a cheap anchored match plus a strict parse.
+    """
+    looks_like_object = text.rlike(r"^[ \t\r\n]*\{")
+    return F.when(text.isNotNull(), looks_like_object & F.try_parse_json(text).isNotNull())
 
 
 def micros_between(start: Column, end: Column) -> Column:

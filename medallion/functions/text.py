@@ -30,9 +30,17 @@ def value_shape(text: Column) -> Column:
     return F.regexp_replace(letters, "[0-9]+", "9")
 
 
+# A character every match of a kind must contain, checked before the regex runs.
+PII_REQUIRED_CHARS = {"email": "@", "phone": "(", "ipv4": ".", "card": None}
+
+
 def pii_count(text: Column, kind: str) -> Column:
-    """Non-overlapping, leftmost-first matches of one personal-data kind."""
-    return F.regexp_count(text, F.lit(PII_PATTERNS[kind]))
+    """Non-overlapping, leftmost-first matches of one personal-data kind (NULL for NULL text)."""
+    count = F.regexp_count(text, F.lit(PII_PATTERNS[kind]))
+    needed = PII_REQUIRED_CHARS[kind]
+    if needed is None:
+        return count
+    return F.when(text.isNull(), F.lit(None)).when(F.instr(text, needed) == 0, F.lit(0)).otherwise(count)
 
 
 def mask_pii(text: Column) -> Column:

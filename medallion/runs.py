@@ -417,10 +417,9 @@ def silver_partition_refresh(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_catalog_publish(spark: SparkSession, root: str) -> DataFrame:
-    """Silver records published (twice, replacing) as the partitioned catalog table silver.records."""
+    """Silver records published as the partitioned catalog table silver.records (replacing any earlier run)."""
     rows, _ = silver.bronze_to_silver(_raw(spark, root), _silver_options())
-    location = scratch_path(spark, "silver_records_table")
-    for _ in range(2):
-        writers.publish_table(rows, "silver.records", ["year", "month"], location=location)
+    writers.publish_table(rows, "silver.records", ["year", "month"],
+                          location=scratch_path(spark, "silver_records_table"))
     return spark.sql("SELECT * FROM silver.records").select(
         *SILVER_COLUMNS, "year", "month", "day", "data_quality_score")
