@@ -68,3 +68,57 @@ def identity_groups(records: DataFrame, max_email_records: int = 50) -> DataFram
     components = connected_components(records.select("record_id"), contact_keys(records, max_email_records))
     sizes = components.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint").alias("component_size"))
     return components.join(sizes, "component_id").select("record_id", "component_id", "component_size")
+
+
+# Accented letters and the plain letters they fold to before phonetic coding.
+ACCENTED = "áàâäãåāçćčéèêëēíìîïīñńóòôöõøōśšúùûüūýÿźžłß"
+PLAIN = "aaaaaaaccceeeeeiiiiinnoooooooossuuuuuyyzzls"
+
+
+def _fold(text):
+    return F.translate(F.lower(F.trim(text)), ACCENTED, PLAIN)
+
+
+def fuzzy_keys(records: DataFrame) -> DataFrame:
+    """(record_id, key) links that tolerate misspellings, other e-mails and partial addresses.
+
+    Each key combines a phonetic code of the surname with a second, more
+    specific field, so a single typo or a changed e-mail still leaves one
+    shared key while unrelated people rarely share all parts:
+    surname + given-name codes + postcode; surname code + e-mail local part
+    without digits and punctuation; surname code + last seven phone digits;
+    surname + given-name codes + city.
+    """
+    last = F.soundex(_fold(q("last_name")))
+    first = F.soundex(_fold(q("first_name")))
+    postcode = F.upper(F.regexp_replace(q("postcode"), r"\s", ""))
+    local = F.regexp_replace(F.split(_fold(q("email")), "@").getItem(0), r"[^a-z]", "")
+    digits = F.regexp_replace(q("phone"), "[^0-9]", "")
+    city = _fold(q("city"))
+    keys = F.array(
+        F.when(last.isNotNull() & first.isNotNull() & (postcode != ""),
+               F.concat_ws("|", F.lit("name_post"), last, first, postcode)),
+        F.when(last.isNotNull() & (F.length(local) >= 3), F.concat_ws("|", F.lit("mail"), last, local)),
+        F.when(last.isNotNull() & (F.length(digits) >= 7),
+               F.concat_ws("|", F.lit("phone"), last, F.substring(digits, -7, 7))),
+        F.when(last.isNotNull() & first.isNotNull() & (city != ""),
+               F.concat_ws("|", F.lit("name_city"), last, first, city)),
+    )
+    links = records.select(q("record_id"), F.explode(F.array_compact(keys)).alias("key"))
+    return links.distinct()
+
+
+def fuzzy_matches(records: DataFrame) -> DataFrame:
+    """Per record: its fuzzy match group (smallest record id), group size and exact-identity component.
+
+    Groups are connected components over the fuzzy keys together with the
+    exact contact keys, so every exact identity link is kept and fuzzy
+    links join identities that exact keys miss.
+    """
+    links = fuzzy_keys(records).unionByName(contact_keys(records)).distinct()
+    groups = connected_components(records.select("record_id"), links)
+    sizes = groups.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
+    exact = identity_groups(records).select("record_id", F.col("component_id").alias("exact_component_id"))
+    return (groups.join(sizes, "component_id").join(exact, "record_id")
+            .select("record_id", F.col("component_id").alias("match_group_id"), "group_size",
+                    "exact_component_id"))

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from medallion.config import RunClock, Thresholds, utc
 from medallion.functions.columns import q
-from medallion.operators import (approximate, changes, clean, drift, gold, governance, identity, insurance,
-                                 quality, rules)
+from medallion.operators import (approximate, changes, clean, drift, gold, governance, identity, insurance, models,
+                                 quality, rules, anomaly)
 from medallion.operators import donors as donors_ops
-from medallion.plans import silver
+from medallion.plans import evolution, silver
 from medallion.session import read_table, scratch_path
 from medallion.sources import writers
 
@@ -423,3 +423,46 @@ def silver_catalog_publish(spark: SparkSession, root: str) -> DataFrame:
                           location=scratch_path(spark, "silver_records_table"))
     return spark.sql("SELECT * FROM silver.records").select(
         *SILVER_COLUMNS, "year", "month", "day", "data_quality_score")
+
+
+# --- models ------------------------------------------------------------------------------------
+
+def claim_fraud_model(spark: SparkSession, root: str) -> DataFrame:
+    """A fraud probability for every current claim, from a model trained on investigated claims."""
+    scores, _ = models.fraud_scores(_claims(spark, root))
+    return scores
+
+
+def donor_lapse_model(spark: SparkSession, root: str) -> DataFrame:
+    """For donors with gifts before June 2024, the probability that they give in June, with the outcome."""
+    scores, _ = models.give_again_scores(read_table(spark, root, "gifts"), datetime(2024, 6, 1),
+                                         datetime(2024, 7, 1))
+    return scores
+
+
+def fuzzy_donor_matching(spark: SparkSession, root: str) -> DataFrame:
+    """Donor records grouped into people by fuzzy name, e-mail, phone and address keys."""
+    return identity.fuzzy_matches(read_table(spark, root, "donor_records"))
+
+
+def record_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Raw records scored for unusual amounts, arrival lag and attribute shapes."""
+    return anomaly.anomaly_scores(_raw(spark, root))
+
+
+def schema_evolution_merge(spark: SparkSession, root: str) -> DataFrame:
+    """Silver records published month by month while their attributes drift, read back on the evolved schema."""
+    raw = _raw(spark, root)
+    rows = silver.clean_records(raw, silver.SilverOptions(clock=RunClock(SILVER_RUN_TS), partition=False))
+    batch = F.trunc(F.to_date(F.coalesce(q("timestamp"), q("ingested_at"))), "month")
+    path = scratch_path(spark, "silver_evolving")
+    evolution.publish_evolving(rows, path, batch)
+    return evolution.read_evolved(spark, path, rows.columns)
+
+
+def schema_evolution_log(spark: SparkSession, root: str) -> DataFrame:
+    """The attribute schema changes made while publishing the records month by month."""
+    raw = _raw(spark, root)
+    rows = silver.clean_records(raw, silver.SilverOptions(clock=RunClock(SILVER_RUN_TS), partition=False))
+    batch = F.trunc(F.to_date(F.coalesce(q("timestamp"), q("ingested_at"))), "month")
+    return evolution.publish_evolving(rows, scratch_path(spark, "silver_evolving"), batch)
