@@ -18,7 +18,6 @@ ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # Second seed of the row fingerprint, so its two 64-bit halves hash independently.
 _SECOND_SEED = 0x2545F4914F6CDD1D
 
-_EPOCH_NTZ_TEXT = "1970-01-01 00:00:00"
 
 
 def q(name: str) -> Column:
@@ -51,13 +50,31 @@ def is_json_object(text: Column) -> Column:
 
 
 def micros_between(start: Column, end: Column) -> Column:
-    """Exact microseconds from ``start`` to ``end`` for zone-less timestamps."""
-    return F.timestamp_diff("MICROSECOND", start, end)
+    """Exact microseconds from ``start`` to ``end`` for zone-less timestamps (no daylight-saving shifts)."""
+    return epoch_micros_ntz(end) - epoch_micros_ntz(start)
 
 
 def epoch_micros_ntz(ts: Column) -> Column:
-    """Microseconds since 1970-01-01 of a zone-less timestamp, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(_EPOCH_NTZ_TEXT).cast(T.TimestampNTZType()), ts)
+    """Microseconds since 1970-01-01 of a zone-less timestamp, from its date and clock fields.
+
+    Built from field extraction only, so the session time zone never enters.
+    """
+    days = F.unix_date(F.to_date(ts)).cast("long")
+    seconds = F.extract(F.lit("SECOND"), ts)
+    return (days * F.lit(86_400_000_000) + F.hour(ts).cast("long") * F.lit(3_600_000_000)
+            + F.minute(ts).cast("long") * F.lit(60_000_000) + (seconds * F.lit(1_000_000)).cast("long"))
+
+
+def ntz_from_epoch_micros(micros: Column) -> Column:
+    """The zone-less timestamp ``micros`` microseconds after 1970-01-01 00:00:00."""
+    days = F.floor(micros / F.lit(86_400_000_000))
+    rest = micros - days * F.lit(86_400_000_000)
+    day = F.date_from_unix_date(days.cast("int"))
+    return F.make_timestamp_ntz(
+        F.year(day), F.month(day), F.dayofmonth(day),
+        F.floor(rest / F.lit(3_600_000_000)).cast("int"),
+        F.floor((rest % F.lit(3_600_000_000)) / F.lit(60_000_000)).cast("int"),
+        ((rest % F.lit(60_000_000)) / F.lit(1_000_000)).cast("decimal(8,6)"))
 
 
 def hours_between(start: Column, end: Column) -> Column:
@@ -135,5 +152,9 @@ def ntz_as_utc_instant(ts: Column) -> Column:
 
 def utc_instant_as_ntz(ts: Column) -> Column:
     """Inverse of :func:`ntz_as_utc_instant`: the UTC wall-clock time of an instant."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts),
-                           F.lit(_EPOCH_NTZ_TEXT).cast(T.TimestampNTZType()))
+    return ntz_from_epoch_micros(F.unix_micros(ts))
+
+
+def ntz_literal(moment) -> Column:
+    """A zone-less timestamp literal with the wall-clock value of ``moment`` (its zone, if any, is ignored)."""
+    return F.lit(moment.strftime("%Y-%m-%d %H:%M:%S.%f")).cast(T.TimestampNTZType())

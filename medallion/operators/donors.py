@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medallion.functions.columns import epoch_micros_ntz, q, trim_lower
+from medallion.functions.columns import epoch_micros_ntz, ntz_literal, q, trim_lower
 from medallion.operators.gold import rollup_aggregate
 
 # Source systems by trust rank (1 is best) when profile fields disagree.
@@ -57,7 +57,7 @@ def unify_profiles(records: DataFrame, ranks: Mapping[str, int] = SOURCE_RANKS)
 
 def donor_rfm(gifts: DataFrame, records: DataFrame, as_of: datetime) -> DataFrame:
     """Giving features per unified donor (e-mail key) from gifts before ``as_of``."""
-    cutoff = F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
+    cutoff = ntz_literal(as_of)
     usd = F.upper(F.trim(q("currency"))) == "USD"
     per_record = (gifts.where(q("donor_record_id").isNotNull() & (q("gift_ts") < cutoff))
                   .groupBy("donor_record_id").agg(

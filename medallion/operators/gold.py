@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import Window
 
-from medallion.functions.columns import money, q, trim_lower
+from medallion.functions.columns import money, ntz_literal, q, trim_lower
 from medallion.operators.clean import distinct_rows_projected
 
 
@@ -114,7 +114,7 @@ def write_star_schema(fact: DataFrame, tables: Mapping[str, DataFrame], path: st
 
 def entity_features(raw: DataFrame, as_of: datetime) -> DataFrame:
     """Recency, frequency and monetary features per account from rows before ``as_of``."""
-    cutoff = F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
+    cutoff = ntz_literal(as_of)
     rows = raw.where(q("user_id").isNotNull() & (q("timestamp") < cutoff))
     rows = distinct_rows_projected(rows, [q("user_id"), q("id"), q("timestamp"), money(q("amount")).alias("m")])
     per_user = rows.groupBy("user_id").agg(

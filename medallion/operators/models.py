@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medallion.functions.columns import q
+from medallion.functions.columns import ntz_literal, q
 
 
 def _logistic_pipeline(numeric: list[str], categorical: list[str], label: str) -> Pipeline:
@@ -85,7 +85,7 @@ DONOR_NUMERIC = ["gifts", "log_total", "days_since_last", "days_since_first", "g
 
 def donor_features(gifts: DataFrame, as_of: datetime) -> DataFrame:
     """Giving history per donor record from gifts before ``as_of`` (one row per donor with any)."""
-    cutoff = F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
+    cutoff = ntz_literal(as_of)
     day = F.lit(as_of.date())
     past = gifts.where(q("donor_record_id").isNotNull() & (q("gift_ts") < cutoff))
     age = F.datediff(day, F.to_date(q("gift_ts")))
@@ -112,8 +112,8 @@ def give_again_scores(gifts: DataFrame, as_of: datetime, until: datetime,
     Returns every donor's score and label, and the held-out donors
     (``donor_record_id mod 10 < holdout_mod``) for evaluation.
     """
-    start = F.lit(as_of.replace(tzinfo=None)).cast("timestamp_ntz")
-    end = F.lit(until.replace(tzinfo=None)).cast("timestamp_ntz")
+    start = ntz_literal(as_of)
+    end = ntz_literal(until)
     givers = (gifts.where(q("donor_record_id").isNotNull() & (q("gift_ts") >= start) & (q("gift_ts") < end))
               .select("donor_record_id").distinct().withColumn("gave", F.lit(True)))
     feats = donor_features(gifts, as_of).join(givers, "donor_record_id", "left").withColumn(

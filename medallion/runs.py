@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medallion.config import RunClock, Thresholds, utc
-from medallion.functions.columns import q
+from medallion.functions.columns import ntz_literal, q
 from medallion.operators import (approximate, changes, clean, drift, gold, governance, identity, insurance, models,
                                  quality, rules, anomaly)
 from medallion.operators import donors as donors_ops
@@ -407,7 +407,7 @@ def silver_partition_refresh(spark: SparkSession, root: str) -> DataFrame:
 
     def load(lo: datetime | None, hi: datetime) -> DataFrame:
         ts = q("timestamp")
-        cond = ts < F.lit(hi) if lo is None else (ts >= F.lit(lo)) & (ts < F.lit(hi))
+        cond = ts < ntz_literal(hi) if lo is None else (ts >= ntz_literal(lo)) & (ts < ntz_literal(hi))
         rows = silver.clean_records(raw.where(cond), options)
         return rows.withColumn("event_date", F.to_date(q("timestamp")))
 
