@@ -90,11 +90,13 @@ def distinct_rows_projected(df: DataFrame, keep: Sequence[str | Column]) -> Data
 
     Duplicates are found by the 128-bit row fingerprint, so the shuffle
     carries only the kept columns and the fingerprint instead of whole rows;
-    copies collapse map-side before the exchange.
+    copies collapse map-side before the exchange. The kept columns are
+    functions of the row, so grouping by them together with the fingerprint
+    equals grouping by the fingerprint, and the plan stays a hash aggregate.
     """
     marked = with_fingerprint(df)
     kept = marked.select(*[q(k) if isinstance(k, str) else k for k in keep], "_fp1", "_fp2")
-    return kept.dropDuplicates(["_fp1", "_fp2"]).drop("_fp1", "_fp2")
+    return kept.distinct().drop("_fp1", "_fp2")
 
 
 def latest_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
