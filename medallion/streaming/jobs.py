@@ -8,10 +8,11 @@ the checkpoint without losing or repeating input.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -94,28 +95,71 @@ def merge_into_state(state: DataFrame, changes: DataFrame) -> DataFrame:
                                [*STATE_VALUES, "_ord_ts", "_ord_seq", "_ord_change", "_deleted"]])
 
 
+def state_bucket(id_col: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
+
+
+def _manifest(spark: SparkSession, state_root: str, before: int | None = None) -> tuple[int | None, dict]:
+    """The newest completed manifest (bucket -> version epoch), optionally only those before an epoch."""
+    done = [e for e in list_epochs(spark, f"{state_root}/_manifest") if before is None or e < before]
+    if not done:
+        return None, {}
+    row = spark.read.json(epoch_folder(f"{state_root}/_manifest", done[-1])).first()
+    return done[-1], json.loads(row["buckets"])
+
+
+def _bucket_state(spark: SparkSession, state_root: str, manifest: dict, wanted: list[int] | None,
+                  target: DataFrame, buckets: int) -> DataFrame:
+    """State rows of the wanted buckets: stored versions where written, the initial target otherwise."""
+    keys = [int(b) for b in manifest] if wanted is None else [b for b in wanted if str(b) in manifest]
+    stored = None
+    for b in keys:
+        part = spark.read.parquet(f"{state_root}/v={manifest[str(b)]}/bucket={b}")
+        stored = part if stored is None else stored.unionByName(part)
+    fresh = [b for b in (range(buckets) if wanted is None else wanted) if str(b) not in manifest]
+    initial = initial_state(target).where(state_bucket(F.col("id"), buckets).isin(fresh)) if fresh else None
+    parts = [p for p in (stored, initial) if p is not None]
+    if not parts:
+        return initial_state(target).limit(0)
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def upsert_stream(spark: SparkSession, changes_landing: str, target: DataFrame, state_root: str,
-                  checkpoint: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> None:
+                  checkpoint: str, schema: T.StructType, max_files_per_trigger: int | None = None,
+                  buckets: int = 64) -> None:
     """Apply landed change files to the state, micro-batch by micro-batch, until drained.
 
-    Each micro-batch reads the newest completed state version, merges its
-    changes and writes version ``epoch=<id>``. A replayed batch rewrites
-    the same version from the same predecessor, so it is applied once.
+    The state is split into ``buckets`` by a hash of the key. A micro-batch
+    reads and rewrites only the buckets its changes touch, as version
+    ``v=<epoch>``, and then writes a small manifest naming each bucket's
+    current version. A replayed batch starts again from the previous
+    manifest and overwrites its own version, so every batch is applied once;
+    untouched buckets are never read or rewritten.
     """
     def apply(batch: DataFrame, epoch_id: int) -> None:
-        done = [e for e in list_epochs(spark, state_root) if e < epoch_id]
-        state = (spark.read.parquet(epoch_folder(state_root, done[-1])) if done else initial_state(target))
-        write_epoch(merge_into_state(state, batch), state_root, epoch_id)
+        _, manifest = _manifest(spark, state_root, before=epoch_id)
+        touched = sorted(r[0] for r in batch.select(state_bucket(q("id"), buckets)).distinct().collect())
+        if touched:
+            state = _bucket_state(spark, state_root, manifest, touched, target, buckets)
+            merged = merge_into_state(state, batch).withColumn("bucket", state_bucket(F.col("id"), buckets))
+            (merged.write.mode("overwrite").partitionBy("bucket")
+             .parquet(f"{state_root}/v={epoch_id}"))
+            manifest = {**manifest, **{str(b): epoch_id for b in touched}}
+        record = spark.createDataFrame([(json.dumps(manifest),)], "buckets string")
+        record.coalesce(1).write.mode("overwrite").json(epoch_folder(f"{state_root}/_manifest", epoch_id))
 
     stream = read_landing(spark, changes_landing, schema, max_files_per_trigger=max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
     run_until_drained(writer)
 
 
-def current_state(spark: SparkSession, state_root: str, target: DataFrame) -> DataFrame:
-    """The merged table after the latest completed micro-batch (the target if none ran)."""
-    done = list_epochs(spark, state_root)
-    state = spark.read.parquet(epoch_folder(state_root, done[-1])) if done else initial_state(target)
+def current_state(spark: SparkSession, state_root: str, target: DataFrame, buckets: int = 64) -> DataFrame:
+    """The merged table after the latest completed micro-batch (the target where nothing changed)."""
+    _, manifest = _manifest(spark, state_root)
+    state = _bucket_state(spark, state_root, manifest, None, target, buckets)
     return state.where(~F.col("_deleted")).select("id", *STATE_VALUES)
 
 
