@@ -3,11 +3,12 @@
 Records and keys form a bipartite graph (record — e-mail key, record —
 phone key). Components are found by min-label propagation over that graph:
 each round gives every key the smallest label among its records, then
-every record the smallest label among its keys. No record pairs are ever
-materialized, so a key shared by many records costs one row per record,
-not one per pair. Each round's labels are checkpointed to the shared
-checkpoint folder, which cuts the lineage and lets a lost executor
-recompute only the current round.
+every record the smallest label among its keys, and finally every record
+the label of its label (pointer jumping), so long chains collapse in a
+logarithmic number of rounds. No record pairs are ever materialized, so a
+key shared by many records costs one row per record, not one per pair.
+Each round's labels are checkpointed to the shared checkpoint folder, which
+cuts the lineage and lets a lost executor recompute only the current round.
 """
 
 from __future__ import annotations
@@ -52,9 +53,14 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "record
     for _ in range(max_rounds):
         key_label = edges.join(labels, "n").groupBy("key").agg(F.min("label").alias("kl"))
         reached = edges.join(key_label, "key").groupBy("n").agg(F.min("kl").alias("best"))
-        updated = (labels.join(reached, "n", "left")
-                   .select("n", F.least("label", F.coalesce("best", "label")).alias("label"),
-                           (F.col("best") < F.col("label")).alias("_moved")))
+        stepped = (labels.join(reached, "n", "left")
+                   .select("n", F.col("label").alias("_old"),
+                           F.least("label", F.coalesce("best", "label")).alias("label")))
+        # Pointer jumping: a label is a node of the same component, so its own label is too.
+        hop = stepped.select(F.col("n").alias("_via"), F.col("label").alias("_hop"))
+        updated = (stepped.join(hop, stepped["label"] == hop["_via"], "left")
+                   .select("n", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"))
+        updated = updated.withColumn("_moved", F.col("label") < F.col("_old")).drop("_old")
         updated = updated.checkpoint(eager=True)
         moved = updated.where(F.col("_moved")).limit(1).count()
         labels = updated.select("n", "label")

@@ -91,3 +91,14 @@ def test_pii_patterns_count_and_mask(spark):
     from medallion.functions.text import mask_pii
     masked = df.select(mask_pii(df.t).alias("m")).first().m
     assert masked == "mail [EMAIL] or [PHONE] at [IP] card [CARD] not 1.2.3.4.5"
+
+
+def test_components_of_a_long_chain_and_separate_pieces(spark):
+    # Nodes 0..59 form one chain (node i touches keys i and i+1); nodes 100..102 form another piece.
+    links = [(i, f"k{i}") for i in range(60)] + [(i, f"k{i + 1}") for i in range(60)]
+    links += [(100, "z1"), (101, "z1"), (101, "z2"), (102, "z2"), (200, "lonely")]
+    edges = spark.createDataFrame(links, "record_id long, key string")
+    nodes = edges.select("record_id").distinct()
+    got = {r.record_id: r.component_id for r in identity.connected_components(nodes, edges).collect()}
+    assert all(got[i] == 0 for i in range(60))
+    assert got[100] == got[101] == got[102] == 100 and got[200] == 200
