@@ -80,11 +80,14 @@ def star_schema(raw: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
 
     Keys are content hashes, so facts and dimensions are built independently
     without a lookup join, and the same member gets the same key in every run.
+    The de-duplicated facts are checkpointed once to the shared checkpoint
+    folder; the fact table and every dimension read that copy instead of
+    repeating the de-duplication.
     """
     dims = record_dimensions()
     facts = distinct_rows_projected(raw, [
         q("id"), q("timestamp"), q("user_id"), q("amount"),
-        *[c.alias(f"{n}_member") for n, c in dims.items()]])
+        *[c.alias(f"{n}_member") for n, c in dims.items()]]).checkpoint(eager=True)
     fact = facts.select("id", "timestamp", "user_id", "amount",
                         *[member_key(n, F.col(f"{n}_member")).alias(f"{n}_key") for n in dims])
     tables = {

@@ -117,8 +117,7 @@ def dq_quarantine_split(spark: SparkSession, root: str) -> DataFrame:
     """Every raw row tagged with the rules it fails; clean and quarantine tables are written too."""
     raw = _raw(spark, root)
     base = scratch_path(spark, "quarantine_split")
-    rules.write_clean_quarantine(raw, rules.record_rules(), f"{base}/clean", f"{base}/quarantine")
-    return rules.tag_failures(raw, rules.record_rules())
+    return rules.write_clean_quarantine(raw, rules.record_rules(), f"{base}/clean", f"{base}/quarantine")
 
 
 def coerce_types(spark: SparkSession, root: str) -> DataFrame:
