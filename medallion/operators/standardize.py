@@ -56,6 +56,16 @@ def _hash_text(name: str, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
+def record_hash_text(df: DataFrame, columns: Sequence[str] | None = None, null_safe: bool = False) -> Column:
+    """The text that :func:`record_hash` digests."""
+    types = {f.name: f.dataType for f in df.schema.fields}
+    names = list(columns) if columns is not None else list(df.columns)
+    texts = [_hash_text(n, types[n]) for n in names]
+    if null_safe:
+        return F.to_json(F.array(*texts)) if texts else F.lit("[]")
+    return F.concat_ws("|", *texts)
+
+
 def record_hash(df: DataFrame, columns: Sequence[str] | None = None, null_safe: bool = False) -> Column:
     """Hex SHA-256 of the columns' text joined by '|', in schema order.
 
@@ -65,14 +75,7 @@ def record_hash(df: DataFrame, columns: Sequence[str] | None = None, null_safe:
     separators inside values can no longer make different rows collide; use it
     when the hash serves as a key.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    names = list(columns) if columns is not None else list(df.columns)
-    texts = [_hash_text(n, types[n]) for n in names]
-    if null_safe:
-        payload = F.to_json(F.array(*texts)) if texts else F.lit("[]")
-    else:
-        payload = F.concat_ws("|", *texts)
-    return F.sha2(payload, 256)
+    return F.sha2(record_hash_text(df, columns, null_safe), 256)
 
 
 def add_audit_columns(df: DataFrame, clock: RunClock, hash_columns: Sequence[str] | None = None) -> DataFrame:

@@ -106,9 +106,12 @@ def run_summary(bronze: DataFrame, options: SilverOptions = SilverOptions()) ->
     if options.partition:
         out = clean.derive_partition_columns(out, options.clock)
     silver_cols = [c for c in out.columns if not c.startswith("__raw_")]
-    sh1, sh2 = row_fingerprint(out, silver_cols)
-    sn, se = _flags(out, silver_cols)
-    rows = out.select(
+    # For scoring, the fingerprint stands in for its SHA-256: equal texts give equal digests and the
+    # digest is never NULL or '', so the prefixed text scores the same without hashing every row.
+    scored = out.withColumn("record_hash", F.concat(F.lit("#"), standardize.record_hash_text(std, silver_input)))
+    sh1, sh2 = row_fingerprint(scored, silver_cols)
+    sn, se = _flags(scored, silver_cols)
+    rows = scored.select(
         "__raw_h1", "__raw_h2", "__raw_n", "__raw_e", kept.alias("_kept"),
         F.when(kept, sh1).alias("_s1"), F.when(kept, sh2).alias("_s2"),
         F.when(kept, sn).alias("_sn"), F.when(kept, se).alias("_se"))
