@@ -200,22 +200,26 @@ def stream_window_totals(spark: SparkSession, landing: str, out_path: str, check
     return mark
 
 
-def flush_open_windows(rows: DataFrame, emitted: DataFrame, window: str = "1 hour") -> DataFrame:
-    """At end of input, every window not yet emitted is final: total it from the landed rows.
+def open_windows(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """Totals of the windows still held in the aggregation state, i.e. not yet passed by the watermark.
 
-    ``rows`` are the landed input rows; windows already appended by the
-    stream are excluded, so each window is reported once.
+    Read with Spark's state-store reader from the query's checkpoint; the
+    cost is proportional to the open state, not to the input.
     """
-    data = rows.where(q("timestamp").isNotNull()).select(
-        F.window(ntz_as_utc_instant(q("timestamp")), window).alias("w"),
-        F.coalesce(q("category"), F.lit("other")).alias("category"),
-        F.when(~F.isnan(q("amount")), q("amount")).alias("amount"))
-    totals = data.groupBy("w", "category").agg(F.count(F.lit(1)).cast("bigint").alias("rows"),
-                                                F.coalesce(F.sum("amount"), F.lit(0.0)).alias("total_amount"))
-    totals = totals.select(utc_instant_as_ntz(F.col("w.start")).alias("window_start"),
-                           utc_instant_as_ntz(F.col("w.end")).alias("window_end"),
-                           "category", "rows", "total_amount")
-    return totals.join(emitted.select("window_start", "category"), ["window_start", "category"], "left_anti")
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select(
+        utc_instant_as_ntz(F.col("key.window.start")).alias("window_start"),
+        utc_instant_as_ntz(F.col("key.window.end")).alias("window_end"),
+        F.col("key.category").alias("category"),
+        F.col("value.count").cast("bigint").alias("rows"),
+        F.coalesce(F.col("value.sum"), F.lit(0.0)).alias("total_amount"))
+
+
+def final_window_totals(spark: SparkSession, out_path: str, checkpoint: str) -> DataFrame:
+    """Every window once: those appended as final by the stream, plus, at end of input, the open ones."""
+    emitted = spark.read.parquet(out_path)
+    return emitted.unionByName(open_windows(spark, checkpoint).join(
+        emitted.select("window_start", "category"), ["window_start", "category"], "left_anti"))
 
 
 # --- per-file quality --------------------------------------------------------------------------
