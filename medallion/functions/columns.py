@@ -132,10 +132,6 @@ def with_fingerprint(df: DataFrame, columns: Sequence[str] | None = None,
     return df.withColumns({names[0]: h1, names[1]: h2})
 
 
-def count_true(cond: Column) -> Column:
-    return F.count_if(cond)
-
-
 def sum_ints(flags: Iterable[Column]) -> Column:
     """Sum of boolean flags as an int expression (0 for no flags)."""
     total: Column | None = None

@@ -72,10 +72,3 @@ def stratified_sample(df: DataFrame, stratum: Column, fractions: Mapping[str, fl
     else:
         rate = F.lit(float(fractions))
     return tagged.where(F.rand(seed) < rate)
-
-
-def stratum_counts(sample: DataFrame, population: DataFrame) -> DataFrame:
-    """Rows per stratum in the sample and in the population, for checking sample sizes."""
-    kept = sample.groupBy("stratum").agg(F.count(F.lit(1)).alias("kept"))
-    total = population.groupBy("stratum").agg(F.count(F.lit(1)).alias("rows"))
-    return total.join(kept, "stratum", "left").fillna(0, ["kept"])

@@ -33,9 +33,6 @@ _SINGLE_TYPES = {"number": "double", "string": "string", "boolean": "boolean"}
 # Widening order: a field keeps the widest type it has had.
 _WIDTH = {"boolean": 0, "double": 1, "string": 2}
 
-LOG_COLUMNS = ["batch_month", "field", "change", "from_type", "to_type"]
-
-
 def spark_type(json_types: str) -> str | None:
     """Column type for a field's comma-joined JSON type set; None for pure objects (containers)."""
     kinds = set(json_types.split(",")) - {"null"}

@@ -19,7 +19,6 @@ from pyspark.sql import types as T
 from medallion.config import RunClock
 from medallion.functions.columns import (micros_between, ntz_as_utc_instant, q, strict_iso_date,
                                          utc_instant_as_ntz)
-from medallion.operators.changes import CHANGE_VALUES
 from medallion.operators.quality import profile, with_scores
 from medallion.plans.silver import SilverOptions, clean_records
 from medallion.sources.readers import MICROS_NTZ_FORMAT
@@ -322,6 +321,3 @@ def gift_totals_stream(spark: SparkSession, landing: str, out_root: str, checkpo
 
 def gift_totals(spark: SparkSession, out_root: str) -> DataFrame:
     return latest_per_key(read_epochs(spark, out_root, GIFT_TOTALS_SCHEMA), ["program", "day", "currency"])
-
-
-CHANGE_COLUMNS = ["change_id", "id", "op", "change_ts", "seq", *CHANGE_VALUES]
