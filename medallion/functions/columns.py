@@ -133,12 +133,17 @@ def with_fingerprint(df: DataFrame, columns: Sequence[str] | None = None,
 
 
 def sum_ints(flags: Iterable[Column]) -> Column:
-    """Sum of boolean flags as an int expression (0 for no flags)."""
-    total: Column | None = None
-    for flag in flags:
-        term = flag.cast("int")
-        total = term if total is None else total + term
-    return total if total is not None else F.lit(0)
+    """Sum of boolean flags as an int expression (0 for no flags).
+
+    The additions form a balanced tree, so a table with hundreds of columns
+    gives an expression of logarithmic depth rather than one deep chain.
+    """
+    terms = [flag.cast("int") for flag in flags]
+    if not terms:
+        return F.lit(0)
+    while len(terms) > 1:
+        terms = [terms[i] + terms[i + 1] if i + 1 < len(terms) else terms[i] for i in range(0, len(terms), 2)]
+    return terms[0]
 
 
 def ntz_as_utc_instant(ts: Column) -> Column:

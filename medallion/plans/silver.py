@@ -276,3 +276,32 @@ SELECT raw.n::BIGINT AS records_processed, fin.n::BIGINT AS records_output,
        TIMESTAMPTZ '2024-08-01 00:00:00+00' AS transformation_timestamp
 FROM raw, rawd, fin, find
 """
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Command-line entry for ``spark-submit``: run the silver job once.
+
+    Example: ``spark-submit -m medallion.plans.silver --job-name nightly --bronze-path s3://lake/bronze/records
+    --silver-path s3://lake/silver/records --partition-columns year,month --quality-threshold 0.85``
+    """
+    import argparse
+
+    parser = argparse.ArgumentParser(prog="silver_job", description=silver_job.__doc__.splitlines()[0])
+    parser.add_argument("--job-name", required=True)
+    parser.add_argument("--bronze-path", required=True)
+    parser.add_argument("--silver-path", required=True)
+    parser.add_argument("--partition-columns", default="year,month")
+    parser.add_argument("--quality-threshold", type=float, default=0.85)
+    parser.add_argument("--json-lines", action="store_true", help="bronze files hold one record per line")
+    args = parser.parse_args(argv)
+    spark = SparkSession.builder.appName(args.job_name).getOrCreate()
+    columns = [c.strip() for c in args.partition_columns.split(",") if c.strip()]
+    summary = silver_job(spark, args.job_name, args.bronze_path, args.silver_path, columns, args.quality_threshold,
+                         multiline=not args.json_lines)
+    print("no records" if summary is None else f"published {summary['records_output']} rows, "
+                                                f"score {summary['final_score']:.3f}")
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())

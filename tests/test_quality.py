@@ -83,3 +83,15 @@ def test_profile_plan_scans_once(spark, sf001):
     plan = runs.dq_report(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("FileScan parquet") == 1
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_wide_table_profiles_in_one_scan(spark):
+    from pyspark.sql import functions as F
+    width = 500
+    df = spark.range(200).select(*[
+        F.when((F.col("id") + i) % 7 == 0, F.lit(None)).otherwise((F.col("id") % (i + 2)).cast("string")).alias(f"c{i}")
+        for i in range(width)])
+    r = quality.quality_report(df).first()
+    expected_nulls = sum(1 for i in range(width) for n in range(200) if (n + i) % 7 == 0)
+    assert r.column_count == width and r.null_cells == expected_nulls and r.total_records == 200
+    assert len(quality.column_profile(df).collect()) == width
