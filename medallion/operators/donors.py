@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medallion.functions.columns import epoch_micros_ntz, ntz_literal, q, trim_lower
@@ -100,17 +100,22 @@ def gifts_rollup(gifts: DataFrame) -> DataFrame:
 
 
 def retention_cohorts(gifts: DataFrame) -> DataFrame:
-    """Per (first-gift month, later month): cohort size, donors active and the retention share."""
+    """Per (first-gift month, later month): cohort size, donors active and the retention share.
+
+    One scan: gifts shrink to distinct (donor, month) pairs, so a donor's
+    window holds at most one row per month however many gifts it made. Every
+    donor is active in its own cohort month, so the cohort size is the
+    month-zero count, taken with a window over the small per-cohort result.
+    """
     active = (gifts.where(q("donor_record_id").isNotNull() & (q("amount") > 0))
               .select(q("donor_record_id").alias("donor"),
                       F.trunc(F.to_date(q("gift_ts")), "month").alias("activity_month"))
               .distinct())
-    cohorts = active.groupBy("donor").agg(F.min("activity_month").alias("cohort_month"))
-    sizes = cohorts.groupBy("cohort_month").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_size"))
-    counts = (active.join(cohorts, "donor")
-              .groupBy("cohort_month", "activity_month")
+    with_cohort = active.withColumn("cohort_month", F.min("activity_month").over(Window.partitionBy("donor")))
+    counts = (with_cohort.groupBy("cohort_month", "activity_month")
               .agg(F.count(F.lit(1)).cast("bigint").alias("active_donors")))
-    out = counts.join(sizes, "cohort_month")
+    size = F.max(F.when(F.col("activity_month") == F.col("cohort_month"), F.col("active_donors")))
+    out = counts.withColumn("cohort_size", size.over(Window.partitionBy("cohort_month")).cast("bigint"))
     return out.select(
         "cohort_month", "activity_month",
         F.months_between("activity_month", "cohort_month").cast("int").alias("months_since"),
