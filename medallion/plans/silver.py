@@ -281,8 +281,11 @@ FROM raw, rawd, fin, find
 def main(argv: Sequence[str] | None = None) -> int:
     """Command-line entry for ``spark-submit``: run the silver job once.
 
-    Example: ``spark-submit -m medallion.plans.silver --job-name nightly --bronze-path s3://lake/bronze/records
-    --silver-path s3://lake/silver/records --partition-columns year,month --quality-threshold 0.85``
+    Example (with the package shipped as ``--py-files medallion.zip``)::
+
+        spark-submit --py-files medallion.zip medallion/plans/silver.py --job-name nightly \
+            --bronze-path s3://lake/bronze/records --silver-path s3://lake/silver/records \
+            --partition-columns year,month --quality-threshold 0.85
     """
     import argparse
 
@@ -293,11 +296,13 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser.add_argument("--partition-columns", default="year,month")
     parser.add_argument("--quality-threshold", type=float, default=0.85)
     parser.add_argument("--json-lines", action="store_true", help="bronze files hold one record per line")
+    parser.add_argument("--schema", help="bronze schema as a DDL string; inferred from the files when absent")
     args = parser.parse_args(argv)
     spark = SparkSession.builder.appName(args.job_name).getOrCreate()
     columns = [c.strip() for c in args.partition_columns.split(",") if c.strip()]
+    schema = T.StructType.fromDDL(args.schema) if args.schema else None
     summary = silver_job(spark, args.job_name, args.bronze_path, args.silver_path, columns, args.quality_threshold,
-                         multiline=not args.json_lines)
+                         schema=schema, multiline=not args.json_lines)
     print("no records" if summary is None else f"published {summary['records_output']} rows, "
                                                 f"score {summary['final_score']:.3f}")
     return 0
