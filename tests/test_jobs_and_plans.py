@@ -44,3 +44,13 @@ def test_filters_reach_the_scan(spark, sf0001):
     assert "PushedFilters: [IsNotNull(timestamp), IsNotNull(user_id), LessThan(timestamp," in plan
     plan = runs.late_arrival_report(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<timestamp:timestamp_ntz,ingested_at:timestamp_ntz>" in plan
+
+
+def test_partition_refresh_keeps_every_row_once(spark, sf001):
+    from pyspark.sql import functions as F
+    from tests.compare import assert_same_rows
+    out = runs.silver_partition_refresh(spark, sf001)
+    raw = spark.read.parquet(f"{sf001}/raw_records.parquet").where(F.col("timestamp") < "2024-05-01")
+    cols = ["id", "timestamp", "user_id", "source_file", "ingested_at"]
+    assert_same_rows(out.select(*cols).collect(), raw.select(*cols).collect(), "refresh")
+    assert out.where(F.col("event_date") != F.to_date("timestamp")).count() == 0
