@@ -79,6 +79,26 @@ def dq_profile_all_tables(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _table_profile_sql(name: str) -> str:
+    return f"""
+SELECT '{name}' AS table_name, n::BIGINT AS total_records, c::INTEGER AS column_count,
+       CASE WHEN n = 0 THEN 0.0 ELSE 1 - nulls / (n * c) END AS completeness,
+       CASE WHEN n = 0 THEN 1.0 ELSE d / n END AS uniqueness,
+       CASE WHEN n = 0 THEN 1.0 ELSE 1 - (nulls + empties) / (n * c) END AS validity,
+       0.3 * completeness + 0.3 * uniqueness + 0.4 * validity AS overall_score,
+       overall_score >= 0.9 AS meets_threshold, overall_score >= 0.85 AS gate_passed
+FROM (SELECT count(*) AS n FROM {name}),
+     (SELECT count(*) AS c FROM information_schema.columns WHERE table_name = '{name}'),
+     (SELECT list_sum([*COLUMNS(*)]) AS nulls FROM (SELECT count(*) - count(COLUMNS(*)) FROM {name})),
+     (SELECT list_sum([*COLUMNS(*)]) AS empties
+      FROM (SELECT count_if(CAST(COLUMNS(*) AS VARCHAR) = '') FROM {name})),
+     (SELECT count(*) AS d FROM (SELECT DISTINCT * FROM {name}))"""
+
+
+# Every raw feed scored as one report each; '' only ever renders from text columns.
+ALL_TABLES_PROFILE_SQL = "\nUNION ALL\n".join(_table_profile_sql(name) for name in RAW_FEEDS)
+
+
 # --- bronze to silver --------------------------------------------------------------------------
 
 def _silver_options() -> silver.SilverOptions:

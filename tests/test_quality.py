@@ -34,6 +34,7 @@ EDGE_ROWS = [
     ("dq_report", quality.QUALITY_REPORT_SQL),
     ("dq_column_profile", quality.COLUMN_PROFILE_SQL),
     ("dq_trend_by_arrival_day", quality.TREND_BY_ARRIVAL_DAY_SQL),
+    ("dq_profile_all_tables", runs.ALL_TABLES_PROFILE_SQL),
 ])
 def test_matches_reference_sql(spark, duck, sf001, name, sql):
     actual = getattr(runs, name)(spark, sf001).collect()
