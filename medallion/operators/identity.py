@@ -115,7 +115,7 @@ def fuzzy_keys(records: DataFrame) -> DataFrame:
 
 
 def fuzzy_matches(records: DataFrame) -> DataFrame:
-    """Per record: its fuzzy match group (smallest record id), group size and exact-identity component.
+    """Per record: its fuzzy match group (smallest record id) and the group's size.
 
     Groups are connected components over the fuzzy keys together with the
     exact contact keys, so every exact identity link is kept and fuzzy
@@ -124,7 +124,5 @@ def fuzzy_matches(records: DataFrame) -> DataFrame:
     links = fuzzy_keys(records).unionByName(contact_keys(records)).distinct()
     groups = connected_components(records.select("record_id"), links)
     sizes = groups.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
-    exact = identity_groups(records).select("record_id", F.col("component_id").alias("exact_component_id"))
-    return (groups.join(sizes, "component_id").join(exact, "record_id")
-            .select("record_id", F.col("component_id").alias("match_group_id"), "group_size",
-                    "exact_component_id"))
+    return (groups.join(sizes, "component_id")
+            .select("record_id", F.col("component_id").alias("match_group_id"), "group_size"))

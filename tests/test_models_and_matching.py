@@ -70,3 +70,13 @@ def test_schema_evolution_keeps_every_row(spark, sf0001):
     raw = spark.read.parquet(f"{sf0001}/raw_records.parquet")
     assert out.count() == raw.count()
     assert dict(out.dtypes)["attrs_score"] == "string"
+
+
+def test_fuzzy_groups_contain_exact_identities(spark, sf001):
+    records = spark.read.parquet(f"{sf001}/donor_records.parquet")
+    fuzzy = {r.record_id: r.match_group_id for r in identity.fuzzy_matches(records).collect()}
+    exact = identity.identity_groups(records).collect()
+    by_component = {}
+    for r in exact:
+        by_component.setdefault(r.component_id, set()).add(fuzzy[r.record_id])
+    assert all(len(groups) == 1 for groups in by_component.values())
