@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from medallion.functions.columns import ntz_literal, q
 
 
-def _logistic_pipeline(numeric: list[str], categorical: list[str], label: str) -> Pipeline:
+def _logistic_model(numeric: list[str], categorical: list[str], label: str) -> Pipeline:
     stages = []
     encoded = []
     for c in categorical:
@@ -70,7 +70,7 @@ def fraud_scores(claims: DataFrame, holdout_mod: int = 3) -> tuple[DataFrame, Da
     feats = claim_features(claims).withColumn("label", F.col("fraud_flag").cast("double"))
     labelled = feats.where(F.col("fraud_flag").isNotNull())
     train = labelled.where(F.pmod(q("claim_id"), F.lit(10)) >= holdout_mod)
-    model = _logistic_pipeline(CLAIM_NUMERIC, ["peril"], "label").fit(train)
+    model = _logistic_model(CLAIM_NUMERIC, ["peril"], "label").fit(train)
     scored = model.transform(feats).select("claim_id", "fraud_flag",
                                            _positive_probability().alias("fraud_score"))
     held = scored.where(F.col("fraud_flag").isNotNull() & (F.pmod(q("claim_id"), F.lit(10)) < holdout_mod))
@@ -120,7 +120,7 @@ def give_again_scores(gifts: DataFrame, as_of: datetime, until: datetime,
         "label", F.coalesce(F.col("gave"), F.lit(False)))
     feats = feats.withColumn("label_value", F.col("label").cast("double"))
     train = feats.where(F.pmod(q("donor_record_id"), F.lit(10)) >= holdout_mod)
-    model = _logistic_pipeline(DONOR_NUMERIC, [], "label_value").fit(train)
+    model = _logistic_model(DONOR_NUMERIC, [], "label_value").fit(train)
     scored = model.transform(feats).select("donor_record_id", _positive_probability()
                                            .alias("give_score"), "label")
     held = scored.where(F.pmod(q("donor_record_id"), F.lit(10)) < holdout_mod)
