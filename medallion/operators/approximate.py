@@ -58,17 +58,26 @@ def heavy_hitters(df: DataFrame, key: str, share: float = 0.01) -> DataFrame:
     return ranked.select(key, "approx_rows", "rank")
 
 
+def seeded_uniform(seed: int, identity: list[Column]) -> Column:
+    """A value in [0, 1) drawn from a hash of the seed and a row's identity."""
+    scale = 1 << 53
+    return F.pmod(F.xxhash64(F.lit(seed), *identity), F.lit(scale)) / F.lit(float(scale))
+
+
 def stratified_sample(df: DataFrame, stratum: Column, fractions: Mapping[str, float] | float,
-                      seed: int) -> DataFrame:
+                      seed: int, identity: list[Column] | None = None) -> DataFrame:
     """Keep each row independently with its stratum's probability (Bernoulli sampling).
 
-    The draw is seeded per partition, so the same input files read with the
-    same split settings give the same sample.
+    With ``identity`` (columns that tell every row occurrence apart, such as
+    the file path and row index of a scan) the draw is a seeded hash of it,
+    so the same input and seed give the same sample however Spark splits the
+    files. Without it the draw is ``rand(seed)``, stable for the same splits.
     """
+    draw = seeded_uniform(seed, identity) if identity else F.rand(seed)
     tagged = df.withColumn("stratum", stratum)
     if isinstance(fractions, Mapping):
         rate = F.coalesce(F.create_map(*[x for k, v in fractions.items() for x in (F.lit(k), F.lit(v))])
                           [F.col("stratum")], F.lit(0.0))
     else:
         rate = F.lit(float(fractions))
-    return tagged.where(F.rand(seed) < rate)
+    return tagged.withColumn("_draw", draw).where(F.col("_draw") < rate).drop("_draw")

@@ -407,8 +407,14 @@ def approx_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stratified_sample_records(spark: SparkSession, root: str) -> DataFrame:
-    """A reproducible one-percent sample of raw records within each category."""
-    return approximate.stratified_sample(_raw(spark, root), F.coalesce(q("category"), F.lit("other")), 0.01, 7)
+    """A reproducible one-percent sample of raw records within each category.
+
+    Each row occurrence is identified by its file and row position in the scan, so the sample does not depend
+    on how Spark splits the input.
+    """
+    raw = _raw(spark, root)
+    identity = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    return approximate.stratified_sample(raw, F.coalesce(q("category"), F.lit("other")), 0.01, 7, identity)
 
 
 # --- silver publishing -------------------------------------------------------------------------

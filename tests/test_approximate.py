@@ -7,6 +7,7 @@ import math
 from pyspark.sql import functions as F
 
 from medallion import runs
+from tests.compare import normalized
 
 
 def test_distinct_users_daily_within_bounds(spark, sf001):
@@ -53,8 +54,13 @@ def test_heavy_hitters_reported_exactly(spark, sf001):
 
 def test_stratified_sample_is_reproducible_and_sized(spark, sf001):
     first = runs.stratified_sample_records(spark, sf001)
-    second = runs.stratified_sample_records(spark, sf001)
-    assert sorted(first.collect()) == sorted(second.collect())
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "65536")
+    try:
+        second = runs.stratified_sample_records(spark, sf001).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert normalized(first.collect()) == normalized(second)
     raw = spark.read.parquet(f"{sf001}/raw_records.parquet")
     sizes = raw.groupBy(F.coalesce("category", F.lit("other")).alias("stratum")).count().collect()
     kept = {r.stratum: r["count"] for r in first.groupBy("stratum").count().collect()}
