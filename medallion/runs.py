@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from medallion.config import RunClock, Thresholds, utc
 from medallion.functions.columns import ntz_literal, q
-from medallion.operators import (approximate, changes, clean, drift, gold, governance, identity, insurance, models,
-                                 quality, rules, anomaly)
+from medallion.operators import (anomaly, approximate, changes, clean, drift, gold, governance, identity, insurance,
+                                 models, quality, rules)
 from medallion.operators import donors as donors_ops
 from medallion.plans import evolution, silver
 from medallion.session import read_table, scratch_path
