@@ -103,8 +103,8 @@ def _manifest(spark: SparkSession, state_root: str, before: int | None = None) -
     done = [e for e in list_epochs(spark, f"{state_root}/_manifest") if before is None or e < before]
     if not done:
         return None, {}
-    row = spark.read.json(epoch_folder(f"{state_root}/_manifest", done[-1])).first()
-    return done[-1], json.loads(row["buckets"])
+    row = spark.read.text(epoch_folder(f"{state_root}/_manifest", done[-1])).first()
+    return done[-1], json.loads(row["value"])
 
 
 def _bucket_state(spark: SparkSession, state_root: str, manifest: dict, wanted: list[int] | None,
@@ -112,9 +112,11 @@ def _bucket_state(spark: SparkSession, state_root: str, manifest: dict, wanted:
     """State rows of the wanted buckets: stored versions where written, the initial target otherwise."""
     keys = [int(b) for b in manifest] if wanted is None else [b for b in wanted if str(b) in manifest]
     stored = None
-    for b in keys:
-        part = spark.read.parquet(f"{state_root}/v={manifest[str(b)]}/bucket={b}")
-        stored = part if stored is None else stored.unionByName(part)
+    if keys:
+        # One scan over every needed bucket version; the folder names become columns and are dropped.
+        paths = [f"{state_root}/v={manifest[str(b)]}/bucket={b}" for b in keys]
+        stored = (spark.read.option("basePath", state_root).parquet(*paths)
+                  .drop("v", "bucket"))
     fresh = [b for b in (range(buckets) if wanted is None else wanted) if str(b) not in manifest]
     initial = initial_state(target).where(state_bucket(F.col("id"), buckets).isin(fresh)) if fresh else None
     parts = [p for p in (stored, initial) if p is not None]
@@ -144,11 +146,11 @@ def upsert_stream(spark: SparkSession, changes_landing: str, target: DataFrame,
         if touched:
             state = _bucket_state(spark, state_root, manifest, touched, target, buckets)
             merged = merge_into_state(state, batch).withColumn("bucket", state_bucket(F.col("id"), buckets))
-            (merged.write.mode("overwrite").partitionBy("bucket")
+            (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{state_root}/v={epoch_id}"))
             manifest = {**manifest, **{str(b): epoch_id for b in touched}}
-        record = spark.createDataFrame([(json.dumps(manifest),)], "buckets string")
-        record.coalesce(1).write.mode("overwrite").json(epoch_folder(f"{state_root}/_manifest", epoch_id))
+        record = spark.createDataFrame([(json.dumps(manifest),)], "value string")
+        record.coalesce(1).write.mode("overwrite").text(epoch_folder(f"{state_root}/_manifest", epoch_id))
 
     stream = read_landing(spark, changes_landing, schema, max_files_per_trigger=max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
