@@ -93,3 +93,18 @@ def test_dedup_by_key_keeps_latest_delivery(spark):
         "ingested_at", F.col("ingested_at").cast("timestamp_ntz")).drop("ts")
     got = {r.v for r in clean.dedup_by_key(df).collect()}
     assert got == {"b", "d"}
+
+
+def test_required_columns_drop_rows(spark, sf001):
+    raw = spark.read.parquet(f"{sf001}/raw_records.parquet")
+    options = silver.SilverOptions(clock=RunClock(utc(2024, 8, 1)), required=("user_id",))
+    kept = silver.clean_records(raw, options).count()
+    assert kept == raw.where(F.col("user_id").isNotNull()).count() < raw.count()
+    assert silver.run_summary(raw, options).first().records_output == kept
+
+
+def test_scoring_a_column_subset(spark):
+    from medallion.operators import quality
+    df = spark.createDataFrame([(1, None, "a"), (1, None, "a"), (2, "x", "")], "id long, note string, tag string")
+    both = quality.quality_report(df, columns=["id", "tag"]).first()
+    assert (both.column_count, both.null_cells, both.empty_string_cells, both.distinct_records) == (2, 0, 1, 2)
