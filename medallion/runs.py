@@ -491,3 +491,13 @@ def schema_evolution_log(spark: SparkSession, root: str) -> DataFrame:
     rows = silver.clean_records(raw, silver.SilverOptions(clock=RunClock(SILVER_RUN_TS), partition=False))
     batch = F.trunc(F.to_date(F.coalesce(q("timestamp"), q("ingested_at"))), "month")
     return evolution.publish_evolving(rows, scratch_path(spark, "silver_evolving"), batch)
+
+
+def dq_column_profile_all_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Per-column NULL and valid counts of every raw feed, one aggregation per feed, in one job."""
+    frames = [quality.column_profile(read_table(spark, root, name)).select(F.lit(name).alias("table_name"), "*")
+              for name in RAW_FEEDS]
+    out = frames[0]
+    for frame in frames[1:]:
+        out = out.unionByName(frame)
+    return out

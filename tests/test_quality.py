@@ -96,3 +96,10 @@ def test_wide_table_profiles_in_one_scan(spark):
     expected_nulls = sum(1 for i in range(width) for n in range(200) if (n + i) % 7 == 0)
     assert r.column_count == width and r.null_cells == expected_nulls and r.total_records == 200
     assert len(quality.column_profile(df).collect()) == width
+
+
+def test_column_profiles_of_every_feed(spark, sf001):
+    allp = runs.dq_column_profile_all_tables(spark, sf001)
+    raw_rows = allp.where("table_name = 'raw_records'").drop("table_name").collect()
+    assert sorted(raw_rows) == sorted(runs.dq_column_profile(spark, sf001).collect())
+    assert allp.select("table_name").distinct().count() == len(runs.RAW_FEEDS)
