@@ -54,3 +54,19 @@ def test_partition_refresh_keeps_every_row_once(spark, sf001):
     cols = ["id", "timestamp", "user_id", "source_file", "ingested_at"]
     assert_same_rows(out.select(*cols).collect(), raw.select(*cols).collect(), "refresh")
     assert out.where(F.col("event_date") != F.to_date("timestamp")).count() == 0
+
+
+def test_silver_reads_prune_partitions(spark, sf0001, tmp_path):
+    from pyspark.sql import functions as F
+    from medallion.config import RunClock, utc
+    from medallion.sources import writers
+    out = str(tmp_path / "silver")
+    raw = spark.read.parquet(f"{sf0001}/raw_records.parquet")
+    rows = silver.clean_records(raw, silver.SilverOptions(clock=RunClock(utc(2024, 8, 1)), partition=False))
+    writers.write_partitioned_parquet(rows.withColumn("event_date", F.to_date("timestamp")), out, ["event_date"])
+    march = spark.read.parquet(out).where(F.col("event_date").between("2024-03-01", "2024-03-31")
+                                          & (F.col("amount") > 100))
+    plan = march._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(event_date" in plan and "GreaterThan(amount,100.0)" in plan
+    assert march.count() == rows.where(F.to_date("timestamp").between("2024-03-01", "2024-03-31")
+                                       & (F.col("amount") > 100)).count()
