@@ -27,6 +27,8 @@ from pyspark.sql import functions as F
 
 from medallion.functions.columns import q
 from medallion.operators.drift import field_types
+from medallion.session import scratch_path
+from medallion.sources.writers import remove_own_folder
 
 # Spark type of an attribute from the set of JSON types its values take.
 _SINGLE_TYPES = {"number": "double", "string": "string", "boolean": "boolean"}
@@ -78,18 +80,24 @@ def attribute_columns(attrs: Column, schema: dict[str, str]) -> list[Column]:
 def publish_evolving(rows: DataFrame, path: str, batch: Column, attrs_col: str = "attrs") -> DataFrame:
     """Publish ``rows`` batch by batch into ``path`` (partitioned by ``batch_month``) with evolving attributes.
 
-    Returns the evolution log (also written to ``<path>/_evolution``).
+    The input is staged once, partitioned by batch, under the shared folder,
+    so publishing month after month reads only that month's folder instead
+    of scanning the whole input again. Returns the evolution log (also
+    written to ``<path>/_evolution``).
     """
     spark = rows.sparkSession
-    keyed = rows.withColumn("batch_month", batch)
+    staged_path = scratch_path(spark, "evolution_staging")
+    rows.withColumn("batch_month", batch).write.mode("overwrite").partitionBy("batch_month").parquet(staged_path)
+    keyed = spark.read.parquet(staged_path)
     per_field, _ = field_types(keyed.select("batch_month", q(attrs_col).alias("_j")), "batch_month", "_j")
     # The per-batch field summary is small (batches × distinct field paths); it drives the loop.
     summary: dict = {}
-    for r in per_field.collect():
+    per_field_rows = per_field.collect()
+    for r in per_field_rows:
         typ = spark_type(r["types"])
         if typ is not None:
             summary.setdefault(r["batch"], {})[r["field"]] = typ
-    months = sorted(m for m in (r[0] for r in keyed.select("batch_month").distinct().collect()) if m is not None)
+    months = sorted({r["batch"] for r in per_field_rows} | set(_staged_batches(spark, staged_path)))
     schema: dict[str, str] = {}
     log = []
     for month in months:
@@ -105,9 +113,24 @@ def publish_evolving(rows: DataFrame, path: str, batch: Column, attrs_col: str =
     state = {"schema": schema, "batches": [m.isoformat() for m in months]}
     spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.mode("overwrite").text(
         f"{path}/_schema")
+    remove_own_folder(spark, staged_path)
     return log_df
 
 
+def _staged_batches(spark: SparkSession, staged_path: str) -> list:
+    """Batch values of the staged partition folders (a listing, no data read)."""
+    from datetime import date
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(staged_path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if name.startswith("batch_month=") and "HIVE_DEFAULT" not in name:
+            out.append(date.fromisoformat(name.split("=", 1)[1]))
+    return out
+
+
 def read_evolved(spark: SparkSession, path: str, base_columns: Sequence[str]) -> DataFrame:
     """The published table with every partition cast to the latest attribute schema."""
     state = json.loads(spark.read.text(f"{path}/_schema").first()[0])
