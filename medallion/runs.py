@@ -299,8 +299,15 @@ def subject_erasure(spark: SparkSession, root: str) -> DataFrame:
 
 
 def row_lineage(spark: SparkSession, root: str) -> DataFrame:
-    """Rows read, duplicated, quarantined and clean per bronze source file."""
-    return governance.file_lineage(_raw(spark, root), rules.record_rules())
+    """Rows read, duplicated, quarantined and clean per bronze source file.
+
+    The clean rows are written as well, each with its source file and the run id, so every kept row can be
+    traced to the drop it came in and the run that took it.
+    """
+    raw = _raw(spark, root)
+    run_id = f"run-{SILVER_RUN_TS:%Y%m%dT%H%M%SZ}"
+    governance.write_clean_with_lineage(raw, rules.record_rules(), run_id, scratch_path(spark, "silver_lineage"))
+    return governance.file_lineage(raw, rules.record_rules())
 
 
 def late_arrival_report(spark: SparkSession, root: str) -> DataFrame:

@@ -70,3 +70,23 @@ def test_silver_reads_prune_partitions(spark, sf0001, tmp_path):
     assert "PartitionFilters: [isnotnull(event_date" in plan and "GreaterThan(amount,100.0)" in plan
     assert march.count() == rows.where(F.to_date("timestamp").between("2024-03-01", "2024-03-31")
                                        & (F.col("amount") > 100)).count()
+
+
+def test_catalog_publish_replaces_on_republish(spark, sf0001, tmp_path):
+    from medallion.sources import writers
+    rows = spark.read.parquet(f"{sf0001}/raw_records.parquet").selectExpr("id", "user_id", "2024 AS year")
+    for _ in range(2):
+        writers.publish_table(rows, "lake_test.records", ["year"], location=str(tmp_path / "records"))
+    assert spark.sql("SELECT count(*) AS n FROM lake_test.records").first().n == rows.count()
+    assert "year" in [c.name for c in spark.catalog.listColumns("lake_test.records") if c.isPartition]
+
+
+def test_clean_rows_carry_lineage(spark, sf0001, tmp_path):
+    from medallion.operators import governance, rules
+    raw = spark.read.parquet(f"{sf0001}/raw_records.parquet")
+    path = str(tmp_path / "clean")
+    governance.write_clean_with_lineage(raw, rules.record_rules(), "run-x", path)
+    written = spark.read.parquet(path)
+    lineage = runs.row_lineage(spark, sf0001).agg({"clean_rows": "sum"}).first()[0]
+    assert written.count() == lineage
+    assert written.where("run_id <> 'run-x' OR source_file IS NULL").count() == 0
