@@ -350,6 +350,11 @@ def loss_ratio_by_product_region(spark: SparkSession, root: str) -> DataFrame:
     return insurance.loss_ratio(_policies(spark, root), _claims(spark, root))
 
 
+def policy_status_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Policies of both carriers by source, product and region: counts per status and active share."""
+    return insurance.status_summary(_policies(spark, root))
+
+
 def claim_reporting_lag(spark: SparkSession, root: str) -> DataFrame:
     """Reporting lag of current claims by peril."""
     return insurance.reporting_lag(_claims(spark, root))
