@@ -355,6 +355,11 @@ def policy_status_summary(spark: SparkSession, root: str) -> DataFrame:
     return insurance.status_summary(_policies(spark, root))
 
 
+def claims_monthly_by_peril(spark: SparkSession, root: str) -> DataFrame:
+    """Current claims by report month and peril: counts, claimed and paid totals and approval share."""
+    return insurance.monthly_by_peril(_claims(spark, root))
+
+
 def claim_reporting_lag(spark: SparkSession, root: str) -> DataFrame:
     """Reporting lag of current claims by peril."""
     return insurance.reporting_lag(_claims(spark, root))

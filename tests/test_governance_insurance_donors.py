@@ -22,6 +22,7 @@ from tests.compare import assert_same_rows
     ("loss_ratio_by_product_region", insurance.LOSS_RATIO_SQL),
     ("claim_reporting_lag", insurance.REPORTING_LAG_SQL),
     ("policy_status_summary", insurance.STATUS_SUMMARY_SQL),
+    ("claims_monthly_by_peril", insurance.MONTHLY_BY_PERIL_SQL),
     ("claim_status_durations", insurance.STATUS_DURATIONS_SQL),
     ("donor_profiles_unify", donors.PROFILES_SQL),
     ("marketing_audience", donors.AUDIENCE_SQL),
