@@ -62,6 +62,7 @@ class RunClock:
 
 
 def utc(year: int, month: int, day: int, hour: int = 0, minute: int = 0, second: int = 0) -> datetime:
+    """A UTC instant from calendar fields."""
     return datetime(year, month, day, hour, minute, second, tzinfo=timezone.utc)
 
 

@@ -26,6 +26,7 @@ def q(name: str) -> Column:
 
 
 def is_string(dtype: T.DataType) -> bool:
+    """Whether a Spark type holds text."""
     return isinstance(dtype, (T.StringType, T.VarcharType, T.CharType))
 
 
@@ -78,6 +79,7 @@ def ntz_from_epoch_micros(micros: Column) -> Column:
 
 
 def hours_between(start: Column, end: Column) -> Column:
+    """Fractional hours from ``start`` to ``end`` for zone-less timestamps."""
     return micros_between(start, end) / F.lit(3_600_000_000.0)
 
 
@@ -88,6 +90,7 @@ def money(amount: Column, scale: int = 2, precision: int = 38) -> Column:
 
 
 def trim_lower(text: Column) -> Column:
+    """Text trimmed of surrounding spaces and lower-cased."""
     return F.lower(F.trim(text))
 
 
@@ -128,6 +131,7 @@ def row_fingerprint(df: DataFrame, columns: Sequence[str] | None = None) -> tupl
 
 def with_fingerprint(df: DataFrame, columns: Sequence[str] | None = None,
                      names: tuple[str, str] = ("_fp1", "_fp2")) -> DataFrame:
+    """Add the two 64-bit halves of the row fingerprint as columns."""
     h1, h2 = row_fingerprint(df, columns)
     return df.withColumns({names[0]: h1, names[1]: h2})
 

@@ -51,6 +51,7 @@ def amount_bucket(amount: Column) -> Column:
 
 
 def bucket_amount(df: DataFrame, column: str = "amount", output: str = "amount_category") -> DataFrame:
+    """Add the amount bucket column when the amount column exists."""
     if column not in df.columns:
         return df
     ensure_new_columns(df, [output])
@@ -65,6 +66,7 @@ def parse_date(df: DataFrame, column: str = "date") -> DataFrame:
 
 
 def drop_invalid_rows(df: DataFrame, required: Sequence[str] = ("processed_timestamp",)) -> DataFrame:
+    """Drop rows where any required column (that exists) is NULL."""
     present = [c for c in required if c in df.columns]
     return df.dropna(subset=present) if present else df
 

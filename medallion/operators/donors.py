@@ -30,6 +30,7 @@ def email_key(email: Column) -> Column:
 
 
 def source_rank(system: Column, ranks: Mapping[str, int] = SOURCE_RANKS) -> Column:
+    """Trust rank of a source system; unknown systems rank last."""
     out = None
     for name, rank in ranks.items():
         out = F.when(system == name, rank) if out is None else out.when(system == name, rank)

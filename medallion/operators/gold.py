@@ -101,6 +101,7 @@ def star_schema(raw: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
 
 
 def dimension_members(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All dimension tables stacked into one (dimension, member, key, fact rows) frame."""
     frames = list(tables.values())
     out = frames[0]
     for frame in frames[1:]:
@@ -158,6 +159,7 @@ def top_per_group(totals: DataFrame, group: str, value: str, tiebreak: str, k: i
 
 
 def top_users_by_amount(raw: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` accounts with the largest exact amount total per region, from distinct raw rows."""
     rows = raw.where(q("user_id").isNotNull() & q("region").isNotNull())
     rows = distinct_rows_projected(rows, [q("region"), q("user_id"), money(q("amount")).alias("m")])
     totals = rows.groupBy("region", "user_id").agg(

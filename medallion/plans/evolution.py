@@ -46,6 +46,7 @@ def spark_type(json_types: str) -> str | None:
 
 
 def column_name(field: str) -> str:
+    """Column name of an attribute path: 'geo.lat' becomes 'attrs_geo_lat'."""
     return "attrs_" + "".join(ch if ch.isalnum() else "_" for ch in field)
 
 
@@ -73,6 +74,7 @@ def evolve(schema: dict[str, str], batch: dict[str, str]) -> tuple[dict[str, str
 
 
 def attribute_columns(attrs: Column, schema: dict[str, str]) -> list[Column]:
+    """Typed attribute columns for a schema, read from the JSON text through VARIANT paths."""
     parsed = F.try_parse_json(attrs)
     return [F.try_variant_get(parsed, _json_path(f), t).alias(column_name(f)) for f, t in sorted(schema.items())]
 

@@ -18,6 +18,7 @@ MICROS_NTZ_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def with_corrupt_column(schema: T.StructType, name: str) -> T.StructType:
+    """The schema plus a text column for unreadable input, unless already present."""
     if name in schema.fieldNames():
         return schema
     return T.StructType(schema.fields + [T.StructField(name, T.StringType(), True)])

@@ -24,6 +24,7 @@ def run_until_drained(writer: DataStreamWriter, path: str | None = None) -> Stre
 
 
 def epoch_folder(root: str, epoch_id: int) -> str:
+    """The output folder of one micro-batch."""
     return f"{root.rstrip('/')}/epoch={epoch_id}"
 
 

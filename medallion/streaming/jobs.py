@@ -95,6 +95,7 @@ def merge_into_state(state: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def state_bucket(id_col: Column, buckets: int) -> Column:
+    """Hash bucket of a key in the bucketed merge state."""
     return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
 
 
@@ -252,6 +253,7 @@ FILE_QUALITY_SCHEMA = T.StructType([
 # --- late-data routing -------------------------------------------------------------------------
 
 def late_flag(ts: str = "timestamp", arrived: str = "ingested_at", max_lag_days: int = 7):
+    """True when a row has no event time or arrived more than ``max_lag_days`` after it."""
     lag = micros_between(q(ts), q(arrived))
     return q(ts).isNull() | (lag > F.lit(max_lag_days * 86_400_000_000))
 
@@ -322,4 +324,5 @@ def gift_totals_stream(spark: SparkSession, landing: str, out_root: str, checkpo
 
 
 def gift_totals(spark: SparkSession, out_root: str) -> DataFrame:
+    """The running totals: each key's value from the latest micro-batch that changed it."""
     return latest_per_key(read_epochs(spark, out_root, GIFT_TOTALS_SCHEMA), ["program", "day", "currency"])
