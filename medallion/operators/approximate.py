@@ -81,3 +81,14 @@ def stratified_sample(df: DataFrame, stratum: Column, fractions: Mapping[str, fl
     else:
         rate = F.lit(float(fractions))
     return tagged.withColumn("_draw", draw).where(F.col("_draw") < rate).drop("_draw")
+
+
+# --- reference SQL (DuckDB) over the raw record feed ---------------------------------------------
+
+# Accounts holding at least one percent of the rows with an account, with their exact counts and rank.
+HEAVY_HITTERS_SQL = """
+WITH u AS (SELECT user_id, count(*) AS n FROM raw_records WHERE user_id IS NOT NULL GROUP BY user_id),
+     t AS (SELECT sum(n) AS total FROM u)
+SELECT user_id, n::BIGINT AS approx_rows, row_number() OVER (ORDER BY n DESC, user_id)::INTEGER AS rank
+FROM u, t WHERE n >= 0.01 * total
+"""

@@ -67,3 +67,10 @@ def test_stratified_sample_is_reproducible_and_sized(spark, sf001):
     for s in sizes:
         k = kept.get(s.stratum, 0)
         assert abs(k - 0.01 * s["count"]) <= 4 * math.sqrt(0.0099 * s["count"]) + 1
+
+
+def test_heavy_hitters_match_reference_sql(spark, duck, sf001):
+    from medallion.operators import approximate
+    from tests.compare import assert_same_rows
+    assert_same_rows(runs.approx_heavy_hitters(spark, sf001).collect(),
+                     duck.sql(approximate.HEAVY_HITTERS_SQL).fetchall(), "heavy hitters")

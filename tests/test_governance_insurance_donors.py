@@ -13,6 +13,7 @@ from tests.compare import assert_same_rows
 
 @pytest.mark.parametrize("name,sql", [
     ("retention_tiering", governance.RETENTION_SQL),
+    ("retention_expired_count", governance.EXPIRED_COUNT_SQL),
     ("subject_erasure", governance.ERASURE_SQL),
     ("row_lineage", governance.LINEAGE_SQL),
     ("late_arrival_report", governance.LATE_ARRIVAL_SQL),
