@@ -39,6 +39,17 @@ def _positive_probability() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
+def _fit_and_score(train: DataFrame, rows: DataFrame, numeric: list[str], categorical: list[str], label: str,
+                   score: str) -> DataFrame:
+    """Fit the model and score ``rows``; with only one class to learn from, every row gets the base rate."""
+    classes = train.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col(label)).alias("pos")).first()
+    n, pos = classes["n"] or 0, classes["pos"] or 0.0
+    if n == 0 or pos == 0 or pos == n:
+        return rows.withColumn(score, F.lit(float(pos) / n if n else 0.0))
+    model = _logistic_model(numeric, categorical, label).fit(train)
+    return model.transform(rows).withColumn(score, _positive_probability())
+
+
 # --- claim fraud -------------------------------------------------------------------------------
 
 CLAIM_NUMERIC = ["log_claimed", "report_lag_days", "late_report", "loss_month", "loss_weekday",
@@ -70,9 +81,8 @@ def fraud_scores(claims: DataFrame, holdout_mod: int = 3) -> tuple[DataFrame, Da
     feats = claim_features(claims).withColumn("label", F.col("fraud_flag").cast("double"))
     labelled = feats.where(F.col("fraud_flag").isNotNull())
     train = labelled.where(F.pmod(q("claim_id"), F.lit(10)) >= holdout_mod)
-    model = _logistic_model(CLAIM_NUMERIC, ["peril"], "label").fit(train)
-    scored = model.transform(feats).select("claim_id", "fraud_flag",
-                                           _positive_probability().alias("fraud_score"))
+    scored = _fit_and_score(train, feats, CLAIM_NUMERIC, ["peril"], "label", "fraud_score").select(
+        "claim_id", "fraud_flag", "fraud_score")
     held = scored.where(F.col("fraud_flag").isNotNull() & (F.pmod(q("claim_id"), F.lit(10)) < holdout_mod))
     return scored.select("claim_id", "fraud_score"), held
 
@@ -120,9 +130,8 @@ def give_again_scores(gifts: DataFrame, as_of: datetime, until: datetime,
         "label", F.coalesce(F.col("gave"), F.lit(False)))
     feats = feats.withColumn("label_value", F.col("label").cast("double"))
     train = feats.where(F.pmod(q("donor_record_id"), F.lit(10)) >= holdout_mod)
-    model = _logistic_model(DONOR_NUMERIC, [], "label_value").fit(train)
-    scored = model.transform(feats).select("donor_record_id", _positive_probability()
-                                           .alias("give_score"), "label")
+    scored = _fit_and_score(train, feats, DONOR_NUMERIC, [], "label_value", "give_score").select(
+        "donor_record_id", "give_score", "label")
     held = scored.where(F.pmod(q("donor_record_id"), F.lit(10)) < holdout_mod)
     return scored, held
 

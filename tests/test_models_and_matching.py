@@ -80,3 +80,18 @@ def test_fuzzy_groups_contain_exact_identities(spark, sf001):
     for r in exact:
         by_component.setdefault(r.component_id, set()).add(fuzzy[r.record_id])
     assert all(len(groups) == 1 for groups in by_component.values())
+
+
+def test_models_score_without_both_classes(spark, sf0001, tmp_path):
+    claims = spark.read.parquet(f"{sf0001}/claims.parquet").limit(0)
+    scores, held = models.fraud_scores(runs_claims(claims))
+    assert scores.count() == 0 and held.count() == 0
+    gifts = spark.read.parquet(f"{sf0001}/gifts.parquet")
+    only_june = gifts.where("gift_ts >= '2024-06-01' AND gift_ts < '2024-07-01'")
+    scored, _ = models.give_again_scores(only_june, datetime(2024, 6, 1), datetime(2024, 7, 1))
+    assert scored.count() == 0
+
+
+def runs_claims(claims):
+    from medallion.operators import insurance
+    return insurance.current_claims(claims)

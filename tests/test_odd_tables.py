@@ -20,7 +20,7 @@ REPORTS = [
     "policies_conform", "claims_silver", "claims_policy_link", "loss_ratio_by_product_region",
     "claim_reporting_lag", "claim_status_durations", "policy_status_summary", "claims_monthly_by_peril", "donor_profiles_unify", "donor_rfm", "gifts_by_program_rollup",
     "donor_retention_cohorts", "marketing_audience", "approx_distinct_users_daily", "approx_amount_quantiles",
-    "approx_heavy_hitters", "stratified_sample_records",
+    "approx_heavy_hitters", "stratified_sample_records", "claim_fraud_model", "donor_lapse_model",
 ]
 
 
