@@ -98,8 +98,8 @@ def top_k(queries: DataFrame, vectors: DataFrame, k: int = 20) -> DataFrame:
     query's own id is left out, and so are NULL ids and vectors. Returns ``query_id``, ``rank`` from 1,
     ``vec_id`` and ``score``; a query with fewer candidates gets fewer rows, without candidates none.
     """
-    queries = queries.where("query_id IS NOT NULL AND vector IS NOT NULL")
-    vectors = vectors.where("vec_id IS NOT NULL AND vector IS NOT NULL")
+    queries = queries.select("query_id", "vector").dropna()
+    vectors = vectors.select("vec_id", "vector").dropna()
     query_blocks = max(1, -(-queries.count() // QUERY_BLOCK))
     vector_blocks = max(1, -(-vectors.count() // CANDIDATE_BLOCK))
     mine = (queries.withColumn("q", F.pmod(F.xxhash64("query_id"), F.lit(query_blocks)))

@@ -195,13 +195,16 @@ def redact_personal_data(docs: DataFrame, **options) -> DataFrame:
              .select(F.col("doc_id").alias("of_doc"), "digest", F.expr("""
                  array_sort(transform(filter(spans, s -> s.end > s.clear), s -> struct(s.clear AS start, s.end AS end, s.kind AS kind)))
                  """).alias("spans")).dropDuplicates(["of_doc", "digest"]))
-    same = docs["doc_id"].eqNullSafe(F.col("of_doc")) & (F.xxhash64(docs["text"]) == F.col("digest"))
-    rest = """array_join(transform(spans, (s, i) -> concat(
-                  substring(text, int(coalesce(get(spans, i - 1).end, 0) + 1), int(s.start - coalesce(get(spans, i - 1).end, 0))),
-                  '[', s.kind, ']')), '') || substring(text, int(element_at(spans, -1).end + 1))"""
-    joined = docs.join(sent_if_small(found, held="size(spans)"), same, "left")
-    cleaned = F.when(F.col("spans").isNotNull(), F.expr(rest)).otherwise(docs["text"])
-    return joined.select(*[cleaned.alias(c) if c == "text" else docs[c] for c in docs.columns])
+    # The document travels as one value, so its columns may have any names.
+    whole = docs.select(F.struct("*").alias("doc"))
+    same = F.col("doc.doc_id").eqNullSafe(F.col("of_doc")) & (F.xxhash64("doc.text") == F.col("digest"))
+    shown = """array_join(transform(spans, (s, i) -> concat(
+                   substring(doc.text, int(coalesce(get(spans, i - 1).end, 0) + 1),
+                             int(s.start - coalesce(get(spans, i - 1).end, 0))),
+                   '[', s.kind, ']')), '') || substring(doc.text, int(element_at(spans, -1).end + 1))"""
+    cleaned = F.when(F.col("spans").isNotNull(), F.expr(shown)).otherwise(F.col("doc.text"))
+    return (whole.join(sent_if_small(found, held="size(spans)"), same, "left")
+            .select(*[cleaned.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in docs.columns]))
 
 
 def document_personal_data(spark: SparkSession, root: str) -> DataFrame:

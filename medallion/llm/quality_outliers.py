@@ -29,10 +29,10 @@ MOST_STEPS = 12
 
 #: The compared numbers and the spread that each may always have, so that a group of equal texts rejects no slight change.
 VECTOR = {
-    "symbol_share": (F.sqrt(F.col("n_symbols") / F.col("word_chars")), 0.04),
-    "capital_share": (F.sqrt(F.col("n_capitals") / F.col("word_chars")), 0.05),
-    "mark_share": (F.sqrt(F.col("n_marks") / F.col("word_chars")), 0.05),
-    "word_length": (F.log(F.col("word_chars") / F.col("n_words")), 0.1),
+    "symbol_share": ("sqrt(n_symbols / word_chars)", 0.04),
+    "capital_share": ("sqrt(n_capitals / word_chars)", 0.05),
+    "mark_share": ("sqrt(n_marks / word_chars)", 0.05),
+    "word_length": ("ln(word_chars / n_words)", 0.1),
 }
 
 
@@ -151,7 +151,7 @@ def quality_verdicts(docs: DataFrame, cut: float = CUT) -> DataFrame:
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     measured = _text_statistics(docs).withColumn("base_failed", failed)
-    vector = {name: F.when(~F.col("base_failed"), value) for name, (value, _) in VECTOR.items()}
+    vector = {name: F.when(~F.col("base_failed"), F.expr(value)) for name, (value, _) in VECTOR.items()}
     measured = staged(measured.withColumns(vector), "document-statistics")
     spreads = {name: spread for name, (_, spread) in VECTOR.items()}
     estimates = robust_estimates(measured.where("NOT base_failed").select("lang", "source", *VECTOR), spreads)
@@ -167,7 +167,8 @@ def without_poor_documents(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without the rows that ``quality_verdicts`` does not keep."""
     rejected = quality_verdicts(docs, **options).where("NOT kept").select(F.col("digest").alias("rejected")).distinct()
     rejected = sent_if_small(rejected)
-    return docs.join(rejected, F.xxhash64(*[docs[c] for c in ("doc_id", "text", "lang", "source")]) == F.col("rejected"), "left_anti")
+    return docs.join(rejected, F.xxhash64(*[docs[c] for c in ("doc_id", "text", "lang", "source")]) == rejected["rejected"],
+                     "left_anti")
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:

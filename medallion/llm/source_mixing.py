@@ -43,9 +43,9 @@ def source_targets(sources: DataFrame, share: float, most: float) -> DataFrame:
         level, capped = (total - state["given"]) / state["weights"], state["n"]
 
 
-def _part(docs: DataFrame, seed: int) -> Column:
+def _part(doc_id: str, seed: int) -> Column:
     """The range, out of ``RANGES``, that a document's seeded hash falls into."""
-    return F.pmod(F.xxhash64(F.lit(seed), docs["doc_id"]), F.lit(RANGES)).cast("int")
+    return F.pmod(F.xxhash64(F.lit(seed), doc_id), F.lit(RANGES)).cast("int")
 
 
 def source_rates(docs: DataFrame, weights: DataFrame, share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
@@ -54,9 +54,10 @@ def source_rates(docs: DataFrame, weights: DataFrame, share: float = 1.5, most:
     Documents whose hash range is up to ``bound`` are taken once more.
     """
     shared_dir(docs.sparkSession)
-    ranges = (docs.select("source", _part(docs, seed).alias("part"), word_count(F.col("text")).alias("size"))
+    ranges = (docs.select("source", _part("doc_id", seed).alias("part"), word_count(F.col("text")).alias("size"))
               .groupBy("source", "part").agg(F.sum("size").alias("words")).withColumnRenamed("source", "of").checkpoint())
     sizes = ranges.groupBy("of").agg(F.sum("words").alias("source_size"))
+    weights = weights.select("source", "weight")
     sources = (sizes.join(weights, F.col("of").eqNullSafe(F.col("source"))).select("of", "weight", "source_size").checkpoint())
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rates = (source_targets(sources, share, most).withColumn("whole", F.floor(rate))
@@ -70,12 +71,12 @@ def source_rates(docs: DataFrame, weights: DataFrame, share: float = 1.5, most:
                     F.when(F.col("at.miss") < F.col("wanted"), F.col("at.part")).otherwise(-1).alias("bound")))
 
 
-def _with_copies(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    rates = sent_if_small(source_rates(docs, weights, **options))
-    extra = (_part(docs, options.get("seed", 17)) <= F.col("bound")).cast("int")
-    return (docs.join(rates, docs["source"].eqNullSafe(rates["of"]), "left")
-            .select(*[docs[c] for c in docs.columns], rates["source_size"].alias("_source_size"), rates["target"].alias("_target"),
-                    F.coalesce(F.col("whole") + extra, F.lit(0)).alias("_copies")))
+def _with_copies(docs: DataFrame, weights: DataFrame, seed: int = 17, **options) -> DataFrame:
+    """Each row of ``docs`` as one value ``doc``, with its source's rates and its own number of ``copies``."""
+    rates = sent_if_small(source_rates(docs, weights, seed=seed, **options))
+    extra = (_part("doc.doc_id", seed) <= F.col("bound")).cast("int")
+    return (docs.select(F.struct("*").alias("doc")).join(rates, F.col("doc.source").eqNullSafe(F.col("of")), "left")
+            .select("doc", "source_size", "target", F.coalesce(F.col("whole") + extra, F.lit(0)).cast("int").alias("copies")))
 
 
 def plan_mixture(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
@@ -88,15 +89,15 @@ def plan_mixture(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     """
     docs = docs.select("doc_id", "text", "source")
     return (_with_copies(docs, weights, **options)
-            .select("doc_id", word_count(F.col("text")).alias("size"), F.coalesce("_source_size", F.lit(0)).alias("source_size"),
-                    F.coalesce("_target", F.lit(0.0)).alias("target"), F.col("_copies").alias("copies")))
+            .select("doc.doc_id", word_count(F.col("doc.text")).alias("size"),
+                    F.coalesce("source_size", F.lit(0)).alias("source_size"),
+                    F.coalesce("target", F.lit(0.0)).alias("target"), "copies"))
 
 
 def mix_sources(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     """The mixture itself: every row of ``docs``, repeated as often as ``plan_mixture`` takes it."""
-    copies = F.explode(F.expr("sequence(1, int(_copies))"))
-    return (_with_copies(docs, weights, **options).where("_copies > 0").withColumn("_copy", copies)
-            .drop("_copy", "_copies", "_source_size", "_target"))
+    return (_with_copies(docs, weights, **options).where("copies > 0")
+            .select("doc", F.explode(F.expr("sequence(1, copies)"))).select("doc.*"))
 
 
 def cycled_weights(docs: DataFrame, cycle: tuple[int, ...] = (3, 1, 2)) -> DataFrame:
