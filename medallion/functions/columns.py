@@ -41,13 +41,17 @@ def strict_date(text: Column, pattern: str, shape: str) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text parses as a JSON object, false otherwise, NULL for NULL.
+    """True when the whole text is one JSON object, false otherwise, NULL for NULL.
 
-    Valid JSON whose first non-blank character is '{' is an object, so the
-    check is a cheap anchored match plus a strict parse.
+    The parser stops at the end of the first value. So the text is parsed once as the only element of an array
+    and once as the only member of an object: what follows the first value then breaks one of the two. Keys may
+    repeat.
     """
-    looks_like_object = text.rlike(r"^[ \t\r\n]*\{")
-    return F.when(text.isNotNull(), looks_like_object & F.try_parse_json(text).isNotNull())
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    element = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<string>", strict)
+    member = F.from_json(F.concat(F.lit('{"w":'), text, F.lit("}")), "w string", strict)["w"]
+    looks_like_object = text.rlike(r"\A[ \t\r\n]*\{")
+    return F.when(text.isNotNull(), looks_like_object & (F.coalesce(F.size(element), F.lit(0)) == 1) & member.isNotNull())
 
 
 def micros_between(start: Column, end: Column) -> Column:

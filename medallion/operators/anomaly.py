@@ -3,8 +3,9 @@
 Each component is a robust z-score or a rarity measured against the
 record's peers, computed from small per-group statistics (approximate
 medians and spreads, shape frequencies) that are joined back to the rows.
-The statistics tables have one row per category or per month and shape, so
-adaptive execution broadcasts them when small and shuffles otherwise.
+The statistics tables have one row per category or per month and shape. They
+are broadcast after their size is checked, so the feed itself is not shuffled
+on keys that have few values.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from medallion.functions.columns import hours_between, is_json_object, q
+from medallion.session import sent_if_small
 
 # A robust z-score above this marks the component as unusual.
 Z_LIMIT = 4.0
@@ -52,11 +54,12 @@ def anomaly_scores(raw: DataFrame) -> DataFrame:
     lag_med, lag_mad = (lag["lag_med"], lag["lag_mad"]) if lag is not None else (0.0, 0.0)
     shapes = rows.where(F.col("attr_keys").isNotNull()).groupBy("month", "attr_keys").agg(
         F.count(F.lit(1)).alias("shape_rows"))
-    month_rows = rows.where(F.col("attr_keys").isNotNull()).groupBy("month").agg(
-        F.count(F.lit(1)).alias("month_rows"))
-    joined = (rows.join(amount_stats, "category", "left")
+    shapes = sent_if_small(shapes)
+    month_rows = shapes.groupBy("month").agg(F.sum("shape_rows").alias("month_rows"))
+    shapes = sent_if_small(shapes.join(month_rows, "month"))
+    joined = (rows.join(sent_if_small(amount_stats), "category", "left")
               .withColumns({"lag_med": F.lit(lag_med), "lag_mad": F.lit(lag_mad)})
-              .join(shapes, ["month", "attr_keys"], "left").join(month_rows, "month", "left"))
+              .join(shapes, ["month", "attr_keys"], "left"))
     scored = joined.select(
         "id", "timestamp", "source_file", "ingested_at", "category", "amount",
         _robust_z("amount", "amt").alias("amount_z"),

@@ -58,28 +58,20 @@ def _winner(order: Sequence[str], payload: Sequence[str]) -> Column:
     return F.max(F.struct(*[q(c) for c in order], *[q(c) for c in payload]))
 
 
-# Change operations as small integers, so per-key maxima stay fixed-width hash aggregates.
-OP_CODES = {"I": 1, "U": 2, "D": 3}
-
-
 def net_changes(changes: DataFrame) -> DataFrame:
     """Per key: the winning change (latest change_ts, then greatest seq) and change counts.
 
-    Only fixed-width values (times, sequence numbers, ids, an operation
-    code) enter the aggregations, so both stages are hash aggregates: copies
-    collapse on (id, change_id) and each key keeps one candidate per task.
+    Copies collapse on (id, change_id) and each key keeps one candidate per task. ``op`` is the change's own
+    text in capitals, whatever its value.
     """
-    op = F.upper(q("op"))
-    code = F.coalesce(*[F.when(op == k, F.lit(v)) for k, v in OP_CODES.items()], F.lit(0))
-    one = changes.select("id", "change_id", "change_ts", "seq", code.alias("op_code")).distinct()
+    one = changes.select("id", "change_id", "change_ts", "seq", F.upper(q("op")).alias("op")).distinct()
     per_key = one.groupBy("id").agg(
-        F.max(F.struct("change_ts", "seq", "change_id", "op_code")).alias("_w"),
+        F.max(F.struct("change_ts", "seq", "change_id", "op")).alias("_w"),
         F.count(F.lit(1)).cast("bigint").alias("change_count"),
-        F.count_if(F.col("op_code") == OP_CODES["D"]).cast("bigint").alias("deletes"),
+        F.count_if(F.col("op") == "D").cast("bigint").alias("deletes"),
         F.min("change_ts").alias("first_change_ts"))
-    decoded = F.coalesce(*[F.when(F.col("_w.op_code") == v, F.lit(k)) for k, v in OP_CODES.items()])
     return per_key.select(
-        "id", F.col("_w.change_id").alias("change_id"), F.coalesce(decoded, F.lit(None)).alias("op"),
+        "id", F.col("_w.change_id").alias("change_id"), F.col("_w.op").alias("op"),
         F.col("_w.change_ts").alias("change_ts"), F.col("_w.seq").alias("seq"),
         "change_count", "deletes", "first_change_ts")
 

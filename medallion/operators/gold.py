@@ -17,6 +17,7 @@ from pyspark.sql import Window
 
 from medallion.functions.columns import money, ntz_literal, q, trim_lower
 from medallion.operators.clean import distinct_rows_projected
+from medallion.session import shared_dir
 
 
 def rollup_levels(keys: Sequence[str]) -> Column:
@@ -84,6 +85,7 @@ def star_schema(raw: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     folder; the fact table and every dimension read that copy instead of
     repeating the de-duplication.
     """
+    shared_dir(raw.sparkSession)
     dims = record_dimensions()
     facts = distinct_rows_projected(raw, [
         q("id"), q("timestamp"), q("user_id"), q("amount"),

@@ -13,7 +13,7 @@ cuts the lineage and lets a lost executor recompute only the current round.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medallion.functions.columns import q
@@ -40,17 +40,16 @@ def contact_keys(records: DataFrame, max_email_records: int = 50) -> DataFrame:
     return emails.unionByName(phones).distinct()
 
 
-def connected_components(nodes: DataFrame, links: DataFrame, node: str = "record_id",
-                         max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, node: str = "record_id") -> DataFrame:
     """Component (smallest node id) of every node; ``links`` holds (node, key) pairs.
 
-    Stops when a round changes no label; each round is one small count.
+    Runs until a round changes no label, so components of any length end whole; each round is one small count.
     """
     spark = nodes.sparkSession
     shared_dir(spark)
     labels = nodes.select(F.col(node).alias("n")).distinct().withColumn("label", F.col("n"))
     edges = links.select(F.col(node).alias("n"), "key")
-    for _ in range(max_rounds):
+    while True:
         key_label = edges.join(labels, "n").groupBy("key").agg(F.min("label").alias("kl"))
         reached = edges.join(key_label, "key").groupBy("n").agg(F.min("kl").alias("best"))
         stepped = (labels.join(reached, "n", "left")
@@ -62,11 +61,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, node: str = "record
                    .select("n", F.least("label", F.coalesce("_hop", "label")).alias("label"), "_old"))
         updated = updated.withColumn("_moved", F.col("label") < F.col("_old")).drop("_old")
         updated = updated.checkpoint(eager=True)
-        moved = updated.where(F.col("_moved")).limit(1).count()
+        moved = not updated.where(F.col("_moved")).isEmpty()
         labels = updated.select("n", "label")
-        if moved == 0:
-            break
-    return labels.select(F.col("n").alias(node), F.col("label").alias("component_id"))
+        if not moved:
+            return labels.select(F.col("n").alias(node), F.col("label").alias("component_id"))
 
 
 def identity_groups(records: DataFrame, max_email_records: int = 50) -> DataFrame:
@@ -86,42 +84,52 @@ def _fold(text):
 
 
 def fuzzy_keys(records: DataFrame) -> DataFrame:
-    """(record_id, key) links that tolerate misspellings, other e-mails and partial addresses.
-
-    Each key combines a phonetic code of the surname with a second, more
-    specific field, so a single typo or a changed e-mail still leaves one
-    shared key while unrelated people rarely share all parts:
-    surname + given-name codes + postcode; surname code + e-mail local part
-    without digits and punctuation; surname code + last seven phone digits;
-    surname + given-name codes + city.
+    """(record_id, key, first, last): places where records of one person should meet, and the folded names.
+
+    The keys are the whole e-mail address, the last seven phone digits, and the surname's sound with the postcode. Sharing
+    one is no proof: families share phones, offices share mailboxes, and names can sound alike.
     """
-    last = F.soundex(_fold(q("last_name")))
-    first = F.soundex(_fold(q("first_name")))
+    first, last = _fold(q("first_name")), _fold(q("last_name"))
     postcode = F.upper(F.regexp_replace(q("postcode"), r"\s", ""))
-    local = F.regexp_replace(F.split(_fold(q("email")), "@").getItem(0), r"[^a-z]", "")
     digits = F.regexp_replace(q("phone"), "[^0-9]", "")
-    city = _fold(q("city"))
     keys = F.array(
-        F.when(last.isNotNull() & first.isNotNull() & (postcode != ""),
-               F.concat_ws("|", F.lit("name_post"), last, first, postcode)),
-        F.when(last.isNotNull() & (F.length(local) >= 3), F.concat_ws("|", F.lit("mail"), last, local)),
-        F.when(last.isNotNull() & (F.length(digits) >= 7),
-               F.concat_ws("|", F.lit("phone"), last, F.substring(digits, -7, 7))),
-        F.when(last.isNotNull() & first.isNotNull() & (city != ""),
-               F.concat_ws("|", F.lit("name_city"), last, first, city)),
+        F.concat(F.lit("mail|"), email_key(q("email"))),
+        F.when(F.length(digits) >= 7, F.concat(F.lit("phone|"), F.substring(digits, -7, 7))),
+        F.when(postcode != "", F.concat_ws("|", F.lit("post"), F.soundex(last), postcode)),
     )
-    links = records.select(q("record_id"), F.explode(F.array_compact(keys)).alias("key"))
-    return links.distinct()
+    named = records.where((first != "") & (last != ""))
+    return named.select(q("record_id"), first.alias("first"), last.alias("last"),
+                        F.explode(F.array_compact(keys)).alias("key")).distinct()
+
+
+def _alike(a: Column, b: Column) -> Column:
+    """Equal but for one typo, or two in a longer name."""
+    return F.levenshtein(a, b) <= F.when(F.least(F.length(a), F.length(b)) >= 8, 2).when(F.length(a) <= 3, 0).otherwise(1)
+
+
+def _compared_links(keys: DataFrame, *order: str) -> DataFrame:
+    """(record_id, key) links between records whose names agree, found by comparing neighbours in name order.
+
+    Each key's distinct names are sorted, and a new run starts where a name differs from the one before it. Records of
+    one run are linked, so a key that many people share costs one sort, not all pairs.
+    """
+    sort = Window.partitionBy("key").orderBy(*order)
+    before = {n: F.lag(n).over(sort) for n in ("first", "last")}
+    initial = (F.least(F.length("first"), F.length(before["first"])) == 1) & (F.left("first", F.lit(1)) == F.left(before["first"], F.lit(1)))
+    same = _alike(F.col("last"), before["last"]) & (_alike(F.col("first"), before["first"]) | initial)
+    names = keys.select("key", "first", "last").distinct().withColumn("_new", (~F.coalesce(same, F.lit(False))).cast("int"))
+    runs = names.withColumn("_run", F.sum("_new").over(sort)).drop("_new")
+    return keys.join(runs, ["key", "first", "last"]).select("record_id", F.concat_ws("|", F.lit(order[0]), "key", "_run").alias("key"))
 
 
 def fuzzy_matches(records: DataFrame) -> DataFrame:
-    """Per record: its fuzzy match group (smallest record id) and the group's size.
+    """Per record: its match group (smallest record id) and the group's size.
 
-    Groups are connected components over the fuzzy keys together with the
-    exact contact keys, so every exact identity link is kept and fuzzy
-    links join identities that exact keys miss.
+    Two records are linked if they share a contact detail or a postcode and both their names agree but for typos or an
+    abbreviated first name. Groups are the connected components. Records without a first or last name stay alone.
     """
-    links = fuzzy_keys(records).unionByName(contact_keys(records)).distinct()
+    keys = fuzzy_keys(records)
+    links = _compared_links(keys, "last", "first").unionByName(_compared_links(keys, "first", "last"))
     groups = connected_components(records.select("record_id"), links)
     sizes = groups.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
     return (groups.join(sizes, "component_id")

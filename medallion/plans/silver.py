@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from medallion.config import SCORE_WEIGHTS, RunClock, Thresholds
 from medallion.functions.columns import is_string, q, row_fingerprint, sum_ints
-from medallion.operators import clean, standardize
+from medallion.operators import clean, quality, standardize
 from medallion.session import scratch_path
 from medallion.sources import readers, writers
 
@@ -95,6 +95,8 @@ def run_summary(bronze: DataFrame, options: SilverOptions = SilverOptions()) ->
     # Clean with the marks riding along; they keep their names and are never filled.
     std = standardize.standardize_column_names(marked)
     silver_input = [c for c in std.columns if not c.startswith("__raw_")]
+    # The fingerprint's text is taken before any fill, as the silver rows' own record_hash is.
+    std = std.withColumn("__raw_text", F.concat(F.lit("#"), standardize.record_hash_text(std, silver_input)))
     out = standardize.add_audit_columns(std, options.clock, hash_columns=silver_input)
     out = clean.fill_defaults(out)
     out = clean.bucket_amount(out)
@@ -108,7 +110,7 @@ def run_summary(bronze: DataFrame, options: SilverOptions = SilverOptions()) ->
     silver_cols = [c for c in out.columns if not c.startswith("__raw_")]
     # For scoring, the fingerprint stands in for its SHA-256: equal texts give equal digests and the
     # digest is never NULL or '', so the prefixed text scores the same without hashing every row.
-    scored = out.withColumn("record_hash", F.concat(F.lit("#"), standardize.record_hash_text(std, silver_input)))
+    scored = out.withColumn("record_hash", F.col("__raw_text"))
     sh1, sh2 = row_fingerprint(scored, silver_cols)
     sn, se = _flags(scored, silver_cols)
     rows = scored.select(
@@ -152,8 +154,42 @@ def bronze_to_silver(bronze: DataFrame, options: SilverOptions = SilverOptions()
     return silver, summary
 
 
-def metadata_frame(spark: SparkSession, summary: dict) -> DataFrame:
-    """The run-metadata record: both reports, the run time and the row counts."""
+def quality_detail(bronze: DataFrame, options: SilverOptions = SilverOptions()) -> DataFrame:
+    """Both quality reports column by column: one row per ``stage`` (initial, final) and column.
+
+    ``duplicate_records``, ``overall_score`` and ``low_dimensions`` (the dimensions under their thresholds) repeat on
+    every row of a stage. Each stage takes two scans, however many columns it has.
+    """
+    t, stages = options.thresholds, []
+    for stage, df in (("initial", bronze), ("final", clean_records(bronze, options))):
+        report = quality.quality_report(df, thresholds=t).first()
+        low = [d for d in ("completeness", "uniqueness", "validity") if report[d] < getattr(t, d)]
+        stages.append(quality.column_profile(df).select(
+            F.lit(stage).alias("stage"), "*", F.lit(report["duplicate_records"]).cast("bigint").alias("duplicate_records"),
+            F.lit(report["overall_score"]).alias("overall_score"),
+            F.array(*map(F.lit, low)).cast("array<string>").alias("low_dimensions")))
+    return stages[0].unionByName(stages[1])
+
+
+_DETAIL = "array<struct<column_name string, null_count bigint, valid_records bigint, validity_score double>>"
+
+
+def metadata_frame(spark: SparkSession, summary: dict, detail: DataFrame | None = None,
+                   corrupt: Sequence[str] = (), corrupt_files: int = 0) -> DataFrame:
+    """The run-metadata record: both reports, the run time, the row counts and the files that could not be read.
+
+    ``detail`` (of :func:`quality_detail`) adds each column's counts, the duplicates and the low dimensions.
+    """
+    rows = detail.orderBy("position").collect() if detail is not None else []
+    columns = {s: [(r["column_name"], r["null_count"], r["valid_records"], r["validity_score"])
+                   for r in rows if r["stage"] == s] for s in ("initial", "final")}
+    low = {r["stage"]: r["low_dimensions"] for r in rows}
+    duplicates = {r["stage"]: r["duplicate_records"] for r in rows}
+    record = spark.createDataFrame(
+        [(columns["initial"], columns["final"], low.get("initial", []), low.get("final", []), list(corrupt))],
+        f"initial_columns {_DETAIL}, final_columns {_DETAIL}, initial_low array<string>, final_low array<string>, "
+        "corrupt_files array<string>")
+
     def report(prefix: str) -> Column:
         return F.struct(
             F.lit(summary[f"{prefix}_score"]).alias("overall_quality_score"),
@@ -164,20 +200,28 @@ def metadata_frame(spark: SparkSession, summary: dict) -> DataFrame:
             F.lit(summary[f"{prefix}_null_cells"]).cast("bigint").alias("null_cells"),
             F.lit(summary[f"{prefix}_empty_string_cells"]).cast("bigint").alias("empty_string_cells"),
             F.lit(summary[f"{prefix}_distinct_records"]).cast("bigint").alias("distinct_records"),
+            F.lit(duplicates.get(prefix)).cast("bigint").alias("duplicate_records"),
+            F.col(f"{prefix}_low").alias("low_dimensions"),
+            F.col(f"{prefix}_columns").alias("columns"),
         )
-    return spark.range(1).select(
+    return record.select(
         report("initial").alias("initial_quality"),
         report("final").alias("final_quality"),
         F.lit(summary["transformation_timestamp"]).alias("transformation_timestamp"),
         F.lit(summary["records_processed"]).cast("bigint").alias("records_processed"),
         F.lit(summary["records_output"]).cast("bigint").alias("records_output"),
+        F.lit(corrupt_files).cast("bigint").alias("corrupt_file_count"), "corrupt_files",
     )
 
 
+#: Unreadable files that the run metadata names; all of them are counted and listed beside the silver table.
+NAMED_CORRUPT_FILES = 100
+
+
 def silver_job(spark: SparkSession, job_name: str, bronze_path: str, silver_path: str,
                partition_columns: Sequence[str] = ("year", "month"), quality_threshold: float = 0.85,
                schema: T.StructType | None = None, clock: RunClock | None = None,
-               multiline: bool = True, recursive: bool = False) -> dict | None:
+               multiline: bool = True, recursive: bool = False, replace_partitions: bool = False) -> dict | None:
     """The whole job: read bronze JSON, clean and score, gate, publish silver and run metadata.
 
     Returns the run summary, or ``None`` when bronze holds no records (then
@@ -185,16 +229,35 @@ def silver_job(spark: SparkSession, job_name: str, bronze_path: str, silver_path
     summary, when the final score is below ``quality_threshold``; silver is
     then left as it was. Metadata goes to the sibling folder
     ``<silver_path>_metadata``.
+
+    Input that does not parse becomes no silver row: its text and path go to
+    the sibling folder ``<silver_path>_corrupt``, its count and paths into the
+    metadata. ``replace_partitions`` replaces only the partitions that the
+    run holds rows for.
     """
     clock = clock or RunClock()
     options = SilverOptions(clock=clock, partition=True,
                             thresholds=Thresholds(gate=quality_threshold))
     spark.sparkContext.setJobGroup(job_name, f"bronze to silver: {bronze_path}")
-    bronze = readers.read_json(spark, bronze_path, schema=schema, multiline=multiline, recursive=recursive)
+    text = "_unreadable"
+    bronze = readers.read_json(spark, bronze_path, schema=schema, multiline=multiline, recursive=recursive,
+                               corrupt_column=text)
+    if text not in bronze.columns:
+        bronze = bronze.withColumn(text, F.lit(None).cast("string"))
+    bronze = bronze.withColumn("_file", F.col("_metadata.file_path"))
     staged_path = scratch_path(spark, "silver_job_staging")
     bronze.write.mode("overwrite").parquet(staged_path)
     try:
-        staged = spark.read.parquet(staged_path)
+        landed = spark.read.parquet(staged_path)
+        fields = [c for c in landed.columns if c not in (text, "_file")]
+        # A record with one unfit value keeps its other fields; a broken file or line has none.
+        broken = F.col(text).isNotNull() & (F.coalesce(*[q(c).cast("string") for c in fields]).isNull() if fields else F.lit(True))
+        staged = landed.where(~broken).drop(text, "_file")
+        unread = landed.where(broken).select(F.col("_file").alias("file"), F.col(text).alias("text"))
+        corrupt = unread.select("file").distinct()
+        corrupt_files = corrupt.count()
+        if corrupt_files:
+            unread.write.mode("overwrite").parquet(silver_path.rstrip("/") + "_corrupt")
         summary = run_summary(staged, options).first().asDict()
         if summary["records_processed"] == 0:
             return None
@@ -203,8 +266,10 @@ def silver_job(spark: SparkSession, job_name: str, bronze_path: str, silver_path
                 f"data quality {summary['final_score']:.3f} is below the gate {quality_threshold}", summary)
         silver = clean_records(staged, options).withColumn(
             "data_quality_score", F.lit(summary["final_score"]).cast("double"))
-        writers.write_partitioned_parquet(silver, silver_path, partition_columns)
-        writers.write_json_line(metadata_frame(spark, summary), silver_path.rstrip("/") + "_metadata")
+        writers.write_partitioned_parquet(silver, silver_path, partition_columns, dynamic=replace_partitions)
+        named = [r["file"] for r in corrupt.orderBy("file").limit(NAMED_CORRUPT_FILES).collect()]
+        record = metadata_frame(spark, summary, quality_detail(staged, options), named, corrupt_files)
+        writers.write_json_line(record, silver_path.rstrip("/") + "_metadata")
         return summary
     finally:
         writers.remove_own_folder(spark, staged_path)

@@ -110,6 +110,11 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
     return silver.run_summary(_raw(spark, root), _silver_options()).select(*silver.SUMMARY_COLUMNS)
 
 
+def run_quality_detail(spark: SparkSession, root: str) -> DataFrame:
+    """The quality reports of one run before and after cleaning, column by column, so that a low score names its cause."""
+    return silver.quality_detail(_raw(spark, root), _silver_options())
+
+
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """The raw feed cleaned into silver rows, each carrying the table's final score."""
     rows, _ = silver.bronze_to_silver(_raw(spark, root), _silver_options())
@@ -246,8 +251,12 @@ PSEUDONYM_SALT = "lake-salt-1"
 
 
 def retention_tiering(spark: SparkSession, root: str) -> DataFrame:
-    """Raw records tiered by age as of 2025-01-15, expired rows removed."""
-    kept, _ = governance.apply_retention(_raw(spark, root), "timestamp", RETENTION_AS_OF)
+    """Raw records tiered by age as of 2025-01-15, expired rows removed.
+
+    How many rows were removed is written as one JSON line beside the run's other files.
+    """
+    kept, removed = governance.apply_retention(_raw(spark, root), "timestamp", RETENTION_AS_OF)
+    writers.write_json_line(removed, scratch_path(spark, "retention_expired"))
     return kept.select("id", "timestamp", "source_file", "ingested_at", "age_days", "tier")
 
 
@@ -426,11 +435,12 @@ def approx_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
 def stratified_sample_records(spark: SparkSession, root: str) -> DataFrame:
     """A reproducible one-percent sample of raw records within each category.
 
-    Each row occurrence is identified by its file and row position in the scan, so the sample does not depend
-    on how Spark splits the input.
+    Each row occurrence is identified by its file within the table and its row position there, so the sample depends
+    neither on how Spark splits the input nor on where the table lies.
     """
     raw = _raw(spark, root)
-    identity = [F.col("_metadata.file_path"), F.col("_metadata.row_index")]
+    inside = F.regexp_extract(F.col("_metadata.file_path"), r"raw_records\.parquet(.*)$", 1)
+    identity = [inside, F.col("_metadata.row_index")]
     return approximate.stratified_sample(raw, F.coalesce(q("category"), F.lit("other")), 0.01, 7, identity)
 
 

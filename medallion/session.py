@@ -7,6 +7,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -32,6 +33,16 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_dir(spark)}/medallion/{purpose}/{uuid.uuid4().hex}"
 
 
+def sent_if_small(df: DataFrame, most_rows: int = 100_000) -> DataFrame:
+    """A statistics table for a join with a feed: broadcast if it has at most ``most_rows`` rows, else shuffled.
+
+    The table is checkpointed first, so counting it does not compute it twice.
+    """
+    shared_dir(df.sparkSession)
+    df = df.checkpoint()
+    return F.broadcast(df) if df.count() <= most_rows else df
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Load one lake table stored as ``<root>/<name>.parquet``."""
     return spark.read.parquet(os.path.join(root, f"{name}.parquet"))

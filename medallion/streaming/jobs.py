@@ -108,9 +108,18 @@ def _manifest(spark: SparkSession, state_root: str, before: int | None = None) -
     return done[-1], json.loads(row["value"])
 
 
+def _check_buckets(spark: SparkSession, state_root: str, buckets: int) -> None:
+    """Refuse a bucket count other than the one the stored state was split by: keys would be looked up wrongly."""
+    _, manifest = _manifest(spark, state_root)
+    stored = manifest.get("buckets", buckets)
+    if stored != buckets:
+        raise ValueError(f"the state in {state_root} has {stored} buckets, not {buckets}")
+
+
 def _bucket_state(spark: SparkSession, state_root: str, manifest: dict, wanted: list[int] | None,
                   target: DataFrame, buckets: int) -> DataFrame:
     """State rows of the wanted buckets: stored versions where written, the initial target otherwise."""
+    manifest = {b: v for b, v in manifest.items() if b != "buckets"}
     keys = [int(b) for b in manifest] if wanted is None else [b for b in wanted if str(b) in manifest]
     stored = None
     if keys:
@@ -139,17 +148,20 @@ def upsert_stream(spark: SparkSession, changes_landing: str, target: DataFrame,
     ``v=<epoch>``, and then writes a small manifest naming each bucket's
     current version. A replayed batch starts again from the previous
     manifest and overwrites its own version, so every batch is applied once;
-    untouched buckets are never read or rewritten.
+    untouched buckets are never read or rewritten. The manifest also holds
+    ``buckets``; a later run with another count is refused.
     """
+    _check_buckets(spark, state_root, buckets)
+
     def apply(batch: DataFrame, epoch_id: int) -> None:
         _, manifest = _manifest(spark, state_root, before=epoch_id)
         touched = sorted(r[0] for r in batch.select(state_bucket(q("id"), buckets)).distinct().collect())
         if touched:
             state = _bucket_state(spark, state_root, manifest, touched, target, buckets)
             merged = merge_into_state(state, batch).withColumn("bucket", state_bucket(F.col("id"), buckets))
-            (merged.repartition("bucket").write.mode("overwrite").partitionBy("bucket")
+            (merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
              .parquet(f"{state_root}/v={epoch_id}"))
-            manifest = {**manifest, **{str(b): epoch_id for b in touched}}
+            manifest = {**manifest, **{str(b): epoch_id for b in touched}, "buckets": buckets}
         record = spark.createDataFrame([(json.dumps(manifest),)], "value string")
         record.coalesce(1).write.mode("overwrite").text(epoch_folder(f"{state_root}/_manifest", epoch_id))
 
@@ -160,6 +172,7 @@ def upsert_stream(spark: SparkSession, changes_landing: str, target: DataFrame,
 
 def current_state(spark: SparkSession, state_root: str, target: DataFrame, buckets: int = 64) -> DataFrame:
     """The merged table after the latest completed micro-batch (the target where nothing changed)."""
+    _check_buckets(spark, state_root, buckets)
     _, manifest = _manifest(spark, state_root)
     state = _bucket_state(spark, state_root, manifest, None, target, buckets)
     return state.where(~F.col("_deleted")).select("id", *STATE_VALUES)

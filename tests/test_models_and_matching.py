@@ -72,14 +72,26 @@ def test_schema_evolution_keeps_every_row(spark, sf0001):
     assert dict(out.dtypes)["attrs_score"] == "string"
 
 
-def test_fuzzy_groups_contain_exact_identities(spark, sf001):
+def test_fuzzy_matching_keeps_different_people_apart(spark):
+    # Made-up people who share a phone, a mailbox, a city, a postcode or the sound of a name, but are not one person.
+    rows = [(1, "Robert", "Miller", "office@a.test", "555 111-2233", "Riverton", "12345"),
+            (2, "Rupert", "Miller", "office@a.test", "555 111-2233", "Riverton", "12345"),
+            (3, "Anna", "Miller", None, "555 111-2233", "Riverton", "12345"),
+            (4, "Robert", "Mahler", "office@a.test", None, "Riverton", "12345"),
+            (5, "R", "Miller", None, "(555) 111-2233", None, None),
+            (6, "Robert", "Miller", "robert@b.test", None, "Riverton", "99999"),
+            (7, None, "Miller", "office@a.test", "555 111-2233", "Riverton", "12345")]
+    df = spark.createDataFrame(rows, "record_id long, first_name string, last_name string, email string, "
+                                     "phone string, city string, postcode string")
+    got = {r.record_id: r.match_group_id for r in identity.fuzzy_matches(df).collect()}
+    assert got[1] != got[2] and got[3] == 3 and got[4] == 4 and got[6] == 6 and got[7] == 7
+
+
+def test_fuzzy_groups_hold_one_name(spark, sf001):
     records = spark.read.parquet(f"{sf001}/donor_records.parquet")
-    fuzzy = {r.record_id: r.match_group_id for r in identity.fuzzy_matches(records).collect()}
-    exact = identity.identity_groups(records).collect()
-    by_component = {}
-    for r in exact:
-        by_component.setdefault(r.component_id, set()).add(fuzzy[r.record_id])
-    assert all(len(groups) == 1 for groups in by_component.values())
+    groups = identity.fuzzy_matches(records).join(records, "record_id").groupBy("match_group_id").agg(
+        F.max("group_size").alias("size"), F.count_distinct(F.soundex("last_name")).alias("sounds")).collect()
+    assert max(g.size for g in groups) > 1 and max(g.sounds for g in groups) <= 2
 
 
 def test_models_score_without_both_classes(spark, sf0001, tmp_path):
