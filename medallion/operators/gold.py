@@ -82,8 +82,7 @@ def star_schema(raw: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     Keys are content hashes, so facts and dimensions are built independently
     without a lookup join, and the same member gets the same key in every run.
     The de-duplicated facts are checkpointed once to the shared checkpoint
-    folder; the fact table and every dimension read that copy instead of
-    repeating the de-duplication.
+    folder and read twice: for the fact table and for all dimensions.
     """
     shared_dir(raw.sparkSession)
     dims = record_dimensions()
@@ -92,11 +91,13 @@ def star_schema(raw: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
         *[c.alias(f"{n}_member") for n, c in dims.items()]]).checkpoint(eager=True)
     fact = facts.select("id", "timestamp", "user_id", "amount",
                         *[member_key(n, F.col(f"{n}_member")).alias(f"{n}_key") for n in dims])
+    # All dimensions' members are counted in one pass over the facts; the result has a row per member.
+    stacked = facts.select(F.inline(F.array(*[
+        F.struct(F.lit(n).alias("dimension"), F.col(f"{n}_member").alias("member")) for n in dims])))
+    members = stacked.groupBy("dimension", "member").agg(F.count(F.lit(1)).cast("bigint").alias("fact_rows")).checkpoint()
     tables = {
-        n: facts.groupBy(F.col(f"{n}_member").alias("member")).agg(
-            F.count(F.lit(1)).cast("bigint").alias("fact_rows"))
-        .select(F.lit(n).alias("dimension"), "member", member_key(n, F.col("member")).alias("member_key"),
-                "fact_rows")
+        n: members.where(F.col("dimension") == n)
+        .select("dimension", "member", member_key(n, F.col("member")).alias("member_key"), "fact_rows")
         for n in dims
     }
     return fact, tables

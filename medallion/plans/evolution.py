@@ -1,34 +1,28 @@
 """Publishing silver while the bronze attributes drift: schema evolution by batch.
 
-Bronze ``attrs`` is JSON text whose fields appear, change type and
-disappear over time. Each monthly batch is published as its own partition
-with the attributes flattened into typed ``attrs_<path>`` columns. The
-table schema evolves batch by batch:
+Bronze ``attrs`` is JSON text whose fields appear, change type and disappear over time. The fields of each monthly batch are
+compared with the table's schema so far:
 
 * a field never seen before is **added**;
-* a field whose values now have a wider type is **widened** (number →
-  text when a field carries both; text stays text);
-* a field missing from a batch is **retired** for that batch and stays a
-  nullable column.
-
-Every change is recorded in an evolution log next to the table. Older
-partitions keep the types they were written with; readers cast each
-partition to the latest schema, so no stored file is rewritten when a type
-widens.
+* a field whose values now have a wider type is **widened** (number to text when a field carries both);
+* a field missing from a batch is **retired** for that batch and stays a nullable column.
+
+The log of these changes needs only the fields and types per batch. The table is then written once, partitioned by
+batch, with the attributes as typed ``attrs_<path>`` columns of the final schema. Every value is read from the stored JSON text,
+so a number in a widened column keeps the digits it was written with.
 """
 
 from __future__ import annotations
 
-import json
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medallion.functions.columns import q
+from medallion.functions.columns import is_json_object, q
 from medallion.operators.drift import field_types
-from medallion.session import scratch_path
-from medallion.sources.writers import remove_own_folder
+from medallion.sources.writers import write_partitioned_parquet
+
+#: Attribute paths that may become columns.
+MOST_COLUMNS = 1000
 
 # Spark type of an attribute from the set of JSON types its values take.
 _SINGLE_TYPES = {"number": "double", "string": "string", "boolean": "boolean"}
@@ -73,76 +67,64 @@ def evolve(schema: dict[str, str], batch: dict[str, str]) -> tuple[dict[str, str
     return out, changes
 
 
+def attribute_names(schema: dict[str, str]) -> dict[str, str]:
+    """Column name of each attribute path; paths that differ only in case or punctuation get a number added."""
+    names: dict[str, str] = {}
+    used: set[str] = set()
+    for field in sorted(schema):
+        name, n = column_name(field), 1
+        while name.lower() in used:
+            n += 1
+            name = f"{column_name(field)}_{n}"
+        used.add(name.lower())
+        names[field] = name
+    return names
+
+
+def _attribute(text: Column, parsed: Column, field: str, typ: str) -> Column:
+    """One attribute's value; a name that itself holds dots is looked up as a whole too."""
+    paths = dict.fromkeys((_json_path(field), f"$['{field}']"))
+    if typ == "string":
+        return F.coalesce(*[F.get_json_object(text, p) for p in paths])
+    return F.coalesce(*[F.try_variant_get(parsed, p, typ) for p in paths])
+
+
 def attribute_columns(attrs: Column, schema: dict[str, str]) -> list[Column]:
-    """Typed attribute columns for a schema, read from the JSON text through VARIANT paths."""
-    parsed = F.try_parse_json(attrs)
-    return [F.try_variant_get(parsed, _json_path(f), t).alias(column_name(f)) for f, t in sorted(schema.items())]
+    """Typed attribute columns for a schema, read from the JSON text."""
+    text, names = F.when(is_json_object(attrs), attrs), attribute_names(schema)
+    return [_attribute(text, F.try_parse_json(text), f, t).alias(names[f]) for f, t in sorted(schema.items())]
 
 
-def publish_evolving(rows: DataFrame, path: str, batch: Column, attrs_col: str = "attrs") -> DataFrame:
-    """Publish ``rows`` batch by batch into ``path`` (partitioned by ``batch_month``) with evolving attributes.
+def plan_evolution(rows: DataFrame, batch: Column, attrs_col: str = "attrs") -> tuple[dict[str, str], DataFrame]:
+    """The final type of each attribute path and the log of changes, batch by batch.
 
-    The input is staged once, partitioned by batch, under the shared folder,
-    so publishing month after month reads only that month's folder instead
-    of scanning the whole input again. Returns the evolution log (also
-    written to ``<path>/_evolution``).
+    Only the ``MOST_COLUMNS`` paths found in most rows are considered, so attributes keyed by ids do not become a
+    column each; the others stay readable in the JSON text.
     """
-    spark = rows.sparkSession
-    staged_path = scratch_path(spark, "evolution_staging")
-    rows.withColumn("batch_month", batch).write.mode("overwrite").partitionBy("batch_month").parquet(staged_path)
-    keyed = spark.read.parquet(staged_path)
-    per_field, _ = field_types(keyed.select("batch_month", q(attrs_col).alias("_j")), "batch_month", "_j")
-    # The per-batch field summary is small (batches × distinct field paths); it drives the loop.
-    summary: dict = {}
-    per_field_rows = per_field.collect()
-    for r in per_field_rows:
-        typ = spark_type(r["types"])
-        if typ is not None:
-            summary.setdefault(r["batch"], {})[r["field"]] = typ
-    months = sorted({r["batch"] for r in per_field_rows} | set(_staged_batches(spark, staged_path)))
+    keyed = rows.select(batch.alias("batch_month"), q(attrs_col).alias("_j"))
+    per_field, per_batch = field_types(keyed, "batch_month", "_j")
+    common = (per_field.groupBy("field").agg(F.sum("rows_holding").alias("n")).orderBy(F.desc("n"), "field")
+              .limit(MOST_COLUMNS).select("field"))
+    summary: dict = {r["batch"]: {} for r in per_batch.collect() if r["batch"] is not None}
+    for r in per_field.where(F.col("batch").isNotNull()).join(common, "field").collect():
+        if (typ := spark_type(r["types"])) is not None:
+            summary[r["batch"]][r["field"]] = typ
     schema: dict[str, str] = {}
     log = []
-    for month in months:
-        schema, changes = evolve(schema, summary.get(month, {}))
+    for month in sorted(summary):
+        schema, changes = evolve(schema, summary[month])
         log.extend((month, *c) for c in changes)
-        part = keyed.where(F.col("batch_month") == F.lit(month))
-        part = part.select(*[q(c) for c in rows.columns], *attribute_columns(q(attrs_col), schema), "batch_month")
-        (part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("batch_month").parquet(path))
-    log_df = spark.createDataFrame(log, "batch_month date, field string, change string, from_type string, "
-                                        "to_type string")
-    log_df.coalesce(1).write.mode("overwrite").json(f"{path}/_evolution")
-    state = {"schema": schema, "batches": [m.isoformat() for m in months]}
-    spark.createDataFrame([(json.dumps(state),)], "state string").coalesce(1).write.mode("overwrite").text(
-        f"{path}/_schema")
-    remove_own_folder(spark, staged_path)
-    return log_df
-
-
-def _staged_batches(spark: SparkSession, staged_path: str) -> list:
-    """Batch values of the staged partition folders (a listing, no data read)."""
-    from datetime import date
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(staged_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
-    for status in fs.listStatus(root):
-        name = status.getPath().getName()
-        if name.startswith("batch_month=") and "HIVE_DEFAULT" not in name:
-            out.append(date.fromisoformat(name.split("=", 1)[1]))
-    return out
-
-
-def read_evolved(spark: SparkSession, path: str, base_columns: Sequence[str]) -> DataFrame:
-    """The published table with every partition cast to the latest attribute schema."""
-    state = json.loads(spark.read.text(f"{path}/_schema").first()[0])
-    wanted = [(column_name(f), t) for f, t in sorted(state["schema"].items())]
-    out = None
-    for month in state["batches"]:
-        part = spark.read.parquet(f"{path}/batch_month={month}")
-        cols = [q(c) for c in base_columns]
-        for name, typ in wanted:
-            cols.append((q(name) if name in part.columns else F.lit(None)).cast(typ).alias(name))
-        frame = part.select(*cols, F.lit(month).cast("date").alias("batch_month"))
-        out = frame if out is None else out.unionByName(frame)
-    return out
+    return schema, rows.sparkSession.createDataFrame(
+        log, "batch_month date, field string, change string, from_type string, to_type string")
+
+
+def publish_evolving(rows: DataFrame, path: str, batch: Column, attrs_col: str = "attrs") -> DataFrame:
+    """Publish ``rows`` into ``path``, partitioned by ``batch_month``, with their attributes as columns.
+
+    Returns the evolution log, which is also written to ``<path>_evolution``.
+    """
+    schema, log = plan_evolution(rows, batch, attrs_col)
+    table = rows.select(*[q(c) for c in rows.columns], *attribute_columns(q(attrs_col), schema), batch.alias("batch_month"))
+    write_partitioned_parquet(table, path, ["batch_month"])
+    log.coalesce(1).write.mode("overwrite").json(f"{path.rstrip('/')}_evolution")
+    return log

@@ -10,16 +10,16 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medallion.config import RunClock, Thresholds, utc
 from medallion.functions.columns import ntz_literal, q
 from medallion.operators import (anomaly, approximate, changes, clean, drift, gold, governance, identity, insurance,
-                                 models, quality, rules)
+                                 models, quality, rules, validation)
 from medallion.operators import donors as donors_ops
 from medallion.plans import evolution, silver
-from medallion.session import read_table, scratch_path
+from medallion.session import read_table, scratch_path, shared_dir
 from medallion.sources import writers
 
 # The fixed processing instant of the published silver runs.
@@ -183,6 +183,13 @@ def dq_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     return drift.schema_drift(raw, "attrs", F.trunc(F.to_date(q("timestamp")), "month"), date(2024, 1, 1))
 
 
+def feed_validation(spark: SparkSession, root: str) -> DataFrame:
+    """NULLs, types, rules, schema drift and duplicates of the raw feed in one result with a pass mark of 0.95."""
+    raw = _raw(spark, root)
+    fields = drift.compared_fields(raw, "attrs", F.trunc(F.to_date(q("timestamp")), "month"), date(2024, 1, 1))
+    return validation.validate_feed(raw, rules.record_coercions(), rules.record_rules(), fields)
+
+
 # --- gold --------------------------------------------------------------------------------------
 
 def gold_aggregate(spark: SparkSession, root: str) -> DataFrame:
@@ -472,7 +479,7 @@ def silver_catalog_publish(spark: SparkSession, root: str) -> DataFrame:
     """Silver records published as the partitioned catalog table silver.records (replacing any earlier run)."""
     rows, _ = silver.bronze_to_silver(_raw(spark, root), _silver_options())
     writers.publish_table(rows, "silver.records", ["year", "month"],
-                          location=scratch_path(spark, "silver_records_table"))
+                          location=f"{shared_dir(spark)}/medallion/tables/silver_records")
     return spark.sql("SELECT * FROM silver.records").select(
         *SILVER_COLUMNS, "year", "month", "day", "data_quality_score")
 
@@ -502,22 +509,22 @@ def record_anomaly_scores(spark: SparkSession, root: str) -> DataFrame:
     return anomaly.anomaly_scores(_raw(spark, root))
 
 
+def _evolving_records(spark: SparkSession, root: str) -> tuple[DataFrame, Column]:
+    rows = silver.clean_records(_raw(spark, root), silver.SilverOptions(clock=RunClock(SILVER_RUN_TS), partition=False))
+    return rows, F.trunc(F.to_date(F.coalesce(q("timestamp"), q("ingested_at"))), "month")
+
+
 def schema_evolution_merge(spark: SparkSession, root: str) -> DataFrame:
-    """Silver records published month by month while their attributes drift, read back on the evolved schema."""
-    raw = _raw(spark, root)
-    rows = silver.clean_records(raw, silver.SilverOptions(clock=RunClock(SILVER_RUN_TS), partition=False))
-    batch = F.trunc(F.to_date(F.coalesce(q("timestamp"), q("ingested_at"))), "month")
+    """Silver records with their drifting attributes as columns, published by month and read back."""
+    rows, batch = _evolving_records(spark, root)
     path = scratch_path(spark, "silver_evolving")
     evolution.publish_evolving(rows, path, batch)
-    return evolution.read_evolved(spark, path, rows.columns)
+    return spark.read.parquet(path)
 
 
 def schema_evolution_log(spark: SparkSession, root: str) -> DataFrame:
-    """The attribute schema changes made while publishing the records month by month."""
-    raw = _raw(spark, root)
-    rows = silver.clean_records(raw, silver.SilverOptions(clock=RunClock(SILVER_RUN_TS), partition=False))
-    batch = F.trunc(F.to_date(F.coalesce(q("timestamp"), q("ingested_at"))), "month")
-    return evolution.publish_evolving(rows, scratch_path(spark, "silver_evolving"), batch)
+    """The attribute schema changes, month by month, that publishing the records brings."""
+    return evolution.plan_evolution(*_evolving_records(spark, root))[1]
 
 
 def dq_column_profile_all_tables(spark: SparkSession, root: str) -> DataFrame:

@@ -28,9 +28,9 @@ from medallion.streaming.common import (epoch_folder, latest_per_key, list_epoch
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json",
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """A landing folder as a stream; files are taken oldest first, each exactly once."""
+    """A landing folder with its sub-folders as a stream; files are taken oldest first, each exactly once."""
     reader = (spark.readStream.format(fmt).schema(schema)
-              .option("timestampNTZFormat", MICROS_NTZ_FORMAT))
+              .option("timestampNTZFormat", MICROS_NTZ_FORMAT).option("recursiveFileLookup", True))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(path)

@@ -98,3 +98,14 @@ def test_catalog_table_holds_every_silver_row(spark, sf0001):
 def test_quality_detail_has_a_row_per_column(spark, sf0001):
     rows = runs.run_quality_detail(spark, sf0001).collect()
     assert [sum(r.stage == s for r in rows) for s in ("initial", "final")] == [12, 21]
+
+
+def test_feed_validation_agrees_with_the_single_reports(spark, sf0001):
+    rows = {r.check_name: r for r in runs.feed_validation(spark, sf0001).collect()}
+    report = runs.dq_report(spark, sf0001).first()
+    failed = runs.coerce_types(spark, sf0001).agg(F.sum(F.size("failed_columns"))).first()[0]
+    assert (rows["nulls"].checked, rows["nulls"].failed) == (12 * report.total_records, report.null_cells)
+    assert (rows["duplicates"].failed, rows["types"].failed) == (report.duplicate_records, failed)
+    assert rows["rules"].failed == runs.dq_rule_check(spark, sf0001).agg(F.sum("failed_rows")).first()[0]
+    assert rows["drift"].failed == runs.dq_schema_drift(spark, sf0001).count() < rows["drift"].checked
+    assert rows["overall"].score == pytest.approx(sum(r.score for n, r in rows.items() if n != "overall") / 5)
