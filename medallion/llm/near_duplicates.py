@@ -218,7 +218,8 @@ def _links_between_groups(candidates: DataFrame, roots: DataFrame, sets: DataFra
               .withColumn("target_part", F.expr("cast(pmod(xxhash64(doc, 1), target_parts) AS int)"))
               .withColumn("probe_part", F.expr("cast(pmod(xxhash64(doc, 2), probe_parts) AS int)"))
               .withColumn("cell", F.explode(F.expr(cells)))
-              .select("doc", "band", "root", "cell.p", "cell.q", (F.col("cell.p") == F.col("target_part")).alias("is_target"),
+              .select("doc", "band", "root", "cell.p", "cell.q",
+                      (F.col("cell.p") == F.col("target_part")).alias("is_target"),
                       ((F.col("cell.q") == F.col("probe_part")) & (F.col("root") != F.col("main"))).alias("is_probe")))
     return (placed.join(sets, "doc").groupBy("band", "p", "q")
             .applyInArrow(_joining_links(percent), "doc bigint, hub bigint").distinct())
@@ -226,8 +227,8 @@ def _links_between_groups(candidates: DataFrame, roots: DataFrame, sets: DataFra
 
 def without_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """``docs`` without the documents that ``near_duplicates`` does not keep. Rows that share a doc_id stay together."""
-    dropped = near_duplicates(docs, **options).where("NOT kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("dropped"))
-    dropped = sent_if_small(dropped)
+    grouped = near_duplicates(docs, **options)
+    dropped = sent_if_small(grouped.where("NOT kept AND doc_id IS NOT NULL").select(F.col("doc_id").alias("dropped")))
     return docs.join(dropped, docs["doc_id"].cast("bigint") == dropped["dropped"], "left_anti")
 
 

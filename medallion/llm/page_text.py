@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from medallion.llm.staging import text_slices
 from medallion.session import read_table
 
-#: Comments, declarations and tags. A quoted value may hold ">"; if its quote is not closed soon, the tag ends at the first ">".
-_MARKUP = re.compile(r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*(?:>|\Z)|</?([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]{0,4096}+\"|'[^']{0,4096}+')*+)>"
+#: Comments, declarations and tags. A quoted value may hold ">"; if its quote is not closed soon, the tag ends at the
+#: first ">".
+_MARKUP = re.compile(r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*(?:>|\Z)"
+                     r"|</?([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]{0,4096}+\"|'[^']{0,4096}+')*+)>"
                      r"|</?([a-zA-Z][^\s/>]*+)([^>]*+)>", re.DOTALL)
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _SPACES = re.compile(r"[ \t\n\r\f]+")

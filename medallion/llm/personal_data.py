@@ -1,9 +1,9 @@
 """Personal data in whole texts: fixed formats, extended by weak supervision.
 
-Fixed patterns find e-mail addresses, IPv4 addresses, payment cards and international phone numbers; these spans always
-count. Wider patterns propose more candidates: national phone numbers, spelled-out e-mail addresses and credentials. On every
-candidate three labelers vote yes, no or nothing: its format, words from a gazetteer before it, and the characters around
-it. Expectation maximisation over the counts of vote patterns estimates how reliable each labeler is and how probable each
+Fixed patterns find e-mail addresses, IPv4 addresses, payment cards and international phone numbers; these spans
+always count. Wider patterns propose more candidates: national phone numbers, spelled-out e-mail addresses and
+credentials. On every candidate three labelers vote yes, no or nothing: its format, words from a gazetteer before it,
+and the characters around it. Expectation maximisation over the counts of vote patterns estimates how reliable each labeler is and how probable each
 pattern makes personal data. On these probabilities a span classifier is trained, which decides on the wider candidates.
 
 All work on texts and candidates is done with Spark functions. Only counts per vote pattern and per combination of span
@@ -82,14 +82,16 @@ def _with_votes(candidates: DataFrame) -> DataFrame:
              .when(F.col("pattern") == "phone", n.between(8, 15)).otherwise(F.col("pattern") == "email"))
     vote = lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(0)
     spelled = F.col("hit").rlike(r"\A(?:AKIA[0-9A-Z]{16}|(?=.*[a-f])[0-9a-f]{16,}|gh[a-z]_[0-9A-Za-z]{20,})\z")
+    grouped = F.col("hit").rlike(r"\A\(?[2-9][0-9]{2}\)?[ .-][0-9]{3}[ .-][0-9]{4}\z")
     form = (F.when(F.col("pattern").isin(*FIXED), vote(valid, ~valid))
             .when(F.col("pattern") == "credential", vote(spelled, n == F.length("hit")))
-            .when(F.col("pattern") == "national_phone", vote(F.col("hit").rlike(r"\A\(?[2-9][0-9]{2}\)?[ .-][0-9]{3}[ .-][0-9]{4}\z"), n > 11))
+            .when(F.col("pattern") == "national_phone", vote(grouped, n > 11))
             .otherwise(1))
     words = F.lower("before")
     known = F.lit(0)
     for name, (yes, no) in GAZETTEER.items():
-        known = F.when(kind == name, vote(words.rlike(rf"(?:{yes})\w*\W*\z"), words.rlike(rf"(?:{no})\w*\W*\z"))).otherwise(known)
+        spoken = vote(words.rlike(rf"(?:{yes})\w*\W*\z"), words.rlike(rf"(?:{no})\w*\W*\z"))
+        known = F.when(kind == name, spoken).otherwise(known)
     around = F.when(F.col("before").rlike(r"[:=]\s*[\"'(<]?\z"), 1).when(
         F.col("before").rlike(r"[/#$€£%]\z") | F.col("after").rlike(r"\A[%/°€$£]"), -1).otherwise(0)
     shape = lambda c: (F.when(c == "", "edge").when(c.rlike(r"\s"), "space").when(c.rlike(r"[\"'=:<>(]"), "mark")
@@ -102,7 +104,8 @@ def _with_votes(candidates: DataFrame) -> DataFrame:
                     form.alias(VOTES[0]), known.alias(VOTES[1]), around.alias(VOTES[2]),
                     F.floor(F.log2(F.length("hit"))).cast("int").cast("string").alias(FEATURES[0]),
                     F.floor(4 * n / F.length("hit")).cast("int").cast("string").alias(FEATURES[1]),
-                    shape(F.right("before", F.lit(1))).alias(FEATURES[2]), shape(F.left("after", F.lit(1))).alias(FEATURES[3])))
+                    shape(F.right("before", F.lit(1))).alias(FEATURES[2]),
+                    shape(F.left("after", F.lit(1))).alias(FEATURES[3])))
 
 
 def vote_probabilities(counts: dict[tuple, int], rounds: int = 100) -> dict[tuple, float]:
@@ -120,7 +123,6 @@ def vote_probabilities(counts: dict[tuple, int], rounds: int = 100) -> dict[tupl
             for real, weight in ((True, chance[p] * count), (False, (1 - chance[p]) * count)):
                 share[p[0], real] += weight
                 for labeler, vote in enumerate(p[1:]):
-                    # A vote is worth more than its labeler's share of errors, so it cannot come to mean its opposite.
                     seen[labeler, real, vote] += weight
                     total[labeler, real] += weight
         for p in counts:
@@ -128,6 +130,7 @@ def vote_probabilities(counts: dict[tuple, int], rounds: int = 100) -> dict[tupl
             for labeler, vote in enumerate(p[1:]):
                 gain = math.log(seen[labeler, True, vote] / total[labeler, True]
                                 * total[labeler, False] / seen[labeler, False, vote])
+                # A labeler can prove useless, but its votes cannot come to mean their opposite.
                 odds += max(gain, 0) if vote > 0 else min(gain, 0) if vote < 0 else 0
             chance[p] = 1 / (1 + math.exp(-max(min(odds, 30), -30)))
     return chance
@@ -166,10 +169,10 @@ def span_score(voted: DataFrame) -> Column:
 def find_personal_data(docs: DataFrame, least_score: float = 2.0) -> DataFrame:
     """Spans of personal data in every row's whole ``text``.
 
-    Returns ``doc_id``, ``digest`` (a hash of the text) and ``spans``, an array of ``kind_no``, ``start``, ``end`` (code points,
-    ``end`` exclusive), ``kind``, ``fixed`` (of a fixed format) and ``clear`` (from where on no earlier span covers it), sorted by
-    kind and start. Candidates of the wider patterns need a score of ``least_score`` and may not overlap fixed formats. NULL and
-    empty texts have no spans. Rows that repeat each give a row; other columns are ignored.
+    Returns ``doc_id``, ``digest`` (a hash of the text) and ``spans``, an array sorted by kind and start of ``kind_no``,
+    ``start``, ``end`` (code points, ``end`` exclusive), ``kind``, ``fixed`` (of a fixed format) and ``clear`` (from where
+    on no earlier span covers it). Candidates of the wider patterns need a score of ``least_score`` and may not overlap
+    fixed formats. NULL and empty texts have no spans. Rows that repeat each give a row; other columns are ignored.
     """
     candidates = staged(_candidates(docs), "personal-data-candidates")
     voted = staged(_with_votes(candidates), "personal-data-votes")
@@ -181,9 +184,9 @@ def find_personal_data(docs: DataFrame, least_score: float = 2.0) -> DataFrame:
              .where("fixed OR (free_from <= start AND end <= free_to)"))
     placed = taken.withColumn("clear", F.greatest("start", F.max("end").over(earlier)))
     number = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind")).cast("int")
+    whole = lambda name: F.col(name).cast("bigint").alias(name)
     spans = placed.groupBy("row").agg(F.sort_array(F.collect_list(F.struct(
-        number.alias("kind_no"), F.col("start").cast("bigint").alias("start"), F.col("end").cast("bigint").alias("end"), "kind", "fixed",
-        F.col("clear").cast("bigint").alias("clear")))).alias("spans"))
+        number.alias("kind_no"), whole("start"), whole("end"), "kind", "fixed", whole("clear")))).alias("spans"))
     rows = candidates.where("i IS NULL OR i = 0").select("row", "doc_id", "digest").distinct()
     none = F.array().cast(spans.schema["spans"].dataType)
     return rows.join(spans, "row", "left").select("doc_id", "digest", F.coalesce("spans", none).alias("spans"))
@@ -193,7 +196,8 @@ def redact_personal_data(docs: DataFrame, **options) -> DataFrame:
     """``docs`` with every span of personal data in ``text`` replaced by its kind, like ``[email]``."""
     found = (find_personal_data(docs, **options).where("size(spans) > 0")
              .select(F.col("doc_id").alias("of_doc"), "digest", F.expr("""
-                 array_sort(transform(filter(spans, s -> s.end > s.clear), s -> struct(s.clear AS start, s.end AS end, s.kind AS kind)))
+                 array_sort(transform(filter(spans, s -> s.end > s.clear),
+                                      s -> struct(s.clear AS start, s.end AS end, s.kind AS kind)))
                  """).alias("spans")).dropDuplicates(["of_doc", "digest"]))
     # The document travels as one value, so its columns may have any names.
     whole = docs.select(F.struct("*").alias("doc"))

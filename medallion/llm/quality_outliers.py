@@ -54,7 +54,8 @@ def _text_statistics(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("bigint").alias("n_symbols"),
         F.regexp_count(text, F.lit(r"[A-Z]")).cast("bigint").alias("n_capitals"),
         F.regexp_count(text, F.lit(r"[.,;:!?]")).cast("bigint").alias("n_marks"))
-    done = ["doc_id", "lang", "source", "digest", "n_words", "word_chars", "n_symbols", "n_capitals", "n_marks", "n_dup_lines"]
+    done = ["doc_id", "lang", "source", "digest", "n_words", "word_chars", "n_symbols", "n_capitals", "n_marks",
+            "n_dup_lines"]
     hashed = split.select(
         "doc_id", "lang", "source", "digest", F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"), "n_symbols", "n_capitals", "n_marks",
@@ -68,10 +69,12 @@ def _text_statistics(docs: DataFrame) -> DataFrame:
     repeating = F.size("window") > F.size(F.array_distinct("window"))
     placed = windows.select(*done, F.when(repeating, F.sort_array(F.transform("window", lambda h, i: F.struct(
         h.alias("h"), i.alias("i"))))).alias("s"))
+    none = F.array().cast("array<int>")
     twice = F.zip_with("s", F.expr("slice(s, 2, size(s))"),
-                       lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(F.array().cast("array<int>")))
+                       lambda a, b: F.when(a["h"] == b["h"], F.array(a["i"], b["i"])).otherwise(none))
     starts = placed.select(*done, F.sort_array(F.array_distinct(F.flatten(twice))).alias("at"))
-    covered = F.zip_with("at", F.expr("slice(at, 2, size(at))"), lambda a, b: F.coalesce(F.least(b - a, F.lit(WINDOW)), F.lit(WINDOW)))
+    covered = F.zip_with("at", F.expr("slice(at, 2, size(at))"),
+                         lambda a, b: F.least(F.coalesce(b - a, F.lit(WINDOW)), F.lit(WINDOW)))
     return starts.select(*done, F.coalesce(F.aggregate(covered, F.lit(0), lambda total, n: total + n), F.lit(0))
                          .cast("bigint").alias("n_repeat_words"))
 
@@ -112,7 +115,10 @@ def _with_factor(groups: DataFrame, spreads: list[float]) -> DataFrame:
 
 
 def robust_estimates(vectors: DataFrame, spreads: dict[str, float]) -> DataFrame:
-    """Centre and covariance factor per ``lang`` and ``source``, and ``scale``, the median distance over the expected one."""
+    """Centre and covariance factor per ``lang`` and ``source``.
+
+    ``scale`` is the group's median distance over that of normal vectors, at least 1.
+    """
     shared_dir(vectors.sparkSession)
     names, size = list(spreads), len(spreads)
     pairs = [(i, j) for i in range(size) for j in range(i + 1)]
@@ -146,8 +152,9 @@ def quality_verdicts(docs: DataFrame, cut: float = CUT) -> DataFrame:
     """Statistics and verdict of every row of ``docs`` (``doc_id``, ``text``, ``lang``, ``source``).
 
     ``base_failed``: fewer than 20 words, or more than 30% of the words in repeated windows; NULL and empty texts
-    fail. ``digest`` is a hash of the row. ``kept``: passed this, and its statistics lie within ``cut`` of its group's robust centre. NULL languages and sources
-    are groups of their own. Rows that repeat each give a row; other columns are ignored.
+    fail. ``digest`` is a hash of the row. ``kept``: passed this, and its statistics lie within ``cut`` of its group's
+    robust centre. NULL languages and sources are groups of their own. Rows that repeat each give a row; other columns
+    are ignored.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED_PERCENT * F.col("n_words"))
     measured = _text_statistics(docs).withColumn("base_failed", failed)

@@ -58,7 +58,8 @@ def source_rates(docs: DataFrame, weights: DataFrame, share: float = 1.5, most:
               .groupBy("source", "part").agg(F.sum("size").alias("words")).withColumnRenamed("source", "of").checkpoint())
     sizes = ranges.groupBy("of").agg(F.sum("words").alias("source_size"))
     weights = weights.select("source", "weight")
-    sources = (sizes.join(weights, F.col("of").eqNullSafe(F.col("source"))).select("of", "weight", "source_size").checkpoint())
+    sources = (sizes.join(weights, F.col("of").eqNullSafe(F.col("source")))
+               .select("of", "weight", "source_size").checkpoint())
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     rates = (source_targets(sources, share, most).withColumn("whole", F.floor(rate))
              .withColumn("wanted", (rate - F.col("whole")) * F.col("source_size")))
@@ -76,7 +77,8 @@ def _with_copies(docs: DataFrame, weights: DataFrame, seed: int = 17, **options)
     rates = sent_if_small(source_rates(docs, weights, seed=seed, **options))
     extra = (_part("doc.doc_id", seed) <= F.col("bound")).cast("int")
     return (docs.select(F.struct("*").alias("doc")).join(rates, F.col("doc.source").eqNullSafe(F.col("of")), "left")
-            .select("doc", "source_size", "target", F.coalesce(F.col("whole") + extra, F.lit(0)).cast("int").alias("copies")))
+            .select("doc", "source_size", "target",
+                    F.coalesce(F.col("whole") + extra, F.lit(0)).cast("int").alias("copies")))
 
 
 def plan_mixture(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:

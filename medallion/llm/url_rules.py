@@ -111,7 +111,8 @@ parts AS (
            regexp_extract(rest, '^[^/?#]*([^?#]*)', 1) AS path
     FROM rest),
 fits AS (
-    SELECT page_id, arg_max(struct_pack(r := rules.host || rules.path, v := verdict), length(rules.host || rules.path)) AS best
+    SELECT page_id, arg_max(struct_pack(r := rules.host || rules.path, v := verdict),
+                            length(rules.host || rules.path)) AS best
     FROM parts JOIN rules ON (parts.host = rules.host OR ends_with(parts.host, '.' || rules.host))
                          AND starts_with(parts.path, rules.path)
     GROUP BY page_id)
