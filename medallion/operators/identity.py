@@ -115,11 +115,13 @@ def _compared_links(keys: DataFrame, *order: str) -> DataFrame:
     """
     sort = Window.partitionBy("key").orderBy(*order)
     before = {n: F.lag(n).over(sort) for n in ("first", "last")}
-    initial = (F.least(F.length("first"), F.length(before["first"])) == 1) & (F.left("first", F.lit(1)) == F.left(before["first"], F.lit(1)))
+    shortened = F.least(F.length("first"), F.length(before["first"])) == 1
+    initial = shortened & (F.left("first", F.lit(1)) == F.left(before["first"], F.lit(1)))
     same = _alike(F.col("last"), before["last"]) & (_alike(F.col("first"), before["first"]) | initial)
     names = keys.select("key", "first", "last").distinct().withColumn("_new", (~F.coalesce(same, F.lit(False))).cast("int"))
     runs = names.withColumn("_run", F.sum("_new").over(sort)).drop("_new")
-    return keys.join(runs, ["key", "first", "last"]).select("record_id", F.concat_ws("|", F.lit(order[0]), "key", "_run").alias("key"))
+    return (keys.join(runs, ["key", "first", "last"])
+            .select("record_id", F.concat_ws("|", F.lit(order[0]), "key", "_run").alias("key")))
 
 
 def fuzzy_matches(records: DataFrame) -> DataFrame:

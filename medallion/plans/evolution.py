@@ -8,8 +8,8 @@ compared with the table's schema so far:
 * a field missing from a batch is **retired** for that batch and stays a nullable column.
 
 The log of these changes needs only the fields and types per batch. The table is then written once, partitioned by
-batch, with the attributes as typed ``attrs_<path>`` columns of the final schema. Every value is read from the stored JSON text,
-so a number in a widened column keeps the digits it was written with.
+batch, with the attributes as typed ``attrs_<path>`` columns of the final schema. Every value is read from the stored
+JSON text, so a number in a widened column keeps the digits it was written with.
 """
 
 from __future__ import annotations

@@ -251,7 +251,8 @@ def silver_job(spark: SparkSession, job_name: str, bronze_path: str, silver_path
         landed = spark.read.parquet(staged_path)
         fields = [c for c in landed.columns if c not in (text, "_file")]
         # A record with one unfit value keeps its other fields; a broken file or line has none.
-        broken = F.col(text).isNotNull() & (F.coalesce(*[q(c).cast("string") for c in fields]).isNull() if fields else F.lit(True))
+        empty = F.coalesce(*[q(c).cast("string") for c in fields]).isNull() if fields else F.lit(True)
+        broken = F.col(text).isNotNull() & empty
         staged = landed.where(~broken).drop(text, "_file")
         unread = landed.where(broken).select(F.col("_file").alias("file"), F.col(text).alias("text"))
         corrupt = unread.select("file").distinct()
