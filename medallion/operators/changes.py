@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medallion.functions.columns import q, strict_iso_date, trim_lower
@@ -108,6 +108,26 @@ def merge_upsert(target: DataFrame, latest: DataFrame) -> DataFrame:
         F.when(upsert, F.col("change_ts")).otherwise(F.col("_t_updated_at")).alias("updated_at"))
 
 
+def record_history(target: DataFrame, changes: DataFrame) -> DataFrame:
+    """Every version of each key with the time it was valid, from the target state and the change feed.
+
+    A target row is valid from its ``updated_at``; later changes each end the version before them, and all but deletes
+    open a new one. Of changes at one instant only the last in the log counts. ``valid_to`` is NULL for the current
+    version. Arrival order does not matter.
+    """
+    start = target.select("id", *[q(c) for c in STATE_COLUMNS[1:-1]], q("updated_at").alias("valid_from"),
+                          F.lit("I").alias("op"))
+    last = distinct_changes(changes).groupBy("id", "change_ts").agg(
+        _winner(["seq", "change_id"], ["op", *CHANGE_VALUES]).alias("_w"))
+    applied = (last.join(target.select("id", q("updated_at").alias("_since")), "id", "left")
+               .where(F.col("_since").isNull() | (F.col("change_ts") > F.col("_since")))
+               .select("id", *[F.col(f"_w.{c}") for c in CHANGE_VALUES[:-1]],
+                       strict_iso_date(F.col("_w.date")).alias("event_date"), F.col("change_ts").alias("valid_from"), "_w.op"))
+    following = F.lead("valid_from").over(Window.partitionBy("id").orderBy("valid_from"))
+    return (start.unionByName(applied).withColumn("valid_to", following).where(F.col("op") != "D")
+            .select("id", "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"), *STATE_COLUMNS[1:-1]))
+
+
 def latest_record_state(raw: DataFrame) -> DataFrame:
     """Per record id: its current version across deliveries, with version and delivery counts.
 

@@ -118,13 +118,13 @@ def plan_evolution(rows: DataFrame, batch: Column, attrs_col: str = "attrs") ->
         log, "batch_month date, field string, change string, from_type string, to_type string")
 
 
-def publish_evolving(rows: DataFrame, path: str, batch: Column, attrs_col: str = "attrs") -> DataFrame:
+def publish_evolving(rows: DataFrame, path: str, batch: Column, attrs_col: str = "attrs") -> tuple[DataFrame, DataFrame]:
     """Publish ``rows`` into ``path``, partitioned by ``batch_month``, with their attributes as columns.
 
-    Returns the evolution log, which is also written to ``<path>_evolution``.
+    Returns the published table and the evolution log, which is also written to ``<path>_evolution``.
     """
     schema, log = plan_evolution(rows, batch, attrs_col)
     table = rows.select(*[q(c) for c in rows.columns], *attribute_columns(q(attrs_col), schema), batch.alias("batch_month"))
     write_partitioned_parquet(table, path, ["batch_month"])
     log.coalesce(1).write.mode("overwrite").json(f"{path.rstrip('/')}_evolution")
-    return log
+    return rows.sparkSession.read.schema(table.schema).parquet(path), log

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from medallion.config import RunClock, Thresholds, utc
 from medallion.functions.columns import ntz_literal, q
-from medallion.operators import (anomaly, approximate, changes, clean, drift, gold, governance, identity, insurance,
+from medallion.operators import (anomaly, approximate, changes, clean, drift, geography, gold, governance, identity, insurance,
                                  models, quality, rules, validation)
 from medallion.operators import donors as donors_ops
 from medallion.plans import evolution, silver
@@ -246,6 +246,19 @@ def record_merge_upsert(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def record_history(spark: SparkSession, root: str) -> DataFrame:
+    """Every version of each record from the June snapshot and the change feed, written as a table."""
+    history = changes.record_history(_snapshot(spark, root, date(2024, 6, 30)), read_table(spark, root, "record_changes"))
+    path = scratch_path(spark, "record_history")
+    history.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def geo_risk_grid(spark: SparkSession, root: str) -> DataFrame:
+    """Claim share of the raw records per one-degree map cell and its neighbours."""
+    return geography.risk_grid(_raw(spark, root))
+
+
 def latest_record_state(spark: SparkSession, root: str) -> DataFrame:
     """Current version of each record id with version and delivery counts."""
     return changes.latest_record_state(_raw(spark, root))
@@ -366,6 +379,16 @@ def loss_ratio_by_product_region(spark: SparkSession, root: str) -> DataFrame:
     return insurance.loss_ratio(_policies(spark, root), _claims(spark, root))
 
 
+def policyholder_overview(spark: SparkSession, root: str) -> DataFrame:
+    """Policy holders of both carriers with their policies, products and claims."""
+    return insurance.holder_overview(_policies(spark, root), _claims(spark, root))
+
+
+def loss_development(spark: SparkSession, root: str) -> DataFrame:
+    """Reported, claimed and paid totals of each loss month as they stand at the end of every later month."""
+    return insurance.loss_development(read_table(spark, root, "claims"))
+
+
 def policy_status_summary(spark: SparkSession, root: str) -> DataFrame:
     """Policies of both carriers by source, product and region: counts per status and active share."""
     return insurance.status_summary(_policies(spark, root))
@@ -517,9 +540,7 @@ def _evolving_records(spark: SparkSession, root: str) -> tuple[DataFrame, Column
 def schema_evolution_merge(spark: SparkSession, root: str) -> DataFrame:
     """Silver records with their drifting attributes as columns, published by month and read back."""
     rows, batch = _evolving_records(spark, root)
-    path = scratch_path(spark, "silver_evolving")
-    evolution.publish_evolving(rows, path, batch)
-    return spark.read.parquet(path)
+    return evolution.publish_evolving(rows, scratch_path(spark, "silver_evolving"), batch)[0]
 
 
 def schema_evolution_log(spark: SparkSession, root: str) -> DataFrame:

@@ -18,9 +18,12 @@ REPORTS = [
     "top_users_by_amount", "snapshot_diff", "cdc_net_changes", "record_merge_upsert", "latest_record_state",
     "retention_tiering", "pii_detect", "pii_mask", "subject_erasure", "row_lineage", "late_arrival_report",
     "policies_conform", "claims_silver", "claims_policy_link", "loss_ratio_by_product_region",
-    "claim_reporting_lag", "claim_status_durations", "policy_status_summary", "claims_monthly_by_peril", "donor_profiles_unify", "donor_rfm", "gifts_by_program_rollup",
+    "claim_reporting_lag", "claim_status_durations", "policy_status_summary", "claims_monthly_by_peril",
+    "donor_profiles_unify", "donor_rfm", "gifts_by_program_rollup",
     "donor_retention_cohorts", "marketing_audience", "approx_distinct_users_daily", "approx_amount_quantiles",
     "approx_heavy_hitters", "stratified_sample_records", "claim_fraud_model", "donor_lapse_model",
+    "run_quality_detail", "feed_validation", "record_history", "geo_risk_grid", "policyholder_overview", "loss_development",
+    "record_anomaly_scores", "fuzzy_donor_matching", "donor_identity_graph", "schema_evolution_merge", "schema_evolution_log",
 ]
 
 

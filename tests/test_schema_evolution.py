@@ -15,8 +15,8 @@ def test_widened_values_keep_their_text(spark, tmp_path):
         (3, "2024-02-01", '{"score": 7.10'), (4, "2024-02-01", None),
     ], "id bigint, day string, attrs string")
     path = str(tmp_path / "table")
-    log = evolution.publish_evolving(rows, path, F.to_date("day"))
-    found = {r.id: r for r in spark.read.parquet(path).collect()}
+    table, log = evolution.publish_evolving(rows, path, F.to_date("day"))
+    found = {r.id: r for r in table.collect()}
     assert [found[i].attrs_score for i in (1, 2, 3, 4)] == ["7", "n/a", None, None]
     assert found[1].attrs_big == "9007199254740993" and found[1].attrs_ok is True
     assert (found[1].attrs_a_b, found[2].attrs_a_b) == ("1", "in")
