@@ -296,6 +296,16 @@ def pii_mask(spark: SparkSession, root: str) -> DataFrame:
     return governance.mask_records(_raw(spark, root), PSEUDONYM_SALT)
 
 
+def erasure_status(spark: SparkSession, root: str) -> DataFrame:
+    """Which erasure requests still have personal data in the lake as of August 2024, where, and which are overdue."""
+    accounts = {name: read_table(spark, root, name).select(q("user_id").alias("subject"))
+                for name in ("raw_records", "record_snapshots", "record_changes")}
+    donors = read_table(spark, root, "donor_records").select("record_id", donors_ops.email_key(q("email")).alias("subject"))
+    given = read_table(spark, root, "gifts").select(q("donor_record_id").alias("record_id")).join(donors, "record_id")
+    emails = {"donor_records": donors.select("subject"), "gifts": given.select("subject")}
+    return governance.erasure_status(read_table(spark, root, "erasure_requests"), accounts, emails, date(2024, 8, 1))
+
+
 def subject_erasure(spark: SparkSession, root: str) -> DataFrame:
     """Requested subjects erased from the lake's tables; erased copies are written as new tables."""
     requests = read_table(spark, root, "erasure_requests")

@@ -286,28 +286,30 @@ def route_late_stream(spark: SparkSession, landing: str, silver_root: str, late_
 
 # --- first-arrival deduplication ---------------------------------------------------------------
 
+def first_arrivals(df: DataFrame, keys: Sequence[str], arrived: str) -> DataFrame:
+    """Per key, the row that arrived first (ties: the smallest row)."""
+    values = [c for c in df.columns if c not in keys]
+    first = df.groupBy(*keys).agg(F.min(F.struct(q(arrived).alias("_at"), *[q(c) for c in values])).alias("_first"))
+    return first.select(*[q(c) if c in keys else F.col(f"_first.{c}").alias(c) for c in df.columns])
+
+
 def dedup_stream(spark: SparkSession, landing: str, out_root: str, checkpoint: str, schema: T.StructType,
                  keys: Sequence[str] = ("id", "timestamp"), arrived: str = "ingested_at",
                  max_files_per_trigger: int | None = None) -> None:
     """Keep, per key, the row that arrived first, across micro-batches and restarts.
 
-    The earliest row per key is streaming aggregation state (a min over
-    (arrival, row) structs); each batch writes only the keys it changed.
+    Each micro-batch writes its own first arrivals and :func:`deduplicated` takes the earliest of them per key, so the
+    stream holds no state however many keys it has seen.
     """
-    values = [c for c in (f.name for f in schema.fields) if c not in keys]
     stream = read_landing(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
-    first = stream.groupBy(*keys).agg(F.min(F.struct(q(arrived).alias("_at"), *[q(c) for c in values]))
-                                      .alias("_first"))
-    updates = first.select(*keys, *[F.col(f"_first.{c}").alias(c) for c in values])
-    run_until_drained(updates.writeStream.outputMode("update")
-                      .foreachBatch(lambda batch, epoch_id: write_epoch(batch, out_root, epoch_id))
-                      .option("checkpointLocation", checkpoint))
+    run_until_drained(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, epoch_id: write_epoch(first_arrivals(batch, keys, arrived), out_root, epoch_id)))
 
 
 def deduplicated(spark: SparkSession, out_root: str, schema: T.StructType,
-                 keys: Sequence[str] = ("id", "timestamp")) -> DataFrame:
-    """The first-arrival rows: each key's value from its latest update."""
-    return latest_per_key(read_epochs(spark, out_root, schema), keys).select(*[f.name for f in schema.fields])
+                 keys: Sequence[str] = ("id", "timestamp"), arrived: str = "ingested_at") -> DataFrame:
+    """The first-arrival rows over all micro-batches."""
+    return first_arrivals(read_epochs(spark, out_root, schema).drop("epoch"), keys, arrived)
 
 
 # --- running totals ----------------------------------------------------------------------------

@@ -71,3 +71,20 @@ def test_loss_development_equals_plain_python(spark, sf001):
         before = expected.get((loss, as_of - 1), [0] * 4)[3]
         assert r.development_month == as_of - loss
         assert r.paid_factor == (pytest.approx(float(r.paid_total) / float(before)) if before else None)
+
+
+def test_erasure_status_counts_rows_per_request(spark, sf0001):
+    table = lambda name: spark.read.parquet(f"{sf0001}/{name}.parquet").collect()
+    key = lambda email: email.strip(" ").lower() if email else None
+    donors = {r.record_id: key(r.email) for r in table("donor_records")}
+    held = {name: Counter(r.user_id for r in table(name)) for name in ("raw_records", "record_snapshots", "record_changes")}
+    by_email = {"donor_records": Counter(donors.values()), "gifts": Counter(donors.get(r.donor_record_id) for r in table("gifts"))}
+    expected = {}
+    for r in table("erasure_requests"):
+        if r.scope.strip(" ").lower() == "all":
+            found = {n: c[r.subject_user_id] for n, c in held.items() if r.subject_user_id is not None}
+            found |= {n: c[key(r.subject_email)] for n, c in by_email.items() if key(r.subject_email)}
+            expected[r.request_id] = sum(found.values()), sorted(n for n, k in found.items() if k)
+    rows = runs.erasure_status(spark, sf0001).collect()
+    assert {r.request_id: (r.rows_held, r.tables_held) for r in rows} == expected and len(rows) == len(expected)
+    assert all((r.status == "clear") == (r.rows_held == 0) for r in rows)

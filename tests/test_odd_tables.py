@@ -22,7 +22,7 @@ REPORTS = [
     "donor_profiles_unify", "donor_rfm", "gifts_by_program_rollup",
     "donor_retention_cohorts", "marketing_audience", "approx_distinct_users_daily", "approx_amount_quantiles",
     "approx_heavy_hitters", "stratified_sample_records", "claim_fraud_model", "donor_lapse_model",
-    "run_quality_detail", "feed_validation", "record_history", "geo_risk_grid", "policyholder_overview", "loss_development",
+    "erasure_status", "run_quality_detail", "feed_validation", "record_history", "geo_risk_grid", "policyholder_overview", "loss_development",
     "record_anomaly_scores", "fuzzy_donor_matching", "donor_identity_graph", "schema_evolution_merge", "schema_evolution_log",
 ]
 
