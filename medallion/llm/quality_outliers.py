@@ -23,8 +23,8 @@ MIN_WORDS, MOST_REPEATED_PERCENT = 20, 30
 
 #: Share of a group's documents that its estimate rests on.
 CORE = 0.75
-#: Squared distance beyond which a document is rejected; about one in 1e11 normal vectors of four numbers lies there.
-CUT = 55.0
+#: Squared distance beyond which a document is rejected: one in 1,000 normal vectors of four numbers lies there (chi-square).
+CUT = 18.47
 MOST_STEPS = 12
 
 #: The compared numbers and the spread that each may always have, so that a group of equal texts rejects no slight change.

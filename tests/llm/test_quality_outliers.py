@@ -33,6 +33,13 @@ def test_outliers_go_and_ordinary_documents_stay(spark):
     assert sorted(r.doc_id for r in without_poor_documents(docs).collect()) == list(range(400))
 
 
+def test_menus_go(spark):
+    """Menus made up for the test: every fourth word is followed by a bar."""
+    good = [(k, sentence(k, 40 + k % 50), "en", "a") for k in range(200)]
+    menus = [(1000 + k, re.sub(r"((?:\S+ ){4})", r"\1| ", sentence(k, 60)), "en", "a") for k in range(5)]
+    assert sorted(r.doc_id for r in without_poor_documents(documents(spark, good + menus)).collect()) == list(range(200))
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows())
     assert quality_verdicts(docs).count() == len(odd_rows())
