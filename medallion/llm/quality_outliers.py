@@ -23,8 +23,8 @@ MIN_WORDS, MOST_REPEATED_PERCENT = 20, 30
 
 #: Share of a group's documents that its estimate rests on.
 CORE = 0.75
-#: Squared distance beyond which a document is rejected: one in 1,000 normal vectors of four numbers lies there (chi-square).
-CUT = 18.47
+#: Squared distance beyond which a document is rejected: one in 1,000 normal vectors of five numbers lies there (chi-square).
+CUT = 20.52
 MOST_STEPS = 12
 
 #: The compared numbers and the spread that each may always have, so that a group of equal texts rejects no slight change.
@@ -33,6 +33,7 @@ VECTOR = {
     "capital_share": ("sqrt(n_capitals / word_chars)", 0.05),
     "mark_share": ("sqrt(n_marks / word_chars)", 0.05),
     "word_length": ("ln(word_chars / n_words)", 0.1),
+    "echo_share": ("n_echoes / n_words", 0.05),
 }
 
 
@@ -40,7 +41,7 @@ def _text_statistics(docs: DataFrame) -> DataFrame:
     """Statistics of every row's whole ``text``; NULL counts as a text without words.
 
     Words are runs of other characters than space and the control characters 9 to 13. ``n_repeat_words`` counts the words
-    inside eight-word windows that the text holds twice or more.
+    inside eight-word windows that the text holds twice or more, ``n_echoes`` the words equal to the word before.
     """
     text = F.coalesce("text", F.lit(""))
     trimmed = F.regexp_replace(text, r"\A[\x20\x09-\x0D]++|[\x20\x09-\x0D]++\z", "")
@@ -55,11 +56,13 @@ def _text_statistics(docs: DataFrame) -> DataFrame:
         F.regexp_count(text, F.lit(r"[A-Z]")).cast("bigint").alias("n_capitals"),
         F.regexp_count(text, F.lit(r"[.,;:!?]")).cast("bigint").alias("n_marks"))
     done = ["doc_id", "lang", "source", "digest", "n_words", "word_chars", "n_symbols", "n_capitals", "n_marks",
-            "n_dup_lines"]
+            "n_dup_lines", "n_echoes"]
     hashed = split.select(
         "doc_id", "lang", "source", "digest", F.size("words").cast("bigint").alias("n_words"),
         F.length(F.array_join("words", "")).cast("bigint").alias("word_chars"), "n_symbols", "n_capitals", "n_marks",
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("bigint").alias("n_dup_lines"),
+        F.expr("size(filter(zip_with(words, slice(words, 2, size(words)), (a, b) -> a = b), same -> same))")
+        .cast("bigint").alias("n_echoes"),
         F.transform("words", lambda w: F.xxhash64(w)).alias("window"))
     # Hashes of 2, 4 and 8 successive words, each from two of the length before.
     for reach in (1, 2, 4):

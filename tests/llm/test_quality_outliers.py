@@ -40,6 +40,15 @@ def test_menus_go(spark):
     assert sorted(r.doc_id for r in without_poor_documents(documents(spark, good + menus)).collect()) == list(range(200))
 
 
+def test_stuttering_texts_go(spark):
+    """Stutters made up for the test: every word is said five to eight times, so no eight words occur twice."""
+    good = [(k, sentence(k, 40 + k % 50), "en", "a") for k in range(200)]
+    stutters = [(1000 + k, " ".join(w for w in sentence(k, 30).split() for _ in range(5 + k)), "en", "a") for k in range(4)]
+    doubled = [(2000, sentence(7, 30) + " so so " + sentence(8, 20), "en", "a")]
+    left = without_poor_documents(documents(spark, good + stutters + doubled))
+    assert sorted(r.doc_id for r in left.collect()) == [*range(200), 2000]
+
+
 def test_odd_rows(spark):
     docs = documents(spark, odd_rows())
     assert quality_verdicts(docs).count() == len(odd_rows())
