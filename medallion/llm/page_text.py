@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from medallion.llm.staging import text_slices
 from medallion.session import read_table
 
-#: Comments, declarations and tags. A quoted value may hold ">"; if its quote is not closed soon, the tag ends at the
-#: first ">".
-_MARKUP = re.compile(r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*(?:>|\Z)"
-                     r"|</?([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]{0,4096}+\"|'[^']{0,4096}+')*+)>"
-                     r"|</?([a-zA-Z][^\s/>]*+)([^>]*+)>", re.DOTALL)
+#: Comments, declarations and the starts of tags.
+_MARKUP = re.compile(r"<!--.*?(?:--!?>|\Z)|<[!?][^>]*(?:>|\Z)|</?([a-zA-Z][^\s/>]*+)", re.DOTALL)
+#: The rest of a tag. A quoted value of any length may hold ">"; if its quote is never closed, the tag ends at the first ">".
+_REST = re.compile(r"((?:[\s/]++|[^\s/>][^\s/>=]*+(?:\s*+=\s*+(?:\"[^\"]*+\"|'[^']*+'|(?![\"'])[^\s>]*+))?+)*+)>")
+_PLAIN_REST = re.compile(r"([^>]*+)>")
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
 _SPACES = re.compile(r"[ \t\n\r\f]+")
 _NO_BREAK = "\xa0"
@@ -236,18 +236,26 @@ class _Page:
 
 def page_text(markup: str) -> str:
     """The visible text of one page."""
-    page, at = _Page(), 0
+    page, at, rest_of_tag = _Page(), 0, _REST
     while (found := _MARKUP.search(markup, at)) is not None:
+        tag, rest = (found[1] or "").lower(), None
+        if tag:
+            rest = rest_of_tag.match(markup, found.end())
+            if rest is None:
+                # Every ">" left is quoted. Later tags are not tried again, so that the page is read in linear time.
+                rest_of_tag = _PLAIN_REST
+                rest = rest_of_tag.match(markup, found.end())
+            if rest is None:
+                break
         if found.start() > at:
             page.text(html.unescape(markup[at:found.start()]))
-        at = found.end()
-        tag = (found[1] or found[3] or "").lower()
+        at = (rest or found).end()
         if not tag:
             continue
         if markup[found.start() + 1] == "/":
             page.end(tag)
             continue
-        page.start(tag, found[2] or found[4] or "")
+        page.start(tag, rest[1])
         if tag in RAW:
             ending = re.compile(f"</{re.escape(tag)}(?=[\\s/>])", re.IGNORECASE).search(markup, at)
             stop = ending.start() if ending else len(markup)
@@ -255,7 +263,8 @@ def page_text(markup: str) -> str:
             at = stop
             if ending is None:
                 page.end(tag)
-    page.text(html.unescape(markup[at:]))
+    # What is left holds no whole tag, but may end in an open comment.
+    page.text(html.unescape(re.split("<[!?]", markup[at:], maxsplit=1)[0]))
     return page.finish()
 
 

@@ -26,6 +26,18 @@ def test_broken_markup():
     assert page_text("<a b='" * 2_000 + "x").endswith("x")
 
 
+def test_quoted_values_of_any_length():
+    long = "<p hidden>" * 1_000
+    assert page_text(f"""<p data-x="{long}">a <img src='{long}'>b</p>""") == "a b"
+    assert page_text(f"<p it's>a</p>{'b' * 5_000} isn't <i>c</i>") == f"a\n\n{'b' * 5_000} isn't c"
+    assert page_text("<p title='x>a <b>b</b>") == "a b"
+
+
+def test_broken_tags_take_linear_time():
+    assert page_text("<a b='" * 200_000 + "x").endswith("x")
+    assert page_text("<a b='>' " * 200_000 + "x").endswith("x")
+
+
 def test_extract_text_of_odd_rows(spark):
     rows = [(1, "<p>x", "t"), (2, None, "t"), (3, "", "t"), (None, "<b>y", "t"), (1, "<p>x", "t"), (4, "z" * 10**6, "t")]
     pages = spark.createDataFrame(rows, "page_id bigint, html string, text string")
