@@ -76,7 +76,7 @@ def identity_groups(records: DataFrame, max_email_records: int = 50) -> DataFram
 
 # Accented letters and the plain letters they fold to before phonetic coding.
 ACCENTED = "áàâäãåāçćčéèêëēíìîïīñńóòôöõøōśšúùûüūýÿźžłß"
-PLAIN = "aaaaaaaccceeeeeiiiiinnoooooooossuuuuuyyzzls"
+PLAIN = "aaaaaaaccceeeeeiiiiinnooooooossuuuuuyyzzls"
 
 
 def _fold(text):

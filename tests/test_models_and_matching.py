@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import unicodedata
 from datetime import datetime
 
 from pyspark.sql import functions as F
@@ -72,6 +73,12 @@ def test_schema_evolution_keeps_every_row(spark, sf0001):
     assert dict(out.dtypes)["attrs_score"] == "string"
 
 
+def test_accented_letters_fold_to_their_base_letter():
+    assert len(identity.ACCENTED) == len(identity.PLAIN)
+    without_base = {"ø": "o", "ł": "l", "ß": "s"}
+    assert identity.PLAIN == "".join(without_base.get(c, unicodedata.normalize("NFD", c)[0]) for c in identity.ACCENTED)
+
+
 def test_fuzzy_matching_keeps_different_people_apart(spark):
     # Made-up people who share a phone, a mailbox, a city, a postcode or the sound of a name, but are not one person.
     rows = [(1, "Robert", "Miller", "office@a.test", "555 111-2233", "Riverton", "12345"),
