@@ -13,7 +13,7 @@ cuts the lineage and lets a lost executor recompute only the current round.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from medallion.functions.columns import q
@@ -104,24 +104,54 @@ def fuzzy_keys(records: DataFrame) -> DataFrame:
 
 def _alike(a: Column, b: Column) -> Column:
     """Equal but for one typo, or two in a longer name."""
-    return F.levenshtein(a, b) <= F.when(F.least(F.length(a), F.length(b)) >= 8, 2).when(F.length(a) <= 3, 0).otherwise(1)
+    shorter, longer = F.least(F.length(a), F.length(b)), F.greatest(F.length(a), F.length(b))
+    return F.levenshtein(a, b) <= F.when(shorter >= 8, 2).when(longer <= 3, 0).otherwise(1)
 
 
-def _compared_links(keys: DataFrame, *order: str) -> DataFrame:
-    """(record_id, key) links between records whose names agree, found by comparing neighbours in name order.
+def _one_letter_removed(text: Column) -> Column:
+    return F.transform(F.sequence(F.lit(1), F.length(text)),
+                       lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
 
-    Each key's distinct names are sorted, and a new run starts where a name differs from the one before it. Records of
-    one run are linked, so a key that many people share costs one sort, not all pairs.
+
+def _alike_names(names: DataFrame, column: str) -> DataFrame:
+    """(key, column, other): every pair of alike values of one key, in both directions, and each value with itself.
+
+    Values that differ by at most n typos become equal when up to n letters are removed from each, so only values that
+    share such a remainder are compared.
+    """
+    value = F.col(column)
+    once = _one_letter_removed(value)
+    remainders = (F.when(F.length(value) >= 8, F.concat(F.array(value), once, F.flatten(F.transform(once, _one_letter_removed))))
+                  .when(F.length(value) > 3, F.concat(F.array(value), once)).otherwise(F.array(value)))
+    left = names.select("key", column).distinct().select("key", column, F.explode(F.array_distinct(remainders)).alias("_rest"))
+    right = left.withColumnRenamed(column, "other")
+    return left.join(right, ["key", "_rest"]).where(_alike(value, F.col("other"))).select("key", column, "other").distinct()
+
+
+def _name_links(keys: DataFrame) -> DataFrame:
+    """(record_id, key) links between all records of a key whose names agree.
+
+    An abbreviated first name that fits several people of a key joins the first of them, so that it does not make them one.
     """
-    sort = Window.partitionBy("key").orderBy(*order)
-    before = {n: F.lag(n).over(sort) for n in ("first", "last")}
-    shortened = F.least(F.length("first"), F.length(before["first"])) == 1
-    initial = shortened & (F.left("first", F.lit(1)) == F.left(before["first"], F.lit(1)))
-    same = _alike(F.col("last"), before["last"]) & (_alike(F.col("first"), before["first"]) | initial)
-    names = keys.select("key", "first", "last").distinct().withColumn("_new", (~F.coalesce(same, F.lit(False))).cast("int"))
-    runs = names.withColumn("_run", F.sum("_new").over(sort)).drop("_new")
-    return (keys.join(runs, ["key", "first", "last"])
-            .select("record_id", F.concat_ws("|", F.lit(order[0]), "key", "_run").alias("key")))
+    names = keys.groupBy("key", "first", "last").agg(F.min("record_id").alias("record_id"))
+    several = names.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    names = names.join(several, "key", "left_semi").checkpoint()
+    firsts = _alike_names(names, "first").withColumnRenamed("other", "first_2")
+    lasts = _alike_names(names, "last").withColumnRenamed("other", "last_2")
+    others = names.select("key", F.col("first").alias("first_2"), F.col("last").alias("last_2"), F.col("record_id").alias("with"))
+    typos = (names.join(lasts, ["key", "last"]).join(firsts, ["key", "first"]).join(others, ["key", "first_2", "last_2"])
+             .where(F.col("record_id") < F.col("with")).select("record_id", "with"))
+    initial = F.left("first_2", F.lit(1)).alias("first")
+    full = (others.where(F.length("first_2") > 1).groupBy("key", "last_2", initial)
+            .agg(F.min(F.struct("first_2", "with")).alias("full")))
+    abbreviated = (names.where(F.length("first") == 1).join(lasts, ["key", "last"]).join(full, ["key", "last_2", "first"])
+                   .groupBy("key", "first", "last", "record_id")
+                   .agg(F.min(F.struct(F.col("last") != F.col("last_2"), "full")).alias("best"))
+                   .select("record_id", F.col("best.full.with").alias("with")))
+    pairs = typos.unionByName(abbreviated).distinct()
+    pair = F.concat_ws("|", F.lit("pair"), "record_id", "with")
+    same = keys.select("record_id", F.concat_ws("|", F.lit("name"), "key", "first", "last").alias("key"))
+    return same.unionByName(pairs.select(F.explode(F.array("record_id", "with")).alias("record_id"), pair.alias("key")))
 
 
 def fuzzy_matches(records: DataFrame) -> DataFrame:
@@ -130,8 +160,8 @@ def fuzzy_matches(records: DataFrame) -> DataFrame:
     Two records are linked if they share a contact detail or a postcode and both their names agree but for typos or an
     abbreviated first name. Groups are the connected components. Records without a first or last name stay alone.
     """
-    keys = fuzzy_keys(records)
-    links = _compared_links(keys, "last", "first").unionByName(_compared_links(keys, "first", "last"))
+    shared_dir(records.sparkSession)
+    links = _name_links(fuzzy_keys(records).checkpoint()).checkpoint()
     groups = connected_components(records.select("record_id"), links)
     sizes = groups.groupBy("component_id").agg(F.count(F.lit(1)).cast("bigint").alias("group_size"))
     return (groups.join(sizes, "component_id")

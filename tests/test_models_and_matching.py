@@ -94,6 +94,16 @@ def test_fuzzy_matching_keeps_different_people_apart(spark):
     assert got[1] != got[2] and got[3] == 3 and got[4] == 4 and got[6] == 6 and got[7] == 7
 
 
+def test_fuzzy_matching_finds_alike_names_with_others_between(spark):
+    # Made-up people with one phone; Annabel sorts between Anna and Anne.
+    names = [("Anna", "Smith"), ("Annabel", "Smith"), ("Anne", "Smith"), ("Christopher", "Abernathy"), ("Cristofer", "Smith"),
+             ("Cristopher", "Abernaty")]
+    df = spark.createDataFrame([(i, *n, None, "555 111-2233", None) for i, n in enumerate(names)],
+                               "record_id long, first_name string, last_name string, email string, phone string, postcode string")
+    got = {r.record_id: r.match_group_id for r in identity.fuzzy_matches(df).collect()}
+    assert got == {0: 0, 1: 1, 2: 0, 3: 3, 4: 4, 5: 3}
+
+
 def test_fuzzy_groups_hold_one_name(spark, sf001):
     records = spark.read.parquet(f"{sf001}/donor_records.parquet")
     groups = identity.fuzzy_matches(records).join(records, "record_id").groupBy("match_group_id").agg(
