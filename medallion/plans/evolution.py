@@ -14,15 +14,16 @@ JSON text, so a number in a widened column keeps the digits it was written with.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from medallion.functions.columns import is_json_object, q
 from medallion.operators.drift import field_types
 from medallion.sources.writers import write_partitioned_parquet
 
-#: Attribute paths that may become columns.
+#: Attribute paths that may become columns; the others share the map column ``OTHERS``.
 MOST_COLUMNS = 1000
+OTHERS = "other_attrs"
 
 # Spark type of an attribute from the set of JSON types its values take.
 _SINGLE_TYPES = {"number": "double", "string": "string", "boolean": "boolean"}
@@ -95,36 +96,71 @@ def attribute_columns(attrs: Column, schema: dict[str, str]) -> list[Column]:
     return [_attribute(text, F.try_parse_json(text), f, t).alias(names[f]) for f, t in sorted(schema.items())]
 
 
-def plan_evolution(rows: DataFrame, batch: Column, attrs_col: str = "attrs") -> tuple[dict[str, str], DataFrame]:
-    """The final type of each attribute path and the log of changes, batch by batch.
-
-    Only the ``MOST_COLUMNS`` paths found in most rows are considered, so attributes keyed by ids do not become a
-    column each; the others stay readable in the JSON text.
-    """
+def _typed_fields(rows: DataFrame, batch: Column, attrs_col: str) -> tuple[DataFrame, DataFrame]:
+    """Per batch and attribute path its ``width`` (a place in ``_WIDTH``) and rows; and all batches."""
     keyed = rows.select(batch.alias("batch_month"), q(attrs_col).alias("_j"))
     per_field, per_batch = field_types(keyed, "batch_month", "_j")
-    common = (per_field.groupBy("field").agg(F.sum("rows_holding").alias("n")).orderBy(F.desc("n"), "field")
-              .limit(MOST_COLUMNS).select("field"))
-    summary: dict = {r["batch"]: {} for r in per_batch.collect() if r["batch"] is not None}
-    for r in per_field.where(F.col("batch").isNotNull()).join(common, "field").collect():
-        if (typ := spark_type(r["types"])) is not None:
-            summary[r["batch"]][r["field"]] = typ
-    schema: dict[str, str] = {}
-    log = []
-    for month in sorted(summary):
-        schema, changes = evolve(schema, summary[month])
-        log.extend((month, *c) for c in changes)
-    return schema, rows.sparkSession.createDataFrame(
-        log, "batch_month date, field string, change string, from_type string, to_type string")
-
-
-def publish_evolving(rows: DataFrame, path: str, batch: Column, attrs_col: str = "attrs") -> tuple[DataFrame, DataFrame]:
+    kinds = F.array_join(F.array_remove(F.split("types", ","), "null"), ",")
+    width = F.when(kinds == "boolean", 0).when(kinds == "number", 1).otherwise(2)
+    typed = per_field.where(F.col("batch").isNotNull() & (kinds != "object")).select("batch", "field", width.alias("width"),
+                                                                                     "rows_holding")
+    return typed, per_batch.where(F.col("batch").isNotNull()).select("batch")
+
+
+def _changes(typed: DataFrame, batches: DataFrame) -> DataFrame:
+    """The changes that ``evolve`` finds from batch to batch, for all attribute paths at once."""
+    since = typed.groupBy("field").agg(F.min("batch").alias("since"))
+    every = since.join(F.broadcast(batches), F.col("batch") >= F.col("since")).join(typed, ["batch", "field"], "left")
+    earlier = Window.partitionBy("field").orderBy("batch").rowsBetween(Window.unboundedPreceding, -1)
+    every = every.withColumn("old", F.max("width").over(earlier))
+    name = lambda width: F.when(width == 0, "boolean").when(width == 1, "double").when(width == 2, "string")
+    change = (F.when(F.col("old").isNull(), "added").when(F.col("width").isNull(), "retired")
+              .when(F.col("width") > F.col("old"), "widened").when(F.col("width") < F.col("old"), "narrowed_kept"))
+    return (every.select(F.col("batch").alias("batch_month"), "field", change.alias("change"), name(F.col("old")).alias("from_type"),
+                         name(F.when(F.col("width").isNotNull(), F.greatest("width", "old"))).alias("to_type"))
+            .where("change IS NOT NULL"))
+
+
+def plan_evolution(rows: DataFrame, batch: Column, attrs_col: str = "attrs") -> DataFrame:
+    """The log of changes of all attribute paths, batch by batch."""
+    return _changes(*_typed_fields(rows, batch, attrs_col))
+
+
+def _columns(typed: DataFrame, most: int) -> tuple[dict[str, str], list[str] | None]:
+    """Final types of the ``most`` paths found in most rows, and the top-level names that these hold completely.
+
+    The names are None if no path is left over.
+    """
+    fields = typed.groupBy("field").agg(F.max("width").alias("width"), F.sum("rows_holding").alias("n")).checkpoint()
+    types = sorted(_WIDTH, key=_WIDTH.get)
+    schema = {r["field"]: types[r["width"]] for r in fields.orderBy(F.desc("n"), "field").limit(most).collect()}
+    if fields.count() <= most:
+        return schema, None
+    tops = {f.split(".")[0] for f in schema}
+    top = F.split_part("field", F.lit("."), F.lit(1))
+    chosen = typed.sparkSession.createDataFrame([(f,) for f in schema], "field string")
+    split = (fields.join(chosen, "field", "left_anti").select(top.alias("top")).distinct()
+             .join(typed.sparkSession.createDataFrame([(t,) for t in tops], "top string"), "top", "left_semi"))
+    return schema, sorted((tops | set(schema)) - {r["top"] for r in split.collect()})
+
+
+def publish_evolving(rows: DataFrame, path: str, batch: Column, attrs_col: str = "attrs",
+                     most_columns: int = MOST_COLUMNS) -> tuple[DataFrame, DataFrame]:
     """Publish ``rows`` into ``path``, partitioned by ``batch_month``, with their attributes as columns.
 
+    If there are more than ``most_columns`` attribute paths, the map ``other_attrs`` holds the top-level attributes that the
+    columns do not hold completely, as text.
+
     Returns the published table and the evolution log, which is also written to ``<path>_evolution``.
     """
-    schema, log = plan_evolution(rows, batch, attrs_col)
-    table = rows.select(*[q(c) for c in rows.columns], *attribute_columns(q(attrs_col), schema), batch.alias("batch_month"))
+    typed, batches = _typed_fields(rows, batch, attrs_col)
+    log = _changes(typed, batches)
+    schema, held = _columns(typed, most_columns)
+    others = [] if held is None else [F.map_filter(
+        F.from_json(F.when(is_json_object(q(attrs_col)), q(attrs_col)), "map<string,string>"),
+        lambda name, _: ~name.isin(held)).alias(OTHERS)]
+    table = rows.select(*[q(c) for c in rows.columns], *attribute_columns(q(attrs_col), schema), *others,
+                        batch.alias("batch_month"))
     write_partitioned_parquet(table, path, ["batch_month"])
-    log.coalesce(1).write.mode("overwrite").json(f"{path.rstrip('/')}_evolution")
+    log.write.mode("overwrite").json(f"{path.rstrip('/')}_evolution")
     return rows.sparkSession.read.schema(table.schema).parquet(path), log

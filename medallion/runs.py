@@ -555,7 +555,7 @@ def schema_evolution_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def schema_evolution_log(spark: SparkSession, root: str) -> DataFrame:
     """The attribute schema changes, month by month, that publishing the records brings."""
-    return evolution.plan_evolution(*_evolving_records(spark, root))[1]
+    return evolution.plan_evolution(*_evolving_records(spark, root))
 
 
 def dq_column_profile_all_tables(spark: SparkSession, root: str) -> DataFrame:

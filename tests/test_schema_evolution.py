@@ -28,3 +28,21 @@ def test_widened_values_keep_their_text(spark, tmp_path):
 def test_log_equals_that_of_the_publishing_run(spark, sf0001):
     rows = runs.schema_evolution_log(spark, sf0001).collect()
     assert {r.change for r in rows} >= {"added", "widened", "retired"}
+
+
+def test_attributes_beyond_the_columns_are_logged_and_kept(spark, tmp_path):
+    rows = spark.createDataFrame([
+        (1, "2024-01-01", '{"a": 1, "geo": {"x": 1, "y": 2}, "rare": 5}'), (2, "2024-02-01", '{"a": 2, "geo": {"x": 3}, "rare": "s"}'),
+        (3, "2024-03-01", '{"a": 3, "geo": {"x": 4}}'),
+    ], "id bigint, day string, attrs string")
+    table, log = evolution.publish_evolving(rows, str(tmp_path / "table"), F.to_date("day"), most_columns=2)
+    found = {r.id: r for r in table.collect()}
+    assert (found[1].attrs_a, found[1].attrs_geo_x) == (1, 1) and "attrs_rare" not in table.columns
+    assert found[1].other_attrs == {"geo": '{"x":1,"y":2}', "rare": "5"} and found[2].other_attrs["rare"] == "s"
+    expected, schema = set(), {}
+    months = {"2024-01-01": {"a": "double", "geo.x": "double", "geo.y": "double", "rare": "double"},
+              "2024-02-01": {"a": "double", "geo.x": "double", "rare": "string"}, "2024-03-01": {"a": "double", "geo.x": "double"}}
+    for month, fields in months.items():
+        schema, changes = evolution.evolve(schema, fields)
+        expected |= {(month, *c) for c in changes}
+    assert {(str(r[0]), *r[1:]) for r in log.collect()} == expected
