@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medallion.llm.staging import text_slices
+from medallion.llm.staging import map_texts, text_slices
 from medallion.session import read_table
 
 #: Comments, declarations and the starts of tags.
@@ -77,7 +77,7 @@ class _Layout:
 
 
 class _Element:
-    __slots__ = ("tag", "displayed", "visible", "pre", "layout", "rows", "number", "span")
+    __slots__ = ("tag", "displayed", "visible", "pre", "layout", "rows", "number", "span", "depth")
 
     def __init__(self, tag: str, parent: _Element | None) -> None:
         self.tag = tag
@@ -85,35 +85,46 @@ class _Element:
         self.visible = parent.visible if parent else True
         self.pre = parent.pre if parent else False
         self.layout = parent.layout if parent else _Layout()
-        self.rows: list[list[tuple[list[str], int]]] = []
+        self.rows: list[list[tuple[list[str], int, int]]] = []
         self.number: int | None = None
-        self.span = 1
+        self.span = self.depth = 1
 
 
 def _whole(text: str | None, otherwise: int) -> int:
     return int(text) if text and re.fullmatch(r"-?[0-9]{1,9}", text) else otherwise
 
 
-def _aligned(rows: list[list[tuple[list[str], int]]]) -> list[str]:
-    """Table rows as lines, every column as wide as its widest cell of one column."""
-    widths: dict[int, int] = {}
+def _aligned(rows: list[list[tuple[list[str], int, int]]]) -> list[str]:
+    """Table rows as lines, every column as wide as its widest cell of one column.
+
+    A cell is (lines, columns, rows); one that spans several rows stands in the first and keeps its columns free below.
+    """
+    placed, taken = [], {}
     for row in rows:
-        column = 0
-        for lines, span in row:
-            widths[column] = max(widths.get(column, 0), *(map(len, lines) if span == 1 else ()), 0)
+        cells, column = [], 0
+        for lines, span, depth in row:
+            while taken.get(column, 0) > 0:
+                column += 1
+            cells.append((column, lines, span))
+            taken |= dict.fromkeys(range(column, column + span), depth)
             column += span
+        taken = {c: n - 1 for c, n in taken.items() if n > 1}
+        placed.append(cells)
+    widths: dict[int, int] = {}
+    for cells in placed:
+        for column, lines, span in cells:
+            widths[column] = max(widths.get(column, 0), *(map(len, lines) if span == 1 else ()), 0)
     starts, at = {}, 0
     for column in sorted(widths):
         starts[column] = at
         at += widths[column] + 2 if widths[column] else 0
     result = []
-    for row in rows:
-        for k in range(max((len(lines) for lines, _ in row), default=0)):
-            line, column = "", 0
-            for lines, span in row:
+    for cells in placed:
+        for k in range(max((len(lines) for _, lines, _ in cells), default=0)):
+            line = ""
+            for column, lines, _ in cells:
                 if k < len(lines) and lines[k]:
                     line = (line + "  " if line.strip() else "").ljust(starts[column]) + lines[k]
-                column += span
             result.append(line.rstrip())
     return result
 
@@ -148,7 +159,7 @@ class _Page:
             parent = self.path[-1]
         element = _Element(tag, parent)
         style = re.sub(r"\s", "", attributes.get("style", "")).lower()
-        if tag in UNSEEN or "hidden" in attributes or "display:none" in style:
+        if tag in UNSEEN or "hidden" in attributes or "display:none" in style or tag == "dialog" and "open" not in attributes:
             element.displayed = False
         if seen := re.search(r"(?:^|;)visibility:(\w+)", style):
             element.visible = seen[1] == "visible"
@@ -175,6 +186,8 @@ class _Page:
         if tag in ("li", "td", "th"):
             element.layout = _Layout()
             element.span = min(max(_whole(attributes.get("colspan"), 1), 1), 1000)
+            element.depth = _whole(attributes.get("rowspan"), 1)
+            element.depth = min(element.depth, 65_534) if element.depth > 0 else 65_534 if element.depth == 0 else 1
         if tag == "tr":
             element.rows.append([])
         self.path.append(element)
@@ -209,13 +222,14 @@ class _Page:
         self.open[tag] -= 1
         if not element.displayed:
             return
-        element.layout.end_line()
+        if tag in BLOCKS:
+            element.layout.end_line()
         if tag == "li" and element.layout.lines:
             marker = "- " if element.number is None else f"{element.number}. "
             first, *others = element.layout.lines
             parent.layout.add([marker + first, *(" " * len(marker) + x if x else x for x in others)])
         elif tag in ("td", "th"):
-            parent.rows[-1].append((element.layout.lines or [""], element.span))
+            parent.rows[-1].append((element.layout.lines or [""], element.span, element.depth))
         elif tag == "tr":
             table = next((e for e in reversed(self.path) if e.tag == "table"), None)
             if table is None:
@@ -281,8 +295,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), pa.array(texts, pa.string())],
                                              names=["page_id", "text"])
 
-    return (pages.select(F.col("page_id").cast("bigint").alias("page_id"), "html")
-            .mapInArrow(run, "page_id bigint, text string"))
+    return map_texts(pages.select(F.col("page_id").cast("bigint").alias("page_id"), "html"), run,
+                     "page_id bigint, text string")
 
 
 def web_page_texts(spark: SparkSession, root: str) -> DataFrame:

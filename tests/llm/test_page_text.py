@@ -1,3 +1,5 @@
+import random
+
 from medallion.llm.page_text import extract_text, page_text
 
 
@@ -18,6 +20,43 @@ def test_unseen_content():
     assert page_text(page) == "a g"
 
 
+def test_only_blocks_end_lines():
+    """Pages of nested blocks and inline elements against their text, written beside the markup."""
+    rng = random.Random(7)
+    for _ in range(200):
+        markup, blocks = "", []
+        for _ in range(rng.randint(1, 6)):
+            tag, words, inside, open_tags = rng.choice(["p", "div", "h2", "section"]), [], "", []
+            for k in range(rng.randint(1, 12)):
+                if rng.random() < 0.4:
+                    open_tags.append(rng.choice(["a", "b", "i", "em", "span", "code", "label", "sup", "font", "x-tag", "button"]))
+                    inside += f"<{open_tags[-1]} class='c'>"
+                words.append(f"w{rng.randrange(99)}")
+                inside += words[-1]
+                while open_tags and rng.random() < 0.5:
+                    inside += f"</{open_tags.pop()}>"
+                glue = rng.choice([" ", "\n  ", ", ", ""])
+                inside += glue
+                words.append(" " if glue.isspace() else glue)
+            inside += "".join(f"</{t}>" for t in reversed(open_tags))
+            markup += f"<{tag}>{inside}</{tag}>"
+            blocks.append((tag in ("p", "h2"), "".join(words).strip()))
+        expected = blocks[0][1]
+        for (before, _), (after, text) in zip(blocks, blocks[1:], strict=False):
+            expected += ("\n\n" if before or after else "\n") + text
+        assert page_text(markup) == expected
+
+
+def test_cells_over_several_rows_keep_columns():
+    page = """<table><tr><td rowspan=2>tall</td><td>b1</td><td>c1</td></tr><tr><td>b2</td><td>c2</td></tr>
+      <tr><td>a3<td rowspan=0>b3<td>c3<tr><td>a4<td>c4<tr><td colspan=2 rowspan=9>a5</table>"""
+    assert page_text(page).split("\n") == ["tall  b1  c1", "      b2  c2", "a3    b3  c3", "a4        c4", "a5"]
+
+
+def test_closed_dialogs_are_unseen():
+    assert page_text("a<dialog>b</dialog><dialog open>c</dialog>") == "a\nc"
+
+
 def test_broken_markup():
     assert page_text("a < b &lt; c <b") == "a < b < c <b"
     assert page_text("</div><p>x</span></table>y<!-- open") == "x y".replace(" ", "")
