@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medallion.llm.staging import text_slices
+from medallion.llm.staging import map_texts, text_slices
 from medallion.llm.vocabulary import broadcast_vocabulary, encoder
 from medallion.session import read_table
 
@@ -115,7 +115,8 @@ def pack_balanced(docs: DataFrame, capacity: int = 1024, end_id: int = 0,
             places = balanced([len(p[3]) // 4 for p in rests], capacity)
             yield rows(rests, (following + places).tolist())
 
-    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").mapInArrow(run, _SCHEMA))
+    return map_texts(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), run,
+                     _SCHEMA)
 
 
 def document_sequences(spark: SparkSession, root: str) -> DataFrame:

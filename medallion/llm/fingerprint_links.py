@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medallion.llm.staging import staged, text_slices
+from medallion.llm.staging import map_texts, staged, text_slices
 from medallion.operators.identity import connected_components
 from medallion.session import read_table
 
@@ -58,12 +58,12 @@ def fingerprint(text: str | None, size: int = 3) -> int:
 
 def _fingerprints(docs: DataFrame, size: int) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches, most_bytes=1_000_000):
+        for batch in text_slices(batches):
             found = np.array([fingerprint(t.as_py(), size) for t in batch.column("text")], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(found.view(np.int64))],
                                              names=["doc_id", "print"])
 
-    return docs.mapInArrow(run, "doc_id bigint, print bigint")
+    return map_texts(docs, run, "doc_id bigint, print bigint")
 
 
 def linked(prints: np.ndarray) -> list[tuple[int, int]]:

@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from medallion.llm.shingles import mix, shingle_sets
-from medallion.llm.staging import sent_if_small, staged, text_slices
+from medallion.llm.staging import map_texts, sent_if_small, staged, text_slices
 from medallion.operators.identity import connected_components
 from medallion.session import read_table
 
@@ -82,7 +82,7 @@ def _features(docs: DataFrame, shingle: int, bands: int, rows: int) -> DataFrame
                 pa.array([band_keys(s, bands, rows) if len(s) else None for s in sets], pa.list_(pa.int64())),
             ], names=["doc_id", "n_shingles", "sum_a", "sum_b", "bands"])
 
-    return docs.mapInArrow(run, "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint, bands array<bigint>")
+    return map_texts(docs, run, "doc_id bigint, n_shingles bigint, sum_a bigint, sum_b bigint, bands array<bigint>")
 
 
 def _sets(docs: DataFrame, shingle: int) -> DataFrame:
@@ -92,7 +92,7 @@ def _sets(docs: DataFrame, shingle: int) -> DataFrame:
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(sets, pa.binary())],
                                              names=["doc", "shingles"])
 
-    return docs.mapInArrow(run, "doc bigint, shingles binary")
+    return map_texts(docs, run, "doc bigint, shingles binary")
 
 
 def _confirmed(pairs: DataFrame, percent: int) -> DataFrame:

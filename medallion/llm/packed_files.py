@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medallion.llm.staging import text_slices
+from medallion.llm.staging import map_texts, text_slices
 from medallion.llm.vocabulary import broadcast_vocabulary, encoder
 from medallion.session import read_table
 
@@ -125,9 +125,9 @@ def pack_token_matrices(docs: DataFrame, row_tokens: int = ROW_TOKENS, vocabular
         if pieces:
             yield _matrix(pieces, row_tokens, end, next_row)
 
-    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-            .mapInArrow(run, "row_id bigint, ids array<int>, cumulative_lengths array<int>, position_resets array<int>, "
-                             "doc_ids array<bigint>, doc_starts array<bigint>"))
+    return map_texts(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), run,
+                     "row_id bigint, ids array<int>, cumulative_lengths array<int>, position_resets array<int>, "
+                     "doc_ids array<bigint>, doc_starts array<bigint>")
 
 
 def write_token_matrices(docs: DataFrame, path: str, **options) -> None:

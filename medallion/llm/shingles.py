@@ -7,9 +7,13 @@ text with fewer words has one shingle, its whole word sequence; a text without w
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
+#: Bytes hashed at a time, so that the working arrays stay small whatever the length of a text.
+_PIECE = 200_000
 _SEPARATORS = b" \t\n\x0b\x0c\r"
 _IS_WORD = np.ones(256, dtype=bool)
 _IS_WORD[list(_SEPARATORS)] = False
@@ -36,23 +40,38 @@ def _utf8(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return every[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
+def _pieces(data: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Cuts of about ``_PIECE`` bytes that split no word."""
+    at = 0
+    while at < len(data):
+        end = min(at + _PIECE, len(data))
+        while end < len(data) and _IS_WORD[data[end]]:
+            gaps = np.flatnonzero(~_IS_WORD[data[end:end + _PIECE]])
+            end = min(end + (int(gaps[0]) if len(gaps) else _PIECE), len(data))
+        yield at, end
+        at = end
+
+
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """(hash of every word in order, index of each text's first word with the total as last entry)."""
     data, offsets = _utf8(texts)
-    word = _IS_WORD[data]
-    fresh = np.ones(len(data) + 1, dtype=bool)
-    fresh[1:-1] = ~word[:-1]
-    fresh[offsets] = True
-    starts = np.flatnonzero(word & fresh[:-1])
-    if not len(starts):
-        return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    held = np.flatnonzero(word)
-    first = np.searchsorted(held, starts)
-    lengths = np.diff(np.append(first, len(held)))
-    place = np.arange(len(held)) - np.repeat(first, lengths)
-    powers = np.cumprod(np.full(int(lengths.max()), _STEP, dtype=np.uint64))
-    hashes = mix(np.add.reduceat(_LETTERS[data[held]] * powers[place], first) + lengths.astype(np.uint64))
-    return hashes, np.searchsorted(starts, offsets)
+    found, places = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for at, end in _pieces(data):
+        word = _IS_WORD[data[at:end]]
+        fresh = np.ones(end - at + 1, dtype=bool)
+        fresh[1:-1] = ~word[:-1]
+        fresh[offsets[np.searchsorted(offsets, at):np.searchsorted(offsets, end)] - at] = True
+        starts = np.flatnonzero(word & fresh[:-1])
+        if not len(starts):
+            continue
+        held = np.flatnonzero(word)
+        first = np.searchsorted(held, starts)
+        lengths = np.diff(np.append(first, len(held)))
+        place = np.arange(len(held)) - np.repeat(first, lengths)
+        powers = np.cumprod(np.full(int(lengths.max()), _STEP, dtype=np.uint64))
+        found.append(mix(np.add.reduceat(_LETTERS[data[at:end][held]] * powers[place], first) + lengths.astype(np.uint64)))
+        places.append(starts + at)
+    return np.concatenate(found), np.searchsorted(np.concatenate(places), offsets)
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -29,8 +29,21 @@ def sent_if_small(df: DataFrame, held: str = "1", most: int = 1_000_000) -> Data
     return F.broadcast(df) if total <= most else df
 
 
+def map_texts(docs: DataFrame, function: Callable, schema: str, most_bytes: int = 4_000_000) -> DataFrame:
+    """``docs.mapInArrow(function, schema)`` for rows with whole texts.
+
+    A batch has 10,000 rows or 64 MB by default, which executors hold several times over, outside the heap. This lowers the
+    session's limit to ``most_bytes``, unless it is lower already.
+    """
+    conf, limit = docs.sparkSession.conf, "spark.sql.execution.arrow.maxBytesPerBatch"
+    now = int(str(conf.get(limit)).rstrip("bB"))
+    if now > most_bytes or now <= 0:
+        conf.set(limit, most_bytes)
+    return docs.mapInArrow(function, schema)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
-                most_bytes: int = 4_000_000) -> Iterator[pa.RecordBatch]:
+                most_bytes: int = 1_000_000) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that each holds about ``most_bytes`` of text; a longer text comes alone."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_pylist()

@@ -22,7 +22,7 @@ from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medallion.llm.staging import staged, text_slices
+from medallion.llm.staging import map_texts, staged, text_slices
 from medallion.llm.vocabulary import broadcast_vocabulary, encoder
 from medallion.session import read_table
 
@@ -131,7 +131,7 @@ def _encoded(docs: DataFrame, vocabulary: Broadcast, model: Broadcast) -> DataFr
     """``row`` (a number of its own), ``doc_id`` and both id lists as unsigned 32-bit numbers."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides, row = Sides(vocabulary.value, model.value), TaskContext.get().partitionId() << 33
-        for batch in text_slices(batches, most_bytes=1_000_000):
+        for batch in text_slices(batches):
             pairs = [sides.encode(text.as_py()) for text in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(range(row, row + len(pairs)), pa.int64()), batch.column("doc_id"),
@@ -139,7 +139,7 @@ def _encoded(docs: DataFrame, vocabulary: Broadcast, model: Broadcast) -> DataFr
                 names=["row", "doc_id", "a", "b"])
             row += len(pairs)
 
-    return docs.mapInArrow(run, "row bigint, doc_id bigint, a binary, b binary")
+    return map_texts(docs, run, "row bigint, doc_id bigint, a binary, b binary")
 
 
 def _id_lists(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from medallion.llm.staging import text_slices
+from medallion.llm.staging import map_texts, text_slices
 from medallion.llm.vocabulary import PRE_TOKENS, broadcast_vocabulary
 from medallion.session import read_table
 
@@ -110,8 +110,8 @@ def count_tokens(docs: DataFrame, vocabulary_path: str | None = None) -> DataFra
                 [batch.column("doc_id"), pc.fill_null(pc.binary_length(batch.column("text")), 0).cast(pa.int64()),
                  pa.array(totals, pa.int64())], names=["doc_id", "n_bytes", "n_tokens"])
 
-    return (docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text")
-            .mapInArrow(run, "doc_id bigint, n_bytes bigint, n_tokens bigint"))
+    return map_texts(docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text"), run,
+                     "doc_id bigint, n_bytes bigint, n_tokens bigint")
 
 
 def document_token_counts(spark: SparkSession, root: str) -> DataFrame:
