@@ -98,6 +98,12 @@ def trim_lower(text: Column) -> Column:
     return F.lower(F.trim(text))
 
 
+def email_key(email: Column) -> Column:
+    """Match key of an e-mail: without surrounding white space of any kind, lower-cased; '' becomes NULL."""
+    key = F.lower(F.regexp_replace(email, r"^\s+|\s+$", ""))
+    return F.when(key != "", key)
+
+
 def _hashable(name: str, dtype: T.DataType) -> Column:
     c = q(name)
     if isinstance(dtype, (T.DoubleType, T.FloatType)):

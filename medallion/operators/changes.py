@@ -223,3 +223,18 @@ SELECT r.id, r."timestamp", r.user_id, nullif(lower(trim(r.status)), '') AS stat
        r.description, r."date", r.region, r.attrs, a.versions, a.deliveries, a.first_seen, a.last_seen
 FROM r JOIN a USING (id) WHERE r.k = 1
 """
+
+# Raw records with the version of their id that was valid at the time of the event.
+RECORD_STATE_AT_EVENT_SQL = """
+WITH t AS (SELECT * FROM record_snapshots WHERE snapshot_date = DATE '2024-06-30'),
+d AS (SELECT *, row_number() OVER (PARTITION BY id, change_ts ORDER BY seq DESC, change_id DESC) AS k
+      FROM (SELECT DISTINCT * REPLACE (upper(op) AS op) FROM record_changes)),
+v AS (SELECT id, updated_at AS valid_from, 'I' AS op, user_id, status, category, amount FROM t
+      UNION ALL
+      SELECT d.id, d.change_ts, d.op, d.user_id, d.status, d.category, d.amount FROM d LEFT JOIN t USING (id)
+      WHERE k = 1 AND (t.id IS NULL OR d.change_ts > t.updated_at)),
+h AS (SELECT *, lead(valid_from) OVER (PARTITION BY id ORDER BY valid_from) AS valid_to FROM v)
+SELECT r.id, r."timestamp", r.ingested_at, r.amount, h.valid_from, h.user_id, h.status, h.category, h.amount
+FROM raw_records r LEFT JOIN h ON r.id = h.id AND h.op <> 'D' AND h.valid_from <= r."timestamp"
+                                  AND (h.valid_to IS NULL OR r."timestamp" < h.valid_to)
+"""

@@ -14,7 +14,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from medallion.functions.columns import epoch_micros_ntz, ntz_literal, q, trim_lower
+from medallion.functions.columns import email_key, epoch_micros_ntz, ntz_literal, q, trim_lower
 from medallion.operators.gold import rollup_aggregate
 
 # Source systems by trust rank (1 is best) when profile fields disagree.
@@ -23,12 +23,6 @@ SOURCE_RANKS = {"crm": 1, "webform": 2, "events": 3, "legacy_import": 4}
 PROFILE_FIELDS = ("first_name", "last_name", "phone", "city", "postcode", "consent_marketing")
 
 
-def email_key(email: Column) -> Column:
-    """Match key of an e-mail: trimmed of white space and lower-cased; '' becomes NULL."""
-    key = F.lower(F.regexp_replace(email, r"^\s+|\s+$", ""))
-    return F.when(key != "", key)
-
-
 def source_rank(system: Column, ranks: Mapping[str, int] = SOURCE_RANKS) -> Column:
     """Trust rank of a source system; unknown systems rank last."""
     out = None
@@ -127,7 +121,7 @@ def retention_cohorts(gifts: DataFrame) -> DataFrame:
 def contactable(profiles: DataFrame, requests: DataFrame, scopes: tuple[str, ...] = ("all", "marketing")) -> DataFrame:
     """Consented profiles whose e-mail is not covered by an erasure or opt-out request."""
     excluded = (requests.where(trim_lower(q("scope")).isin(*scopes))
-                .select(trim_lower(q("subject_email")).alias("email_key"))
+                .select(email_key(q("subject_email")).alias("email_key"))
                 .where(F.col("email_key").isNotNull()).distinct())
     consented = profiles.where(F.col("consent_marketing") == F.lit(True))
     return (consented.join(excluded, "email_key", "left_anti")
@@ -163,7 +157,7 @@ PROFILES_SQL = f"WITH {_PROFILES_SQL} SELECT * FROM profiles"
 # Contactable donor profiles.
 AUDIENCE_SQL = f"""
 WITH {_PROFILES_SQL},
-ex AS (SELECT lower(trim(subject_email)) AS k FROM erasure_requests
+ex AS (SELECT lower(regexp_replace(subject_email, '^\\s+|\\s+$', '', 'g')) AS k FROM erasure_requests
        WHERE lower(trim(scope)) IN ('all', 'marketing') AND subject_email IS NOT NULL)
 SELECT email_key, first_name, last_name, city, last_updated FROM profiles
 WHERE consent_marketing AND email_key NOT IN (SELECT k FROM ex)

@@ -16,9 +16,10 @@ def risk_grid(raw: DataFrame) -> DataFrame:
     Reads ``geo.lat`` and ``geo.lon`` of the JSON attributes; exact copies of a record count once. Cells are summed first,
     and each then adds its sums to the nine cells around it, so no records are compared with each other.
     """
-    attrs = F.try_parse_json(F.when(is_json_object(q("attrs")), q("attrs")))
-    number = {n: F.when(json_type(F.try_variant_get(attrs, f"$.geo.{n}", "variant")) == "number",
-                        F.try_variant_get(attrs, f"$.geo.{n}", "double")) for n in ("lat", "lon")}
+    # Reading only the named members makes no demands on the others, which may repeat.
+    geo = F.from_json(F.when(is_json_object(q("attrs")), q("attrs")), "geo string")["geo"]
+    place = F.from_json(F.when(is_json_object(geo), geo), "lat variant, lon variant")
+    number = {n: F.when(json_type(place[n]) == "number", F.try_variant_get(place[n], "$", "double")) for n in ("lat", "lon")}
     places = distinct_rows_projected(raw, [
         *[value.alias(n) for n, value in number.items()],
         F.coalesce(trim_lower(q("category")) == "claim", F.lit(False)).alias("claim")])

@@ -16,8 +16,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from medallion.functions.columns import q
-from medallion.operators.donors import email_key
+from medallion.functions.columns import email_key, q
 from medallion.session import shared_dir
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from medallion.functions.columns import is_json_object, q
 from medallion.operators.drift import field_types
@@ -30,6 +31,7 @@ _SINGLE_TYPES = {"number": "double", "string": "string", "boolean": "boolean"}
 # Widening order: a field keeps the widest type it has had.
 _WIDTH = {"boolean": 0, "double": 1, "string": 2}
 
+
 def spark_type(json_types: str) -> str | None:
     """Column type for a field's comma-joined JSON type set; None for pure objects (containers)."""
     kinds = set(json_types.split(",")) - {"null"}
@@ -45,10 +47,6 @@ def column_name(field: str) -> str:
     return "attrs_" + "".join(ch if ch.isalnum() else "_" for ch in field)
 
 
-def _json_path(field: str) -> str:
-    return "$" + "".join(f"['{part}']" for part in field.split("."))
-
-
 def evolve(schema: dict[str, str], batch: dict[str, str]) -> tuple[dict[str, str], list[tuple]]:
     """Merge one batch's field types into the table schema; returns the new schema and its changes."""
     out = dict(schema)
@@ -82,18 +80,31 @@ def attribute_names(schema: dict[str, str]) -> dict[str, str]:
     return names
 
 
-def _attribute(text: Column, parsed: Column, field: str, typ: str) -> Column:
-    """One attribute's value; a name that itself holds dots is looked up as a whole too."""
-    paths = dict.fromkeys((_json_path(field), f"$['{field}']"))
-    if typ == "string":
-        return F.coalesce(*[F.get_json_object(text, p) for p in paths])
-    return F.coalesce(*[F.try_variant_get(parsed, p, typ) for p in paths])
+def with_attributes(rows: DataFrame, attrs: Column, schema: dict[str, str]) -> DataFrame:
+    """``rows`` with a typed column per attribute path of ``schema``, read from the JSON text.
 
-
-def attribute_columns(attrs: Column, schema: dict[str, str]) -> list[Column]:
-    """Typed attribute columns for a schema, read from the JSON text."""
-    text, names = F.when(is_json_object(attrs), attrs), attribute_names(schema)
-    return [_attribute(text, F.try_parse_json(text), f, t).alias(names[f]) for f, t in sorted(schema.items())]
+    Each object is parsed once, for all its members together; of members that repeat a name the last counts. A dotted path
+    may be nested objects, names that hold dots, or both.
+    """
+    paths = sorted(set(schema) | {f[:k] for f in schema for k, c in enumerate(f) if c == "."})
+    values: dict[str, list[str]] = {p: [] for p in paths}
+    base, found = rows.columns, rows.withColumn("_object", F.when(is_json_object(attrs), attrs))
+    for depth in range(-1, max((p.count(".") for p in paths), default=0)):
+        objects = [""] if depth < 0 else [p for p in paths if p.count(".") == depth and any(f.startswith(p + ".") for f in paths)]
+        for place in objects:
+            members = [p for p in paths if place == "" or p.startswith(place + ".")]
+            text = F.col("_object") if place == "" else F.coalesce(*map(q, values[place]))
+            names = [p[len(place) + 1 if place else 0:] for p in members]
+            parsed = F.from_json(text, T.StructType([T.StructField(n, T.StringType()) for n in names]))
+            kept = found.columns
+            # Names may differ in case alone, so the members are unfolded in order and renamed at once.
+            fresh = [f"_member_{len(kept)}_{k}" for k in range(len(names))]
+            found = found.withColumn("_parsed", parsed).select(*map(q, kept), "_parsed.*").toDF(*kept, *fresh)
+            for member, column in zip(members, fresh, strict=True):
+                values[member].append(column)
+    names = attribute_names(schema)
+    typed = [F.coalesce(*map(q, values[f])).try_cast(t).alias(names[f]) for f, t in sorted(schema.items())]
+    return found.select(*map(q, base), *typed)
 
 
 def _typed_fields(rows: DataFrame, batch: Column, attrs_col: str) -> tuple[DataFrame, DataFrame]:
@@ -159,8 +170,8 @@ def publish_evolving(rows: DataFrame, path: str, batch: Column, attrs_col: str =
     others = [] if held is None else [F.map_filter(
         F.from_json(F.when(is_json_object(q(attrs_col)), q(attrs_col)), "map<string,string>"),
         lambda name, _: ~name.isin(held)).alias(OTHERS)]
-    table = rows.select(*[q(c) for c in rows.columns], *attribute_columns(q(attrs_col), schema), *others,
-                        batch.alias("batch_month"))
+    keyed = rows.select("*", *others, batch.alias("batch_month"))
+    table = with_attributes(keyed, q(attrs_col), schema)
     write_partitioned_parquet(table, path, ["batch_month"])
     log.write.mode("overwrite").json(f"{path.rstrip('/')}_evolution")
     return rows.sparkSession.read.schema(table.schema).parquet(path), log

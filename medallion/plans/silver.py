@@ -11,7 +11,7 @@ exactly the written rows and JSON is parsed once, then gates and publishes.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,6 +171,14 @@ def quality_detail(bronze: DataFrame, options: SilverOptions = SilverOptions())
     return stages[0].unionByName(stages[1])
 
 
+def write_quality_detail(bronze: DataFrame, path: str, options: SilverOptions = SilverOptions()) -> DataFrame:
+    """:func:`quality_detail`, with both reports stored in the run's metadata at ``path`` as one JSON line."""
+    detail = quality_detail(bronze, options)
+    summary = run_summary(bronze, options).first().asDict()
+    writers.write_json_line(metadata_frame(bronze.sparkSession, summary, detail), path)
+    return detail
+
+
 _DETAIL = "array<struct<column_name string, null_count bigint, valid_records bigint, validity_score double>>"
 
 
@@ -257,14 +265,14 @@ def silver_job(spark: SparkSession, job_name: str, bronze_path: str, silver_path
         unread = landed.where(broken).select(F.col("_file").alias("file"), F.col(text).alias("text"))
         corrupt = unread.select("file").distinct()
         corrupt_files = corrupt.count()
-        if corrupt_files:
-            unread.write.mode("overwrite").parquet(silver_path.rstrip("/") + "_corrupt")
         summary = run_summary(staged, options).first().asDict()
-        if summary["records_processed"] == 0:
-            return None
-        if summary["final_score"] < quality_threshold:
+        if summary["records_processed"] and summary["final_score"] < quality_threshold:
             raise QualityGateError(
                 f"data quality {summary['final_score']:.3f} is below the gate {quality_threshold}", summary)
+        if corrupt_files or summary["records_processed"]:
+            unread.write.mode("overwrite").parquet(silver_path.rstrip("/") + "_corrupt")
+        if summary["records_processed"] == 0:
+            return None
         silver = clean_records(staged, options).withColumn(
             "data_quality_score", F.lit(summary["final_score"]).cast("double"))
         writers.write_partitioned_parquet(silver, silver_path, partition_columns, dynamic=replace_partitions)
@@ -276,6 +284,30 @@ def silver_job(spark: SparkSession, job_name: str, bronze_path: str, silver_path
         writers.remove_own_folder(spark, staged_path)
 
 
+def reload_partitions(bronze: DataFrame, path: str, partition: str, value: Column,
+                      options: SilverOptions = SilverOptions()) -> dict:
+    """Clean ``bronze`` and replace only those partitions of the silver table at ``path`` that it holds rows for.
+
+    ``value`` gives each cleaned row its ``partition``. The run is scored on the columns of ``bronze`` alone, which the added
+    ones would flatter. A run below the gate raises :class:`QualityGateError` and one without rows does nothing; both leave the
+    table as it was. Each run that publishes adds its report to ``<path>_metadata``. Returns the report.
+    """
+    cleaned = clean_records(bronze, replace(options, partition=False))
+    scored = standardize.standardize_column_names(bronze).columns
+    reported = quality.quality_report(cleaned.select(*map(q, scored)), thresholds=options.thresholds)
+    report = reported.first().asDict()
+    if report["total_records"] == 0:
+        return report
+    if report["overall_score"] < options.thresholds.gate:
+        raise QualityGateError(f"data quality {report['overall_score']:.3f} is below the gate {options.thresholds.gate}", report)
+    rows = cleaned.withColumn("data_quality_score", F.lit(report["overall_score"])).withColumn(partition, value)
+    writers.overwrite_partitions(rows, path, [partition])
+    record = bronze.sparkSession.createDataFrame([tuple(report.values())], reported.schema)
+    (record.withColumn("run_ts", F.lit(options.clock.utc).cast(T.TimestampType())).coalesce(1)
+     .write.mode("append").json(path.rstrip("/") + "_metadata"))
+    return report
+
+
 def simple_silver(bronze: DataFrame, clock: RunClock, keys: Sequence[str] = ("id", "timestamp"),
                   score: float = 0.95) -> DataFrame:
     """The short sample job's rows: stamp, constant score, one row per key, two fills, day partitions."""

@@ -8,18 +8,20 @@ session's shared folder (``spark.checkpoint.dir``).
 
 from __future__ import annotations
 
+from contextlib import suppress
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from medallion.config import RunClock, Thresholds, utc
-from medallion.functions.columns import ntz_literal, q
-from medallion.operators import (anomaly, approximate, changes, clean, drift, geography, gold, governance, identity, insurance,
-                                 models, quality, rules, validation)
+from medallion.functions.columns import email_key, hours_between, ntz_literal, q, trim_lower
+from medallion.operators import (anomaly, approximate, asof, changes, clean, distribution, drift, geography, gold, governance,
+                                 identity, insurance, models, quality, rules, validation)
 from medallion.operators import donors as donors_ops
-from medallion.plans import evolution, silver
-from medallion.session import read_table, scratch_path, shared_dir
+from medallion.plans import evolution, lake, silver, totals
+from medallion.session import read_if_written, read_table, scratch_path, shared_dir
 from medallion.sources import writers
 
 # The fixed processing instant of the published silver runs.
@@ -112,7 +114,7 @@ def run_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def run_quality_detail(spark: SparkSession, root: str) -> DataFrame:
     """The quality reports of one run before and after cleaning, column by column, so that a low score names its cause."""
-    return silver.quality_detail(_raw(spark, root), _silver_options())
+    return silver.write_quality_detail(_raw(spark, root), scratch_path(spark, "run_metadata"), _silver_options())
 
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
@@ -183,6 +185,14 @@ def dq_schema_drift(spark: SparkSession, root: str) -> DataFrame:
     return drift.schema_drift(raw, "attrs", F.trunc(F.to_date(q("timestamp")), "month"), date(2024, 1, 1))
 
 
+def feed_distribution_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Months whose amounts, arrival lags, statuses, categories or regions are distributed differently from January 2024."""
+    lag = hours_between(q("timestamp"), q("ingested_at"))
+    return distribution.distribution_drift(
+        _raw(spark, root), F.trunc(F.to_date(q("timestamp")), "month"), {"amount": q("amount"), "lag_hours": lag},
+        {c: trim_lower(q(c)) for c in ("status", "category", "region")}, date(2024, 1, 1))
+
+
 def feed_validation(spark: SparkSession, root: str) -> DataFrame:
     """NULLs, types, rules, schema drift and duplicates of the raw feed in one result with a pass mark of 0.95."""
     raw = _raw(spark, root)
@@ -254,6 +264,27 @@ def record_history(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def gold_totals_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per category after each day of the change feed, kept current in two runs from the June snapshot on.
+
+    The second run gets the first one's changes again, as a feed that delivers at least once would send them.
+    """
+    feed, path = read_table(spark, root, "record_changes"), scratch_path(spark, "gold_totals")
+    totals.start_totals(_snapshot(spark, root, date(2024, 6, 30)), path)
+    for arrived in (feed.where(q("change_ts") < ntz_literal(datetime(2024, 5, 1))), feed):
+        totals.refresh_totals(arrived, path)
+    return totals.daily_totals(spark, path)
+
+
+def record_state_at_event(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw record with the silver state of its id at the time of the event, never a later one."""
+    history = changes.record_history(_snapshot(spark, root, date(2024, 6, 30)), read_table(spark, root, "record_changes"))
+    events = _raw(spark, root).select("id", "timestamp", "ingested_at", "amount")
+    return asof.join_as_of(events, history, "id", "timestamp", "valid_from", "valid_to", {
+        "valid_from": "state_from", "user_id": "state_user_id", "status": "state_status", "category": "state_category",
+        "amount": "state_amount"})
+
+
 def geo_risk_grid(spark: SparkSession, root: str) -> DataFrame:
     """Claim share of the raw records per one-degree map cell and its neighbours."""
     return geography.risk_grid(_raw(spark, root))
@@ -300,7 +331,7 @@ def erasure_status(spark: SparkSession, root: str) -> DataFrame:
     """Which erasure requests still have personal data in the lake as of August 2024, where, and which are overdue."""
     accounts = {name: read_table(spark, root, name).select(q("user_id").alias("subject"))
                 for name in ("raw_records", "record_snapshots", "record_changes")}
-    donors = read_table(spark, root, "donor_records").select("record_id", donors_ops.email_key(q("email")).alias("subject"))
+    donors = read_table(spark, root, "donor_records").select("record_id", email_key(q("email")).alias("subject"))
     given = read_table(spark, root, "gifts").select(q("donor_record_id").alias("record_id")).join(donors, "record_id")
     emails = {"donor_records": donors.select("subject"), "gifts": given.select("subject")}
     return governance.erasure_status(read_table(spark, root, "erasure_requests"), accounts, emails, date(2024, 8, 1))
@@ -311,7 +342,7 @@ def subject_erasure(spark: SparkSession, root: str) -> DataFrame:
     requests = read_table(spark, root, "erasure_requests")
     ids, emails = governance.erasure_subjects(requests, ("all",))
     donors = read_table(spark, root, "donor_records")
-    donor_key = donors_ops.email_key(q("email"))
+    donor_key = email_key(q("email"))
     removed_donors = (donors.select(q("record_id"), donor_key.alias("_email"))
                       .join(emails, F.col("_email") == F.col("subject"), "left_semi"))
     gift_subjects = removed_donors.select(F.col("record_id").alias("_rid"), F.col("_email").alias("_donor_email"))
@@ -508,6 +539,39 @@ def silver_partition_refresh(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*SILVER_COLUMNS, "event_date")
 
 
+def silver_backfill(spark: SparkSession, root: str) -> DataFrame:
+    """Silver by event month: the arrivals until May 2024, then May reloaded with the records that came late.
+
+    A load below the quality gate leaves the table as it was, and the next one is still tried.
+    """
+    raw, path = _raw(spark, root), scratch_path(spark, "silver_by_event_month")
+    month = F.trunc(F.to_date(q("timestamp")), "month").cast("date")
+    for rows in (raw.where(q("ingested_at") < ntz_literal(datetime(2024, 6, 1))), raw.where(month == F.lit(date(2024, 5, 1)))):
+        with suppress(silver.QualityGateError):
+            silver.reload_partitions(rows, path, "event_month", month, _silver_options())
+    columns = silver.clean_records(raw, silver.SilverOptions(clock=RunClock(SILVER_RUN_TS), partition=False)).schema
+    schema = T.StructType([*columns.fields, T.StructField("data_quality_score", T.DoubleType()),
+                           T.StructField("event_month", T.DateType())])
+    return read_if_written(spark, path, schema).select(*SILVER_COLUMNS, "data_quality_score", "event_month")
+
+
+def lake_build(spark: SparkSession, root: str) -> DataFrame:
+    """The whole lake in one run: gated silver tables, then the gold tables that need them; one row per table."""
+    donors, gifts = read_table(spark, root, "donor_records"), read_table(spark, root, "gifts")
+    table = lake.LakeTable
+    return lake.build_lake(spark, [
+        table("records", "silver", lambda _: silver.clean_records(_raw(spark, root), _silver_options()), gated=True,
+              score_column="data_quality_score"),
+        table("claims", "silver", lambda _: _claims(spark, root), gated=True),
+        table("policies", "silver", lambda _: _policies(spark, root), gated=True),
+        table("donors", "silver", lambda _: donors_ops.unify_profiles(donors), gated=True),
+        table("record_summary", "gold", lambda t: gold.records_rollup(t["records"]), ["records"]),
+        table("loss_ratio", "gold", lambda t: insurance.loss_ratio(t["policies"], t["claims"]), ["claims", "policies"]),
+        table("donor_value", "gold", lambda t: donors_ops.donor_rfm(gifts, donors, datetime(2024, 7, 1))
+              .join(t["donors"], "email_key", "left_semi"), ["donors"]),
+    ], scratch_path(spark, "lake"))
+
+
 def silver_catalog_publish(spark: SparkSession, root: str) -> DataFrame:
     """Silver records published as the partitioned catalog table silver.records (replacing any earlier run)."""
     rows, _ = silver.bronze_to_silver(_raw(spark, root), _silver_options())

@@ -109,3 +109,46 @@ def test_feed_validation_agrees_with_the_single_reports(spark, sf0001):
     assert rows["rules"].failed == runs.dq_rule_check(spark, sf0001).agg(F.sum("failed_rows")).first()[0]
     assert rows["drift"].failed == runs.dq_schema_drift(spark, sf0001).count() < rows["drift"].checked
     assert rows["overall"].score == pytest.approx(sum(r.score for n, r in rows.items() if n != "overall") / 5)
+
+
+def test_white_space_around_emails_never_hides_a_person(spark):
+    """Made-up people whose addresses carry tabs and line breaks."""
+    from datetime import date
+
+    from medallion.operators import donors, governance, insurance
+
+    requests = spark.sql("SELECT 1L AS request_id, timestamp_ntz'2024-01-01' AS requested_at, NULL AS subject_user_id, "
+                         "'Ann@Example.org\\t' AS subject_email, 'all' AS scope")
+    held = spark.sql("SELECT 'ann@example.org' AS subject")
+    status = governance.erasure_status(requests.withColumn("subject_user_id", F.col("subject_user_id").cast("bigint")), {},
+                                       {"donor_records": held}, date(2024, 8, 1)).first()
+    assert (status.status, status.rows_held) == ("overdue", 1)
+    assert governance.erasure_subjects(requests)[1].first().subject == "ann@example.org"
+    profiles = spark.sql("SELECT 'ann@example.org' AS email_key, 'A' AS first_name, 'B' AS last_name, 'C' AS city, "
+                         "timestamp_ntz'2024-01-01' AS last_updated, true AS consent_marketing")
+    assert donors.contactable(profiles, requests).count() == 0
+    policies = spark.createDataFrame([("a", "1", "x@y.z\n", "active", "auto"), ("b", "2", "\tX@y.z", "lapsed", "home")],
+                                     "source string, policy_key string, holder_email string, status string, product string")
+    claims = spark.createDataFrame([], "policy_ref string, paid_amount decimal(12,2), loss_date date")
+    assert [(r.holder_email, r.policies) for r in insurance.holder_overview(policies, claims).collect()] == [("x@y.z", 2)]
+
+
+def test_map_cells_count_objects_that_repeat_a_member(spark):
+    from medallion.operators.geography import risk_grid
+
+    rows = [(1, "claim", '{"a": 1, "a": 2, "geo": {"lat": 1.5, "lat": 2.5, "lon": 3, "x": {"y": 1, "y": 2}}}'),
+            (2, "claim", '{"geo": {"lat": "1", "lon": 3}}'), (3, "claim", '{"geo": [1]}'), (4, "claim", None)]
+    found = risk_grid(spark.createDataFrame(rows, "id int, category string, attrs string")).collect()
+    assert [(r.lat_cell, r.lon_cell, r.records) for r in found] == [(2, 3, 1)]
+
+
+def test_run_metadata_holds_both_reports(spark, tmp_path):
+    from medallion.plans.silver import write_quality_detail
+
+    rows = spark.createDataFrame([(1, None, 2.0, "x")], RECORD)
+    detail = write_quality_detail(rows, str(tmp_path / "meta"), SilverOptions())
+    stored = spark.read.json(str(tmp_path / "meta")).first()
+    for stage, report in (("initial", stored.initial_quality), ("final", stored.final_quality)):
+        shown = detail.where(F.col("stage") == stage).orderBy("position").collect()
+        assert [c.column_name for c in report["columns"]] == [r.column_name for r in shown]
+        assert abs(report.overall_quality_score - shown[0].overall_score) < 1e-9

@@ -46,3 +46,14 @@ def test_attributes_beyond_the_columns_are_logged_and_kept(spark, tmp_path):
         schema, changes = evolution.evolve(schema, fields)
         expected |= {(month, *c) for c in changes}
     assert {(str(r[0]), *r[1:]) for r in log.collect()} == expected
+
+
+def test_any_member_name_and_repeated_members(spark, tmp_path):
+    rows = spark.createDataFrame([
+        (1, "2024-01-01", """{"it's": 5, "a]": {"b'": "x", "n": 1, "n": 2}, "z": 1, "z": 3, "q\\"": true}"""),
+        (2, "2024-01-01", '{"a]": {"b\'": "y"}, "deep": {"er": {"x.y": 7}}, "z": 4.5, "s": "{1", "t": null}'),
+    ], "id bigint, day string, attrs string")
+    table, _ = evolution.publish_evolving(rows, str(tmp_path / "table"), F.to_date("day"))
+    one, two = table.orderBy("id").collect()
+    assert (one.attrs_it_s, one.attrs_a__b_, one.attrs_a__n, one.attrs_z, one.attrs_q_) == (5, "x", 2, 3, True)
+    assert (two.attrs_it_s, two.attrs_a__b_, two.attrs_deep_er_x_y, two.attrs_z, two.attrs_s) == (None, "y", 7, 4.5, "{1")
