@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from medallion.functions.columns import is_json_object, q, trim_lower
-from medallion.operators.clean import distinct_rows_projected
+from medallion.functions.columns import is_json_object, q, trim_lower, with_fingerprint
 from medallion.operators.drift import json_type
 
 
@@ -17,12 +16,15 @@ def risk_grid(raw: DataFrame) -> DataFrame:
     and each then adds its sums to the nine cells around it, so no records are compared with each other.
     """
     # Reading only the named members makes no demands on the others, which may repeat.
-    geo = F.from_json(F.when(is_json_object(q("attrs")), q("attrs")), "geo string")["geo"]
-    place = F.from_json(F.when(is_json_object(geo), geo), "lat variant, lon variant")
-    number = {n: F.when(json_type(place[n]) == "number", F.try_variant_get(place[n], "$", "double")) for n in ("lat", "lon")}
-    places = distinct_rows_projected(raw, [
+    located = (with_fingerprint(raw)
+               .select(F.when(is_json_object(q("attrs")), q("attrs")).alias("_text"), "category", "_fp1", "_fp2")
+               .withColumn("_geo", F.from_json("_text", "geo string")["geo"])
+               .withColumn("_place", F.from_json("_geo", "lat variant, lon variant")))
+    number = {n: F.when(json_type(F.col("_place")[n]) == "number", F.try_variant_get(F.col("_place")[n], "$", "double"))
+              for n in ("lat", "lon")}
+    places = located.select(
         *[value.alias(n) for n, value in number.items()],
-        F.coalesce(trim_lower(q("category")) == "claim", F.lit(False)).alias("claim")])
+        F.coalesce(trim_lower(q("category")) == "claim", F.lit(False)).alias("claim"), "_fp1", "_fp2").distinct()
     cells = (places.where(F.col("lat").between(-90, 90) & F.col("lon").between(-180, 180))
              .groupBy(F.floor("lat").cast("int").alias("lat_cell"), F.floor("lon").cast("int").alias("lon_cell"))
              .agg(F.count(F.lit(1)).alias("records"), F.count_if("claim").alias("claims")))
