@@ -7,7 +7,8 @@ import pytest
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from medallion.llm.token_alignment import align, align_tokenizers, ranks
+from medallion.llm.token_alignment import Aligner, align, align_tokenizers, default_pieces, ranks
+from medallion.llm.vocabulary import default_vocabulary, read_vocabulary
 
 from .rows import documents, odd_rows, sentence
 
@@ -31,9 +32,10 @@ def test_links_equal_overlaps():
     rng = np.random.default_rng(2)
     for a, b in ((1, 1), (3, 9), (40, 25), (25, 40)):
         ends = [np.unique(np.append(rng.integers(1, 60, n), 60)) for n in (a, b)]
-        found = align(*ends)
-        assert sorted(zip(found.link_a.tolist(), found.link_b.tolist(), strict=True)) == overlaps(*map(np.ndarray.tolist, ends))
-        assert len(found.group_a) == len(found.group_b) == len(np.intersect1d(*ends))
+        group_a, group_b, link_a, link_b = align(*ends)
+        assert list(zip(link_a.tolist(), link_b.tolist(), strict=True)) == overlaps(*map(np.ndarray.tolist, ends))
+        assert len(group_a) == len(group_b) == len(np.intersect1d(*ends))
+        assert (group_a.sum(), group_b.sum()) == tuple(map(len, ends))
 
 
 def plain(rows):
@@ -83,6 +85,19 @@ def test_alignment_equals_the_libraries(spark, lookup):
     assert sorted(map(tuple, found), key=repr) == sorted(plain(rows), key=repr)
 
 
+def test_words_align_as_whole_texts():
+    with open(default_pieces(), "rb") as file:
+        by_word, whole = (Aligner(read_vocabulary(default_vocabulary()), model) for model in [file.read()] * 2)
+    assert by_word.by_word
+    whole.by_word = False
+    rng = np.random.default_rng(3)
+    letters = [*"aaeilnorst  .,;:'{}()0123", " ", "\n", "\n ", "\r\n", "\t", "\r", "\xa0", "\x1c", "\u3000", "é", "世", "'s", "  "]
+    texts = ["".join(rng.choice(letters, n % 60 + 1)) for n in range(600)]
+    for text, a, b in zip(texts, by_word(texts), whole(texts), strict=True):
+        assert (a is None) == (b is None), repr(text)
+        assert a is None or (a[:2] == b[:2] and np.array_equal(a[2], b[2])), repr(text)
+
+
 def test_very_long_and_no_texts(spark):
     rows = [r for r in odd_rows() if len(r[1] or "") >= 10_000]
     assert all(r.n_links >= max(r.n_a, r.n_b) > 0 for r in align_tokenizers(documents(spark, rows)).collect())
