@@ -8,7 +8,6 @@ the checkpoint without losing or repeating input.
 
 from __future__ import annotations
 
-import json
 from collections.abc import Sequence
 from datetime import datetime, timezone
 
@@ -22,8 +21,7 @@ from medallion.functions.columns import (micros_between, ntz_as_utc_instant, q,
 from medallion.operators.quality import profile, with_scores
 from medallion.plans.silver import SilverOptions, clean_records
 from medallion.sources.readers import MICROS_NTZ_FORMAT
-from medallion.streaming.common import (epoch_folder, latest_per_key, list_epochs, read_epochs, run_until_drained,
-                                        write_epoch)
+from medallion.streaming.common import latest_per_key, read_epochs, run_until_drained, write_epoch
 
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json",
@@ -59,123 +57,48 @@ def ingest_incremental(spark: SparkSession, landing: str, silver_path: str, chec
 
 _MAX_LONG = 2 ** 63 - 1
 STATE_VALUES = ["user_id", "status", "category", "amount", "description", "event_date", "updated_at"]
+_CHANGED = (T.StructType().add("id", T.LongType()).add("user_id", T.LongType()).add("status", T.StringType())
+            .add("category", T.StringType()).add("amount", T.DoubleType()).add("description", T.StringType())
+            .add("event_date", T.DateType()).add("updated_at", T.TimestampNTZType()).add("_ts", T.TimestampNTZType())
+            .add("_seq", T.LongType()).add("_change", T.LongType()).add("_deleted", T.BooleanType()))
 
 
-def initial_state(target: DataFrame) -> DataFrame:
-    """Target rows as merge state: their ordering key is (updated_at, +inf, +inf)."""
-    return target.select(
-        "id", *STATE_VALUES,
-        F.col("updated_at").alias("_ord_ts"), F.lit(_MAX_LONG).alias("_ord_seq"),
-        F.lit(_MAX_LONG).alias("_ord_change"), F.lit(False).alias("_deleted"))
+def _latest_state(rows: DataFrame) -> DataFrame:
+    """Per id the row with the greatest (_ts, _seq, _change)."""
+    best = rows.groupBy("id").agg(F.max_by(F.struct(*_CHANGED.names[1:]), F.struct("_ts", "_seq", "_change")).alias("_best"))
+    return best.select("id", "_best.*")
 
 
-def merge_into_state(state: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply a batch of changes to the state; per id, the greatest ordering key wins.
+def winning_changes(changes: DataFrame) -> DataFrame:
+    """The last change of each id as the state it leads to; a delete stays as a mark, so that older changes cannot undo it."""
+    kept = F.upper(q("op")) != "D"
+    values = {c: q(c) for c in STATE_VALUES[:-2]} | {"event_date": strict_iso_date(q("date")), "updated_at": q("change_ts")}
+    return _latest_state(changes.select(
+        "id", *[F.when(kept, v).alias(c) for c, v in values.items()], q("change_ts").alias("_ts"), q("seq").alias("_seq"),
+        q("change_id").alias("_change"), (~kept).alias("_deleted")))
 
-    A change's key is (change_ts, seq, change_id); a target row's key is
-    (updated_at, +inf, +inf), so a change beats it only with a later
-    change_ts. Deletes become tombstones that keep their key, so an older
-    change arriving later cannot bring the row back.
-    """
-    dedup = changes.dropDuplicates(["change_id"]).withColumn("op", F.upper(q("op")))
-    candidates = dedup.select(
-        "id",
-        *[F.when(F.col("op") != "D", q(c)).alias(c) for c in ["user_id", "status", "category", "amount",
-                                                              "description"]],
-        F.when(F.col("op") != "D", strict_iso_date(q("date"))).alias("event_date"),
-        F.when(F.col("op") != "D", q("change_ts")).alias("updated_at"),
-        q("change_ts").alias("_ord_ts"), q("seq").alias("_ord_seq"), q("change_id").alias("_ord_change"),
-        (F.col("op") == "D").alias("_deleted"))
-    both = state.unionByName(candidates)
-    order = F.struct("_ord_ts", "_ord_seq", "_ord_change")
-    best = both.groupBy("id").agg(F.max_by(F.struct(*STATE_VALUES, "_deleted", "_ord_ts", "_ord_seq",
-                                                    "_ord_change"), order).alias("_b"))
-    return best.select("id", *[F.col(f"_b.{c}").alias(c) for c in
-                               [*STATE_VALUES, "_ord_ts", "_ord_seq", "_ord_change", "_deleted"]])
-
-
-def state_bucket(id_col: Column, buckets: int) -> Column:
-    """Hash bucket of a key in the bucketed merge state."""
-    return F.pmod(F.xxhash64(id_col), F.lit(buckets)).cast("int")
-
-
-def _manifest(spark: SparkSession, state_root: str, before: int | None = None) -> tuple[int | None, dict]:
-    """The newest completed manifest (bucket -> version epoch), optionally only those before an epoch."""
-    done = [e for e in list_epochs(spark, f"{state_root}/_manifest") if before is None or e < before]
-    if not done:
-        return None, {}
-    row = spark.read.text(epoch_folder(f"{state_root}/_manifest", done[-1])).first()
-    return done[-1], json.loads(row["value"])
-
-
-def _check_buckets(spark: SparkSession, state_root: str, buckets: int) -> None:
-    """Refuse a bucket count other than the one the stored state was split by: keys would be looked up wrongly."""
-    _, manifest = _manifest(spark, state_root)
-    stored = manifest.get("buckets", buckets)
-    if stored != buckets:
-        raise ValueError(f"the state in {state_root} has {stored} buckets, not {buckets}")
-
-
-def _bucket_state(spark: SparkSession, state_root: str, manifest: dict, wanted: list[int] | None,
-                  target: DataFrame, buckets: int) -> DataFrame:
-    """State rows of the wanted buckets: stored versions where written, the initial target otherwise."""
-    manifest = {b: v for b, v in manifest.items() if b != "buckets"}
-    keys = [int(b) for b in manifest] if wanted is None else [b for b in wanted if str(b) in manifest]
-    stored = None
-    if keys:
-        # One scan over every needed bucket version; the folder names become columns and are dropped.
-        paths = [f"{state_root}/v={manifest[str(b)]}/bucket={b}" for b in keys]
-        stored = (spark.read.option("basePath", state_root).parquet(*paths)
-                  .drop("v", "bucket"))
-    fresh = [b for b in (range(buckets) if wanted is None else wanted) if str(b) not in manifest]
-    initial = initial_state(target).where(state_bucket(F.col("id"), buckets).isin(fresh)) if fresh else None
-    parts = [p for p in (stored, initial) if p is not None]
-    if not parts:
-        return initial_state(target).limit(0)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
-def upsert_stream(spark: SparkSession, changes_landing: str, target: DataFrame, state_root: str,
-                  checkpoint: str, schema: T.StructType, max_files_per_trigger: int | None = None,
-                  buckets: int = 64) -> None:
-    """Apply landed change files to the state, micro-batch by micro-batch, until drained.
-
-    The state is split into ``buckets`` by a hash of the key. A micro-batch
-    reads and rewrites only the buckets its changes touch, as version
-    ``v=<epoch>``, and then writes a small manifest naming each bucket's
-    current version. A replayed batch starts again from the previous
-    manifest and overwrites its own version, so every batch is applied once;
-    untouched buckets are never read or rewritten. The manifest also holds
-    ``buckets``; a later run with another count is refused.
-    """
-    _check_buckets(spark, state_root, buckets)
-
-    def apply(batch: DataFrame, epoch_id: int) -> None:
-        _, manifest = _manifest(spark, state_root, before=epoch_id)
-        touched = sorted(r[0] for r in batch.select(state_bucket(q("id"), buckets)).distinct().collect())
-        if touched:
-            state = _bucket_state(spark, state_root, manifest, touched, target, buckets)
-            merged = merge_into_state(state, batch).withColumn("bucket", state_bucket(F.col("id"), buckets))
-            (merged.hint("rebalance", "bucket").write.mode("overwrite").partitionBy("bucket")
-             .parquet(f"{state_root}/v={epoch_id}"))
-            manifest = {**manifest, **{str(b): epoch_id for b in touched}, "buckets": buckets}
-        record = spark.createDataFrame([(json.dumps(manifest),)], "value string")
-        record.coalesce(1).write.mode("overwrite").text(epoch_folder(f"{state_root}/_manifest", epoch_id))
 
+def upsert_stream(spark: SparkSession, changes_landing: str, out_root: str, checkpoint: str, schema: T.StructType,
+                  max_files_per_trigger: int | None = None) -> None:
+    """Take landed change files micro-batch by micro-batch, until drained.
+
+    Each micro-batch writes the winning change of every id it touches and reads no earlier state, so its work follows the
+    batch, not the table. :func:`current_state` merges them.
+    """
     stream = read_landing(spark, changes_landing, schema, max_files_per_trigger=max_files_per_trigger)
-    writer = stream.writeStream.foreachBatch(apply).option("checkpointLocation", checkpoint)
-    run_until_drained(writer)
+    run_until_drained(stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, epoch_id: write_epoch(winning_changes(batch), out_root, epoch_id)))
+
 
+def current_state(spark: SparkSession, out_root: str, target: DataFrame) -> DataFrame:
+    """``target`` with the changes of all completed micro-batches; a change counts if it is later than the target's row.
 
-def current_state(spark: SparkSession, state_root: str, target: DataFrame, buckets: int = 64) -> DataFrame:
-    """The merged table after the latest completed micro-batch (the target where nothing changed)."""
-    _check_buckets(spark, state_root, buckets)
-    _, manifest = _manifest(spark, state_root)
-    state = _bucket_state(spark, state_root, manifest, None, target, buckets)
-    return state.where(~F.col("_deleted")).select("id", *STATE_VALUES)
+    The result can be written as the next target, and the stream then go on in a new folder.
+    """
+    start = target.select("id", *STATE_VALUES, q("updated_at").alias("_ts"), F.lit(_MAX_LONG).alias("_seq"),
+                          F.lit(_MAX_LONG).alias("_change"), F.lit(False).alias("_deleted"))
+    merged = _latest_state(start.unionByName(read_epochs(spark, out_root, _CHANGED).drop("epoch")))
+    return merged.where(~F.col("_deleted")).select("id", *STATE_VALUES)
 
 
 # --- windowed totals ---------------------------------------------------------------------------

@@ -70,18 +70,25 @@ def test_broken_files_become_no_silver_rows(spark, tmp_path):
     assert spark.read.parquet(silver + "_corrupt").count() == 1
 
 
-def test_a_changed_bucket_count_is_refused(spark, tmp_path):
-    (tmp_path / "landing").mkdir()
-    (tmp_path / "landing" / "a.json").write_text(json.dumps({"id": 1, "change_id": 1, "op": "I", "seq": 1}))
+def test_upsert_batches_leave_earlier_ones_alone(spark, tmp_path):
+    """Made-up changes: an insert without a time, a delete, and an older update that arrives after the delete."""
     schema = T.StructType.fromDDL("id bigint, change_id bigint, op string, change_ts timestamp_ntz, seq bigint, user_id bigint, "
-                                       "status string, category string, amount double, description string, date string")
+                                  "status string, category string, amount double, description string, date string")
     target = spark.createDataFrame([], "id bigint, user_id bigint, status string, category string, amount double, "
                                        "description string, event_date date, updated_at timestamp_ntz")
-    places = [str(tmp_path / name) for name in ("landing", "state", "checkpoint")]
-    jobs.upsert_stream(spark, places[0], target, places[1], places[2], schema, buckets=4)
-    assert jobs.current_state(spark, places[1], target, buckets=4).count() == 1
-    with pytest.raises(ValueError, match="4 buckets"):
-        jobs.current_state(spark, places[1], target, buckets=8)
+    landing, state, checkpoint = (str(tmp_path / name) for name in ("landing", "state", "checkpoint"))
+    (tmp_path / "landing").mkdir()
+    drops = [[{"id": 1, "change_id": 1, "op": "I", "seq": 1}, {"id": 2, "change_id": 2, "op": "d", "seq": 2,
+                                                              "change_ts": "2024-02-01T00:00:00.000000"}],
+             [{"id": 2, "change_id": 3, "op": "U", "seq": 9, "change_ts": "2024-01-01T00:00:00.000000"}]]
+    written = {}
+    for name, drop in zip("ab", drops, strict=True):
+        (tmp_path / "landing" / f"{name}.json").write_text("\n".join(map(json.dumps, drop)))
+        jobs.upsert_stream(spark, landing, state, checkpoint, schema)
+        found = {f: f.stat().st_mtime_ns for f in (tmp_path / "state").rglob("part-*")}
+        assert written.items() < found.items()
+        written = found
+        assert [r.id for r in jobs.current_state(spark, state, target).collect()] == [1]
 
 
 def test_sample_does_not_depend_on_the_folder(spark, sf0001, tmp_path):
