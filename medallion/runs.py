@@ -17,12 +17,12 @@ from pyspark.sql import types as T
 
 from medallion.config import RunClock, Thresholds, utc
 from medallion.functions.columns import email_key, hours_between, ntz_literal, q, trim_lower
-from medallion.operators import (anomaly, approximate, asof, changes, clean, distribution, drift, geography, gold, governance,
-                                 identity, insurance, models, quality, rules, validation)
+from medallion.operators import (anomaly, anonymity, approximate, asof, changes, clean, dependencies, distribution, drift, geography,
+                                 gold, governance, identity, insurance, models, quality, rules, validation)
 from medallion.operators import donors as donors_ops
 from medallion.plans import evolution, lake, silver, totals
 from medallion.session import read_if_written, read_table, scratch_path, shared_dir
-from medallion.sources import writers
+from medallion.sources import clustered, writers
 
 # The fixed processing instant of the published silver runs.
 SILVER_RUN_TS = utc(2024, 8, 1)
@@ -200,6 +200,11 @@ def feed_validation(spark: SparkSession, root: str) -> DataFrame:
     return validation.validate_feed(raw, rules.record_coercions(), rules.record_rules(), fields)
 
 
+def column_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Columns of the claims feed that determine others in 99% of the rows; the values that break this are written too."""
+    return dependencies.column_dependencies(read_table(spark, root, "claims"), scratch_path(spark, "dependency_exceptions"))
+
+
 # --- gold --------------------------------------------------------------------------------------
 
 def gold_aggregate(spark: SparkSession, root: str) -> DataFrame:
@@ -430,6 +435,24 @@ def loss_development(spark: SparkSession, root: str) -> DataFrame:
     return insurance.loss_development(read_table(spark, root, "claims"))
 
 
+def earned_premium_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Earned premium, paid losses and loss ratio per month until June 2024, by carrier source, product and currency."""
+    return insurance.earned_premium(_policies(spark, root), _claims(spark, root), date(2024, 6, 30))
+
+
+def anonymous_policy_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Current-carrier policies for research: start date and premium as ranges that at least ten holders share.
+
+    How many groups there are and how wide their ranges is written as JSON lines beside the extract.
+    """
+    path = scratch_path(spark, "anonymous_policies")
+    summary = anonymity.anonymous_extract(
+        read_table(spark, root, "policies_core"), path, "product", "holder_id",
+        {"start_date": ("start_from", "start_to"), "premium_monthly": ("premium_from", "premium_to")}, ["status"])
+    writers.write_json_line(summary, f"{path}_summary")
+    return spark.read.parquet(path)
+
+
 def policy_status_summary(spark: SparkSession, root: str) -> DataFrame:
     """Policies of both carriers by source, product and region: counts per status and active share."""
     return insurance.status_summary(_policies(spark, root))
@@ -539,6 +562,13 @@ def silver_partition_refresh(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(path).select(*SILVER_COLUMNS, "event_date")
 
 
+def silver_clustered_publish(spark: SparkSession, root: str) -> DataFrame:
+    """The raw records published so that a lookup by account or by time reads few files; lists the file of each row."""
+    path = scratch_path(spark, "records_clustered")
+    clustered.write_clustered(_raw(spark, root), path, "user_id", "timestamp")
+    return spark.read.parquet(path).select("id", "timestamp", "user_id", F.col("_metadata.file_name").alias("file"))
+
+
 def silver_backfill(spark: SparkSession, root: str) -> DataFrame:
     """Silver by event month: the arrivals until May 2024, then May reloaded with the records that came late.
 

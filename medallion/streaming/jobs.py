@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from medallion.config import RunClock
 from medallion.functions.columns import (micros_between, ntz_as_utc_instant, q, strict_iso_date,
-                                         utc_instant_as_ntz)
+                                         trim_lower, utc_instant_as_ntz)
 from medallion.operators.quality import profile, with_scores
 from medallion.plans.silver import SilverOptions, clean_records
 from medallion.sources.readers import MICROS_NTZ_FORMAT
@@ -264,3 +264,70 @@ def gift_totals_stream(spark: SparkSession, landing: str, out_root: str, checkpo
 def gift_totals(spark: SparkSession, out_root: str) -> DataFrame:
     """The running totals: each key's value from the latest micro-batch that changed it."""
     return latest_per_key(read_epochs(spark, out_root, GIFT_TOTALS_SCHEMA), ["program", "day", "currency"])
+
+
+# --- sessions ----------------------------------------------------------------------------------
+
+def session_stream(spark: SparkSession, landing: str, out_path: str, checkpoint: str, schema: T.StructType,
+                   pause: str = "30 minutes", watermark: str = "1 hour", max_files_per_trigger: int | None = None) -> None:
+    """Append each account's session once no later record can join it; :func:`sessions` adds those still open.
+
+    A record at most ``pause`` after the one before continues its session, however long that grows. State holds one row per
+    open session. Rows without an account or event time are left out, rows behind the watermark are dropped by Spark.
+    """
+    stream = read_landing(spark, landing, schema, max_files_per_trigger=max_files_per_trigger)
+    rows = stream.where(q("user_id").isNotNull() & q("timestamp").isNotNull()).select(
+        "user_id", ntz_as_utc_instant(q("timestamp")).alias("ts"),
+        F.when(trim_lower(q("status")) == "failed", 1).otherwise(0).alias("failed"))
+    found = rows.withWatermark("ts", watermark).groupBy("user_id", F.session_window("ts", pause)).agg(
+        F.max("ts").alias("last"), F.count(F.lit(1)).alias("record_count"), F.sum("failed").alias("failed_count"))
+    out = found.select("user_id", utc_instant_as_ntz(F.col("session_window.start")).alias("session_start"),
+                       utc_instant_as_ntz(F.col("last")).alias("session_end"), "record_count", "failed_count")
+    run_until_drained(out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint), out_path)
+
+
+def sessions(spark: SparkSession, out_path: str, checkpoint: str) -> DataFrame:
+    """Every session once: those the stream has closed and those still open in its state."""
+    state = spark.read.format("statestore").load(checkpoint)
+    still_open = state.select(
+        F.col("value.user_id").alias("user_id"), utc_instant_as_ntz(F.col("value.session_window.start")).alias("session_start"),
+        utc_instant_as_ntz(F.col("value.max")).alias("session_end"), F.col("value.count").alias("record_count"),
+        F.col("value.sum").alias("failed_count"))
+    closed = spark.read.schema(still_open.schema).parquet(out_path)
+    return closed.unionByName(still_open.join(closed, ["user_id", "session_start"], "left_anti"))
+
+
+# --- data of erased people ---------------------------------------------------------------------
+
+_BREACH = ("request_id bigint, subject_user_id bigint, requested_at timestamp_ntz, record_id bigint, "
+           "ingested_at timestamp_ntz, source_file string")
+
+
+def erasure_watch_stream(spark: SparkSession, requests_landing: str, records_landing: str, out_path: str, checkpoint: str,
+                         requests_schema: T.StructType, records_schema: T.StructType, watched_hours: int = 720,
+                         watermark: str = "1 hour") -> None:
+    """Append each record that arrives for an account after its erasure request, for ``watched_hours`` from the request on.
+
+    A request without such a record is appended with NULLs once its time is over, and then leaves the state;
+    :func:`erasure_breaches` adds those still watched. Copies of a request count once.
+    """
+    requests = read_landing(spark, requests_landing, requests_schema).where(
+        (trim_lower(q("scope")) == "all") & q("subject_user_id").isNotNull()).select(
+        "request_id", "subject_user_id", ntz_as_utc_instant(q("requested_at")).alias("asked"))
+    records = read_landing(spark, records_landing, records_schema).select(
+        "user_id", q("id").alias("record_id"), ntz_as_utc_instant(q("ingested_at")).alias("arrived"), "source_file")
+    requests = requests.withWatermark("asked", watermark).dropDuplicatesWithinWatermark(["request_id"])
+    joined = requests.join(records.withWatermark("arrived", watermark), F.expr(
+        f"subject_user_id = user_id AND arrived > asked AND arrived <= asked + INTERVAL {int(watched_hours)} HOURS"), "left")
+    out = joined.withColumns({"requested_at": utc_instant_as_ntz(F.col("asked")),
+                              "ingested_at": utc_instant_as_ntz(F.col("arrived"))}).select(
+        "request_id", "subject_user_id", "requested_at", "record_id", "ingested_at", "source_file")
+    run_until_drained(out.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint), out_path)
+
+
+def erasure_breaches(spark: SparkSession, out_path: str, checkpoint: str) -> DataFrame:
+    """All breaches found so far, and one row with NULLs for each request without any."""
+    state = spark.read.format("statestore").option("joinSide", "left").load(checkpoint).select("value.*")
+    watched = state.select("request_id", "subject_user_id", utc_instant_as_ntz(F.col("asked")).alias("requested_at"))
+    found = spark.read.schema(_BREACH).parquet(out_path)
+    return found.unionByName(watched.join(found, "request_id", "left_anti"), allowMissingColumns=True)
