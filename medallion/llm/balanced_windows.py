@@ -24,6 +24,8 @@ from medallion.session import read_table
 
 #: Windows balanced at a time, and the parts of a capacity that a piece may have at most.
 GROUP_WINDOWS, PIECES_IN_WINDOW = 128, 4
+#: Pieces under this part of a capacity are bundled up to it first, so that many tiny texts need few partitions.
+TINY = 64
 _SCHEMA = "doc_id bigint, start bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -56,11 +58,17 @@ def difference(sizes: list[int], windows: int) -> tuple[np.ndarray, int]:
 
 def balanced(sizes: list[int], capacity: int) -> np.ndarray:
     """Window of each piece, over as few near-equal windows as the capacity allows."""
-    windows = -(-sum(sizes) // capacity)
+    held, least = np.asarray(sizes, dtype=np.int64), max(1, capacity // TINY)
+    tiny = held < least
+    # Bundles are numbered from 0 down, other pieces from 1 up.
+    bundle = np.where(tiny, -(np.cumsum(held * tiny) // least), np.arange(1, len(held) + 1))
+    member = np.unique(bundle, return_inverse=True)[1]
+    bundled = np.bincount(member, weights=held).astype(np.int64).tolist()
+    windows = -(-sum(bundled) // capacity)
     while True:
-        places, fullest = difference(sizes, windows)
+        places, fullest = difference(bundled, windows)
         if fullest <= capacity:
-            return places
+            return places[member]
         windows += 1
 
 

@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from itertools import chain
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -108,19 +108,21 @@ def _with_votes(candidates: DataFrame) -> DataFrame:
                     shape(F.left("after", F.lit(1))).alias(FEATURES[3])))
 
 
-def vote_probabilities(counts: dict[tuple, int], rounds: int = 100) -> dict[tuple, float]:
+def vote_probabilities(counts: dict[tuple, int], settled: float = 1e-6) -> dict[tuple, float]:
     """Probability that a candidate is personal data, by (kind, votes), from how often each occurs.
 
     Expectation maximisation: a labeler's votes depend only on whether the candidate is personal data; how often it
-    votes what in either case is estimated over all kinds, how common personal data is for each kind.
+    votes what in either case is estimated over all kinds, how common personal data is for each kind. It ends when no
+    probability moves by ``settled`` any more; steps get shorter after many rounds, so that it cannot swing for ever.
     """
     chance = {p: 1 / (1 + math.exp(-1.5 * sum(p[1:]))) for p in counts}
-    for _ in range(rounds):
+    for done in count():
+        step, moved = 0.5 ** (done // 100), 0.0
         seen: dict[tuple, float] = defaultdict(lambda: 1.0)
         total: dict[tuple, float] = defaultdict(lambda: 3.0)
         share: dict[tuple, float] = defaultdict(lambda: 1.0)
-        for p, count in counts.items():
-            for real, weight in ((True, chance[p] * count), (False, (1 - chance[p]) * count)):
+        for p, n in counts.items():
+            for real, weight in ((True, chance[p] * n), (False, (1 - chance[p]) * n)):
                 share[p[0], real] += weight
                 for labeler, vote in enumerate(p[1:]):
                     seen[labeler, real, vote] += weight
@@ -132,8 +134,11 @@ def vote_probabilities(counts: dict[tuple, int], rounds: int = 100) -> dict[tupl
                                 * total[labeler, False] / seen[labeler, False, vote])
                 # A labeler can prove useless, but its votes cannot come to mean their opposite.
                 odds += max(gain, 0) if vote > 0 else min(gain, 0) if vote < 0 else 0
-            chance[p] = 1 / (1 + math.exp(-max(min(odds, 30), -30)))
-    return chance
+            change = step * (1 / (1 + math.exp(-max(min(odds, 30), -30))) - chance[p])
+            chance[p] += change
+            moved = max(moved, abs(change))
+        if moved < settled:
+            return chance
 
 
 def _lookup(key: Column, values: dict[str, float], otherwise: float) -> Column:
@@ -217,6 +222,6 @@ def document_personal_data(spark: SparkSession, root: str) -> DataFrame:
     listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(
         ":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
     fixed = F.filter("spans", lambda s: s["fixed"])
-    count = lambda kind: F.size(F.filter("spans", lambda s: s["fixed"] & (s["kind"] == kind))).cast("bigint")
-    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in FIXED],
+    number = lambda kind: F.size(F.filter("spans", lambda s: s["fixed"] & (s["kind"] == kind))).cast("bigint")
+    return found.select("doc_id", *[number(k).alias(f"n_{k}") for k in FIXED],
                         F.sha2(listed(fixed), 256).alias("base_sha256"), listed("spans").alias("spans"))

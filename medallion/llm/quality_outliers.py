@@ -10,6 +10,7 @@ quantile sketches per group are shuffled, so a group of any size is spread over
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ MIN_WORDS, MOST_REPEATED_PERCENT = 20, 30
 CORE = 0.75
 #: Squared distance beyond which a document is rejected: one in 1,000 normal vectors of five numbers lies there (chi-square).
 CUT = 20.52
-MOST_STEPS = 12
+#: A step that shrinks no group's core by this much, in the logarithm of its volume, is the last.
+SETTLED = 0.01
 
 #: The compared numbers and the spread that each may always have, so that a group of equal texts rejects no slight change.
 VECTOR = {
@@ -132,18 +134,25 @@ def robust_estimates(vectors: DataFrame, spreads: dict[str, float]) -> DataFrame
         for i, j in pairs])
     groups = _with_factor(start, list(spreads.values())).checkpoint()
     quantile = lambda share, name: F.percentile_approx("distance", share, 2000).alias(name)
-    for _ in range(MOST_STEPS):
+    for step in count():
         measured = _same_group(vectors, groups).withColumn("distance", _distance(names))
         reach = measured.groupBy("lang", "source").agg(quantile(CORE, "reach"))
         core = _same_group(measured, reach).where("distance <= reach")
         moments = core.groupBy("lang", "source").agg(
             *[F.avg(n).alias(f"m_{i}") for i, n in enumerate(names)],
             *[F.covar_pop(names[i], names[j]).alias(f"c_{i}_{j}") for i, j in pairs])
-        following = _with_factor(moments, list(spreads.values())).checkpoint()
-        change = (_same_group(groups.select("lang", "source", F.col("volume").alias("before")), following)
-                  .agg(F.max(F.abs(F.col("before") - F.col("volume")))).first()[0])
-        groups = following
-        if change is None or change < 0.01:
+        following = _with_factor(moments, list(spreads.values()))
+        if not step:
+            groups = following.checkpoint()
+            continue
+        # Each group keeps its smallest core, so volumes only fall; the least spreads bound them, so this ends.
+        estimate = F.struct(*following.columns[2:])
+        both = groups.unionByName(following).groupBy("lang", "source").agg(
+            F.min_by(estimate, "volume").alias("best"))
+        before = groups.select("lang", "source", F.col("volume").alias("before"))
+        groups = both.select("lang", "source", "best.*").checkpoint()
+        gain = _same_group(before, groups).agg(F.max(F.col("before") - F.col("volume"))).first()[0]
+        if gain is None or not gain >= SETTLED:
             break
     middle = _same_group(vectors, groups).groupBy("lang", "source").agg(
         F.percentile_approx(_distance(names), 0.5, 2000).alias("middle"))
