@@ -25,6 +25,7 @@ REPORTS = [
     "erasure_status", "run_quality_detail", "feed_validation", "record_history", "geo_risk_grid", "policyholder_overview", "loss_development",
     "record_anomaly_scores", "fuzzy_donor_matching", "donor_identity_graph", "schema_evolution_merge", "schema_evolution_log",
     "lake_build", "silver_backfill", "feed_distribution_drift", "record_state_at_event", "gold_totals_refresh",
+    "column_dependencies", "anonymous_policy_extract", "silver_clustered_publish", "earned_premium_monthly",
 ]
 
 
