@@ -149,6 +149,16 @@ def test_map_cells_count_objects_that_repeat_a_member(spark):
     assert [(r.lat_cell, r.lon_cell, r.records) for r in found] == [(2, 3, 1)]
 
 
+def test_map_cells_parse_each_record_once(spark):
+    from medallion.operators.geography import risk_grid
+
+    rows = [(1, "claim", '{"geo": {"lat": 90, "lon": -180}}'), (2, "fee", '{"geo": {"lat": 90.5, "lon": 3}}'),
+            (3, "fee", '{"geo": {"lat": 89.5, "lon": -180}}')]
+    grid = risk_grid(spark.createDataFrame(rows, "id int, category string, attrs string"))
+    assert "from_json" not in grid._jdf.queryExecution().optimizedPlan().toString()
+    assert {(r.lat_cell, r.lon_cell, r.records, r.area_records) for r in grid.collect()} == {(90, -180, 1, 2), (89, -180, 1, 2)}
+
+
 def test_run_metadata_holds_both_reports(spark, tmp_path):
     from medallion.plans.silver import write_quality_detail
 
