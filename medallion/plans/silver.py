@@ -275,7 +275,9 @@ def silver_job(spark: SparkSession, job_name: str, bronze_path: str, silver_path
             return None
         silver = clean_records(staged, options).withColumn(
             "data_quality_score", F.lit(summary["final_score"]).cast("double"))
-        writers.write_partitioned_parquet(silver, silver_path, partition_columns, dynamic=replace_partitions)
+        # The run's own date is the same on every row.
+        writers.write_partitioned_parquet(silver, silver_path, partition_columns, dynamic=replace_partitions,
+                                          balance=not set(partition_columns) <= set(clean.PARTITION_COLUMNS))
         named = [r["file"] for r in corrupt.orderBy("file").limit(NAMED_CORRUPT_FILES).collect()]
         record = metadata_frame(spark, summary, quality_detail(staged, options), named, corrupt_files)
         writers.write_json_line(record, silver_path.rstrip("/") + "_metadata")

@@ -9,16 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 def write_partitioned_parquet(df: DataFrame, path: str, partition_columns: Sequence[str] = (),
                               mode: str = "overwrite", compression: str = "snappy",
-                              dynamic: bool = False) -> None:
+                              dynamic: bool = False, balance: bool = True) -> None:
     """Write Parquet partitioned by ``partition_columns``.
 
     ``dynamic=True`` replaces only the partitions present in ``df`` and keeps
     every other partition; the default overwrite replaces the whole table.
     Rows are rebalanced on the partition columns first so each partition
     folder gets a few large files rather than one small file per task.
+    ``balance=False`` saves that shuffle of all rows where they all go to one folder anyway.
     """
     out = df
-    if partition_columns:
+    if partition_columns and balance:
         out = df.hint("rebalance", *partition_columns)
     writer = out.write.mode(mode).option("compression", compression)
     if dynamic:
