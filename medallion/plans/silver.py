@@ -324,7 +324,7 @@ def simple_silver(bronze: DataFrame, clock: RunClock, keys: Sequence[str] = ("id
 
 def write_simple_silver(bronze: DataFrame, silver_path: str, clock: RunClock) -> None:
     """Write the short sample job's rows as Parquet partitioned by year, month and day."""
-    writers.write_partitioned_parquet(simple_silver(bronze, clock), silver_path, ("year", "month", "day"))
+    writers.write_partitioned_parquet(simple_silver(bronze, clock), silver_path, clean.PARTITION_COLUMNS, balance=False)
 
 
 # --- reference SQL (DuckDB) over the raw record feed ---------------------------------------------
