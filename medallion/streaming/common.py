@@ -7,17 +7,31 @@ replaces its own earlier attempt instead of adding to it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
+@contextmanager
+def files_listed_in_few_tasks(spark: SparkSession) -> Iterator[None]:
+    """Within it, Spark looks up a batch's files with two tasks a core at most, not with one task for each file."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name, None)
+    spark.conf.set(name, 2 * spark.sparkContext.defaultParallelism)
+    try:
+        yield
+    finally:
+        spark.conf.unset(name) if before is None else spark.conf.set(name, before)
+
+
 def run_until_drained(writer: DataStreamWriter, path: str | None = None) -> StreamingQuery:
     """Start with an available-now trigger and wait until all landed input is processed."""
-    query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    with files_listed_in_few_tasks(SparkSession.active()):
+        query = writer.trigger(availableNow=True).start(path) if path else writer.trigger(availableNow=True).start()
+        query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
     return query
