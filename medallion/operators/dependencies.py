@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Container
 from decimal import Decimal
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +16,9 @@ from medallion.session import scratch_path, sent_if_small, shared_dir
 #: The first look at a candidate takes one row in this many, and all rows of one determinant value in this many.
 SLICE = 16
 
+#: A determinant is dealt out by value if none of its values has more than one row in this many.
+EVEN = 100
+
 FOUND = "determinant array<string>, dependent string, violations bigint"
 _Sets = dict[tuple[int, ...], list[int]]
 
@@ -27,26 +32,46 @@ def _coded(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _tasks(wanted: _Sets) -> Column:
-    """One entry per determinant: its number ``x``, its columns' places and those of its dependents."""
+def _commonest(coded: DataFrame, width: int) -> list[int]:
+    """Per column, how many rows have its commonest value."""
+    values = coded.select(F.posexplode("a").alias("c", "v")).groupBy("c", "v").count()
+    most = {r["c"]: r["n"] for r in values.groupBy("c").agg(F.max("count").alias("n")).collect()}
+    return [most.get(c, 0) for c in range(width)]
+
+
+def _tasks(wanted: _Sets, only: Container[tuple[int, ...]]) -> Column:
+    """One entry per determinant in ``only``: its number ``x`` in ``wanted``, its columns' places and those of its dependents."""
     places = lambda numbers: F.array(*map(F.lit, numbers))
     return F.explode(F.array(*[F.struct(F.lit(i).alias("x"), places(x).alias("columns"), places(ys).alias("dependents"))
-                               for i, (x, ys) in enumerate(wanted.items())])).alias("task")
+                               for i, (x, ys) in enumerate(wanted.items()) if x in only])).alias("task")
 
 
 def _set_code(half: str) -> Column:
     return F.xxhash64(F.transform("task.columns", lambda c: F.get(half, c)))
 
 
-def _groups(coded: DataFrame, wanted: _Sets, sliced: bool) -> DataFrame:
-    """Per determinant ``x``, its value (``xa``, ``xb``) and dependent ``y``: rows, and rows with the commonest value of ``y``."""
-    rows = coded.select("a", "b", _tasks(wanted)).withColumns({"xa": _set_code("a"), "xb": _set_code("b")})
-    if sliced:
-        rows = rows.where((F.pmod("xa", F.lit(SLICE)) == 0) | (F.pmod(F.xxhash64("a"), F.lit(SLICE)) == 0))
-    values = F.transform("task.dependents", lambda y: F.struct(y.alias("y"), F.get("a", y).alias("ya"), F.get("b", y).alias("yb")))
-    pairs = rows.select("task.x", "xa", "xb", F.explode(values).alias("v")).select("x", "xa", "xb", "v.*")
-    counted = pairs.groupBy("x", "xa", "xb", "y", "ya", "yb").agg(F.count(F.lit(1)).alias("n"))
-    return counted.groupBy("x", "xa", "xb", "y").agg(F.sum("n").alias("held"), F.max("n").alias("kept"))
+def _groups(coded: DataFrame, wanted: _Sets, sliced: bool, even: set[tuple[int, ...]]) -> DataFrame:
+    """Per determinant ``x``, its value (``xa``, ``xb``) and dependent ``y``: rows, and rows with the commonest value of ``y``.
+
+    Rows of the determinants in ``even`` are dealt out once, by value, with all their dependents. The others have values
+    with too many rows for one task, so their rows are counted before they are dealt out.
+    """
+    codes = lambda half: F.transform("task.dependents", lambda y: F.get(half, y))
+    parts = []
+    for by_value in (True, False):
+        only = {x for x in wanted if (x in even) == by_value}
+        if not only:
+            continue
+        rows = coded.select("a", "b", _tasks(wanted, only)).withColumns({"xa": _set_code("a"), "xb": _set_code("b")})
+        if sliced:
+            rows = rows.where((F.pmod("xa", F.lit(SLICE)) == 0) | (F.pmod(F.xxhash64("a"), F.lit(SLICE)) == 0))
+        rows = rows.select("task.x", "xa", "xb", F.col("task.dependents").alias("y"), codes("a").alias("ya"), codes("b").alias("yb"))
+        if by_value:
+            rows = rows.repartition("x", "xa", "xb")
+        pairs = rows.select("x", "xa", "xb", F.inline(F.arrays_zip("y", "ya", "yb")))
+        counted = pairs.groupBy("x", "xa", "xb", "y", "ya", "yb").agg(F.count(F.lit(1)).alias("n"))
+        parts.append(counted.groupBy("x", "xa", "xb", "y").agg(F.sum("n").alias("held"), F.max("n").alias("kept")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def _violations(groups: DataFrame, wanted: _Sets) -> dict[tuple[tuple[int, ...], int], int]:
@@ -65,10 +90,11 @@ def _by_set(candidates) -> _Sets:
     return wanted
 
 
-def _breaking_values(coded: DataFrame, names: list[str], broken: DataFrame, wanted: _Sets) -> DataFrame:
-    """The determinants' values, as text, behind the codes of ``broken`` (``x``, ``xa``, ``xb``, ``y``)."""
+def _breaking_values(coded: DataFrame, names: list[str], broken: DataFrame, wanted: _Sets,
+                     only: Container[tuple[int, ...]]) -> DataFrame:
+    """The values, as text, of the determinants in ``only`` behind the codes of ``broken`` (``x``, ``xa``, ``xb``, ``y``)."""
     named, texts = F.array(*map(F.lit, names)), F.array(*[F.col("row")[c].cast("string") for c in names])
-    values = coded.select("a", "b", texts.alias("texts"), _tasks(wanted)).select(
+    values = coded.select("a", "b", texts.alias("texts"), _tasks(wanted, only)).select(
         "task.x", _set_code("a").alias("xa"), _set_code("b").alias("xb"), "task.columns",
         F.transform("task.columns", lambda c: F.get("texts", c)).alias("values"))
     return (values.join(sent_if_small(broken), ["x", "xa", "xb"]).groupBy("x", "xa", "xb", "y")
@@ -92,16 +118,19 @@ def column_dependencies(df: DataFrame, exceptions_path: str, tolerance: str = "0
     spark, names = df.sparkSession, df.columns
     shared_dir(spark)
     coded = _coded(df)
-    most = Decimal(tolerance) * coded.count()
+    rows = coded.count()
+    most = Decimal(tolerance) * rows
+    commonest = _commonest(coded, len(names))
     found: dict[tuple[tuple[int, ...], int], int] = {}
     exceptions = None
     for size in range(1, widest + 1):
         wanted = _by_set((x, y) for x in combinations(range(len(names)), size) for y in range(len(names))
                          if y not in x and not any((part, y) in found for k in range(1, size) for part in combinations(x, k)))
+        even = {x for x in wanted if min(commonest[c] for c in x) * EVEN <= rows}
         for sliced in (True, False):
             if not wanted:
                 break
-            groups = _groups(coded, wanted, sliced)
+            groups = _groups(coded, wanted, sliced, even)
             if not sliced:
                 groups = groups.where("kept < held").checkpoint()
             passed = {c: n for c, n in _violations(groups, wanted).items() if n <= most}
@@ -110,7 +139,7 @@ def column_dependencies(df: DataFrame, exceptions_path: str, tolerance: str = "0
                 sets = list(wanted)
                 reported = F.array(*[F.lit(f"{sets.index(x)}:{y}") for x, y in passed] or [F.lit("")])
                 broken = groups.where(F.array_contains(reported, F.concat_ws(":", "x", "y")))
-                values = _breaking_values(coded, names, broken, wanted)
+                values = _breaking_values(coded, names, broken, wanted, {x for (x, _), n in passed.items() if n} or wanted)
                 exceptions = values if exceptions is None else exceptions.unionByName(values)
             wanted = _by_set(passed)
     if exceptions is not None:

@@ -49,6 +49,14 @@ def test_dependencies_and_their_exceptions(spark, tmp_path):
     assert sorted(broken) == [(["t7"], 1), (["t8"], 1)]
 
 
+def test_rows_of_evenly_spread_determinants_are_dealt_out_once(spark):
+    coded = spark.range(200).select(*[F.array("id", F.col("id") % 50, F.col("id") % 7).alias(half) for half in "ab"])
+    wanted = {(0,): [1, 2], (1,): [0, 2]}
+    groups = dependencies._groups(coded, wanted, False, set(wanted))
+    assert groups._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert_same_rows(groups.drop("xa", "xb").collect(), dependencies._groups(coded, wanted, False, set()).drop("xa", "xb").collect())
+
+
 def test_dependencies_of_the_claims_feed(spark, sf0001):
     claims = spark.read.parquet(f"{sf0001}/claims.parquet")
     got = {(tuple(r.determinant), r.dependent): r.violations for r in runs.column_dependencies(spark, sf0001).collect()}
